@@ -164,42 +164,35 @@ def license_usage(joined: DataFrame) -> DataFrame:
     Typed agents fill node counts and licenses; microservices licenses are
     container units divided by five, rounded up; standard licenses equal the
     physical units. The two native SDK rows fill only ``licenses_required``.
+    The units are computed in one pass and pivoted by one aggregate; the
+    twelve report rows then pick their values with a bounded broadcast join.
     """
     spark = joined.sparkSession
-    units = license_units(joined)
-    typed = (_on_grid(units, [a for a, *_ in LICENSE_RULES], SERVER_TYPES, "units")
-             .join(_on_grid(units, [a for a, *_ in LICENSE_RULES], SERVER_TYPES, "nodes"),
-                   ["agentType", "server_type"]))
-    wide = typed.groupBy("agentType").agg(
-        F.sum(F.when(F.col("server_type") == CONTAINER, F.col("nodes"))).alias("container_nodes"),
-        F.sum(F.when(F.col("server_type") == PHYSICAL, F.col("nodes"))).alias("physical_nodes"),
-        F.sum(F.when(F.col("server_type") == CONTAINER, F.col("units"))).alias("container_units"),
-        F.sum(F.when(F.col("server_type") == PHYSICAL, F.col("units"))).alias("physical_units"),
-    )
-    order = spark.createDataFrame(
-        [(i + 1, a, label) for i, (a, label, _, _) in enumerate(LICENSE_RULES)],
-        "ord int, agentType string, agent_type string")
-    typed_rows = F.broadcast(order).join(wide, "agentType", "left").select(
-        "ord", "agent_type",
-        F.col("container_nodes").cast("bigint").alias("container_nodes"),
-        F.col("physical_nodes").cast("bigint").alias("physical_nodes"),
-        F.col("physical_units").cast("bigint").alias("physical_licenses_mixed"),
-        F.ceil(F.col("container_units") / F.lit(MICROSERVICES_DIVISOR)).cast("bigint")
-        .alias("microservices_licenses_mixed"),
-        F.col("physical_units").cast("bigint").alias("standard_licenses"),
-        F.lit(None).cast("bigint").alias("licenses_required"),
-    )
-    native_order = spark.createDataFrame(
-        [(len(LICENSE_RULES) + i + 1, label) for i, (label, _) in enumerate(NATIVE_SDK_RULES)],
-        "ord int, agent_type string")
-    native_rows = F.broadcast(native_order).join(native_sdk_licenses(joined), "agent_type", "left").select(
+
+    def pick(server_type: str, value: str):
+        return F.sum(F.when(F.col("server_type") == F.lit(server_type), F.col(value)))
+
+    wide = license_units(joined).groupBy("agentType").agg(
+        pick(CONTAINER, "nodes").alias("c_nodes"), pick(PHYSICAL, "nodes").alias("p_nodes"),
+        pick(CONTAINER, "units").alias("c_units"), pick(PHYSICAL, "units").alias("p_units"),
+        pick(ANY_SERVER, "units").alias("any_units"))
+    rules = [(i + 1, agent, label, True) for i, (agent, label, _, _) in enumerate(LICENSE_RULES)]
+    rules += [(len(LICENSE_RULES) + i + 1, label, label, False) for i, (label, _) in enumerate(NATIVE_SDK_RULES)]
+    order = spark.createDataFrame(rules, "ord int, agentType string, agent_type string, typed boolean")
+    typed = F.col("typed")
+
+    def typed_value(expr):
+        return F.when(typed, F.coalesce(expr, F.lit(0))).cast("bigint")
+
+    return (F.broadcast(order).join(wide, "agentType", "left").select(
         "ord", "agent_type",
-        *[F.lit(None).cast("bigint").alias(c) for c in (
-            "container_nodes", "physical_nodes", "physical_licenses_mixed",
-            "microservices_licenses_mixed", "standard_licenses")],
-        F.col("licenses_required").cast("bigint"),
-    )
-    return typed_rows.unionByName(native_rows)
+        typed_value(F.col("c_nodes")).alias("container_nodes"),
+        typed_value(F.col("p_nodes")).alias("physical_nodes"),
+        typed_value(F.col("p_units")).alias("physical_licenses_mixed"),
+        typed_value(F.ceil(F.col("c_units") / F.lit(MICROSERVICES_DIVISOR))).alias("microservices_licenses_mixed"),
+        typed_value(F.col("p_units")).alias("standard_licenses"),
+        F.when(~typed, F.coalesce(F.col("any_units"), F.lit(0))).cast("bigint").alias("licenses_required"),
+    ))
 
 
 def approx_license_hosts(joined: DataFrame, relative_sd: float = 0.01) -> DataFrame:

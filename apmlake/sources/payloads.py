@@ -33,6 +33,8 @@ EMPTY_JSON_TEXTS = ("[]", "{}", "null", "0", "false", '""')
 CORRUPT = "_corrupt_record"
 
 VALID, EMPTY, ERROR = "valid", "empty", "error"
+# Text is kept as written (surrounding spaces are data: names may end in one).
+XML_READ_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
 # Labels for failed fetches.
 HTTP_REASONS = {
@@ -69,10 +71,11 @@ def row_tag_pattern(tag: str) -> str:
 
 
 def xml_wellformed(text: Column) -> Column:
-    """True when ``from_xml`` reads the document without a corrupt record."""
+    """True when ``from_xml`` reads the document without a corrupt record and
+    nothing but markup surrounds it (the reader ignores trailing text)."""
     parsed = F.from_xml(text, f"{CORRUPT} string", {"mode": "PERMISSIVE",
                                                     "columnNameOfCorruptRecord": CORRUPT})
-    return parsed[CORRUPT].isNull()
+    return parsed[CORRUPT].isNull() & text.startswith("<") & text.endswith(">")
 
 
 def json_status(text: Column) -> tuple[Column, Column]:
@@ -159,15 +162,31 @@ def json_records(payloads: DataFrame, entity: str, keep=("request_id", "app_id")
     return usable.select(*keep, F.explode(items).alias("rec"))
 
 
+INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
 def variant_field(rec: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(rec, f"$['{path}']" if not path.startswith("$") else path, dtype)
+    """A field of a JSON record with the given type. Integers and booleans must
+    be JSON integers and booleans; any other value (text, fractions, objects)
+    does not fit and gives null. Text fields take scalars as their text."""
+    json_path = f"$['{path}']" if not path.startswith("$") else path
+    value = F.try_variant_get(rec, json_path, "variant")
+    kind = F.schema_of_variant(value)
+    if dtype in ("bigint", "int"):
+        return F.when(kind.isin(list(INTEGER_VARIANTS)), F.try_variant_get(value, "$", dtype))
+    if dtype == "boolean":
+        return F.when(kind == F.lit("BOOLEAN"), F.try_variant_get(value, "$", dtype))
+    if dtype == "string":
+        return F.when(~kind.startswith("OBJECT") & ~kind.startswith("ARRAY"),
+                      F.try_variant_get(value, "$", dtype))
+    return F.try_variant_get(rec, json_path, dtype)
 
 
 def variant_text_map(rec: Column, path: str) -> Column:
     """A JSON object as ``map<string,string>``; nested values as compact JSON text."""
     m = F.try_variant_get(rec, f"$['{path}']", "map<string,variant>")
-    return F.transform_values(m, lambda k, v: F.when(F.schema_of_variant(v) == F.lit("STRING"),
-                                                     v.cast("string")).otherwise(F.to_json(v)))
+    return F.transform_values(m, lambda k, v: F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
+                              .when(F.schema_of_variant(v) != F.lit("VOID"), F.to_json(v)))
 
 
 def typed_json_records(payloads: DataFrame, entity: str, fields: list[tuple[str, str, str]],
@@ -179,7 +198,8 @@ def typed_json_records(payloads: DataFrame, entity: str, fields: list[tuple[str,
         if dtype == "map<string,string>":
             cols.append(variant_text_map(F.col("rec"), src).alias(out))
         elif dtype == "json":
-            cols.append(F.to_json(variant_field(F.col("rec"), src, "variant")).alias(out))
+            value = F.try_variant_get(F.col("rec"), f"$['{src}']", "variant")
+            cols.append(F.when(F.schema_of_variant(value) != F.lit("VOID"), F.to_json(value)).alias(out))
         else:
             cols.append(variant_field(F.col("rec"), src, dtype).alias(out))
     return recs.select(*keep, *cols)
@@ -199,7 +219,12 @@ def xml_records(payloads: DataFrame, entity: str, schema: str,
                       & xml_wellformed(F.col("_text"))))
     elements = F.regexp_extract_all(F.col("_text"), F.lit(row_tag_pattern(tag)), 0)
     return (usable.select(*keep, F.explode(elements).alias("_elem"))
-            .select(*keep, F.from_xml(F.col("_elem"), schema, {"mode": "PERMISSIVE"}).alias("rec")))
+            .select(*keep, F.from_xml(F.col("_elem"), schema, XML_READ_OPTIONS).alias("rec")))
+
+
+def xml_text(text: Column) -> Column:
+    """An XML leaf as text; an empty element counts as missing."""
+    return F.when(text != F.lit(""), text)
 
 
 def text_to_boolean(text: Column) -> Column:

@@ -17,7 +17,7 @@ from apmlake.functions.metric_keys import NOT_FOUND_METRIC
 from apmlake.operators.violations import VIOLATION_TIME_COLUMNS
 from apmlake.sources.payloads import (
     VALID, clean_body, fetched_ok, json_status, text_to_boolean, typed_json_records,
-    variant_field, xml_records,
+    variant_field, xml_records, xml_text,
 )
 
 
@@ -105,8 +105,8 @@ def ingest_business_transactions(payloads: DataFrame) -> DataFrame:
     fields = ("id", "name", "entryPointType", "tierId", "tierName", "background")
     recs = xml_records(payloads, "business_transactions", _leaf_schema(fields))
     return recs.select("request_id", "app_id", _long("id").alias("bt_id"),
-                       F.col("rec.name").alias("bt_name"), F.col("rec.entryPointType").alias("entryPointType"),
-                       _long("tierId").alias("tierId"), F.col("rec.tierName").alias("tierName"),
+                       xml_text(F.col("rec.name")).alias("bt_name"), xml_text(F.col("rec.entryPointType")).alias("entryPointType"),
+                       _long("tierId").alias("tierId"), xml_text(F.col("rec.tierName")).alias("tierName"),
                        text_to_boolean(F.col("rec.background")).alias("background"))
 
 
@@ -120,9 +120,9 @@ def ingest_snapshots(payloads: DataFrame) -> DataFrame:
     fields = SNAPSHOT_LONG_FIELDS + ("requestGUID", "userExperience", "firstInChain")
     recs = xml_records(payloads, "snapshots", _leaf_schema(fields))
     return recs.select(
-        "request_id", "app_id", _long("id").alias("id"), F.col("rec.requestGUID").alias("requestGUID"),
+        "request_id", "app_id", _long("id").alias("id"), xml_text(F.col("rec.requestGUID")).alias("requestGUID"),
         *[_long(c).alias(c) for c in SNAPSHOT_LONG_FIELDS[1:7]],
-        F.col("rec.userExperience").alias("userExperience"),
+        xml_text(F.col("rec.userExperience")).alias("userExperience"),
         text_to_boolean(F.col("rec.firstInChain")).alias("firstInChain"),
         _long("timeTakenInMilliSecs").alias("timeTakenInMilliSecs"))
 
@@ -133,8 +133,8 @@ def ingest_violations(payloads: DataFrame) -> DataFrame:
     fields = ("id", "name", "severity", "incidentStatus", *millis)
     recs = xml_records(payloads, "violations", _leaf_schema(fields))
     out = recs.select("request_id", "app_id", _long("id").alias("violation_id"),
-                      F.col("rec.name").alias("name"), F.col("rec.severity").alias("severity"),
-                      F.col("rec.incidentStatus").alias("incidentStatus"),
+                      xml_text(F.col("rec.name")).alias("name"), xml_text(F.col("rec.severity")).alias("severity"),
+                      xml_text(F.col("rec.incidentStatus")).alias("incidentStatus"),
                       *[_long(c).alias(c) for c in millis])
     return out.withColumns({t: epoch_ms_to_timestamp(F.col(s)) for t, s in VIOLATION_TIME_COLUMNS.items()})
 
@@ -168,7 +168,7 @@ def ingest_events(payloads: DataFrame) -> DataFrame:
     return recs.select(
         "request_id", "app_id", _long("id").alias("event_id"),
         epoch_ms_to_timestamp(_long("eventTime")).alias("eventTime"),
-        F.col("rec.type").alias("type"), F.col("rec.severity").alias("severity"),
-        F.col("rec.summary").alias("summary"),
+        xml_text(F.col("rec.type")).alias("type"), xml_text(F.col("rec.severity")).alias("severity"),
+        xml_text(F.col("rec.summary")).alias("summary"),
         entity_list_text(affected).alias("affectedEntities"),
         F.coalesce(triggered, F.lit("")).alias("triggeredEntity"))

@@ -109,10 +109,12 @@ def _grid(spark: SparkSession, agents, server_types) -> DataFrame:
 def _on_grid(units: DataFrame, agents, server_types, value: str) -> DataFrame:
     """Fill a fixed agent x server-type grid, zero where nothing was counted.
 
-    The grid has at most a few dozen rows, so broadcasting it is bounded.
+    ``units`` holds one row per license rule and server type (at most a few
+    dozen rows whatever the input size), so it is the side that is broadcast;
+    the grid is preserved by the outer join.
     """
     grid = _grid(units.sparkSession, agents, server_types)
-    return (F.broadcast(grid).join(units, ["agentType", "server_type"], "left")
+    return (grid.join(F.broadcast(units), ["agentType", "server_type"], "left")
             .select("agentType", "server_type", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)))
 
 
@@ -164,8 +166,8 @@ def license_usage(joined: DataFrame) -> DataFrame:
     Typed agents fill node counts and licenses; microservices licenses are
     container units divided by five, rounded up; standard licenses equal the
     physical units. The two native SDK rows fill only ``licenses_required``.
-    The units are computed in one pass and pivoted by one aggregate; the
-    twelve report rows then pick their values with a bounded broadcast join.
+    The units are computed in one pass and pivoted by one aggregate to at most
+    twelve rows (one per rule), which are broadcast to the twelve report rows.
     """
     spark = joined.sparkSession
 
@@ -184,7 +186,7 @@ def license_usage(joined: DataFrame) -> DataFrame:
     def typed_value(expr):
         return F.when(typed, F.coalesce(expr, F.lit(0))).cast("bigint")
 
-    return (F.broadcast(order).join(wide, "agentType", "left").select(
+    return (order.join(F.broadcast(wide), "agentType", "left").select(
         "ord", "agent_type",
         typed_value(F.col("c_nodes")).alias("container_nodes"),
         typed_value(F.col("p_nodes")).alias("physical_nodes"),

@@ -53,20 +53,62 @@ def filter_snapshots(snapshots: DataFrame, as_of: str | int, minutes: int = 60,
     return out.drop(*drops)
 
 
+def _with_position(counts: DataFrame, keys: list[str], order_col: str, offset: str | None) -> DataFrame:
+    """Rows already taken by newer buckets of the same application (``before``)."""
+    w = (Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.coalesce(F.sum("n").over(w), F.lit(0))
+    if offset is not None:
+        before = before + F.col(offset)
+    return counts.withColumn("before", before)
+
+
+def _decide(n: int) -> F.Column:
+    return (F.when(F.col("before") + F.col("n") <= F.lit(n), F.lit("keep"))
+            .when(F.col("before") >= F.lit(n), F.lit("drop")).otherwise(F.lit("boundary")))
+
+
 def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFrame:
     """At most ``n`` snapshots per application, newest first.
 
-    Ties are broken by request GUID, node id and segment id. Spark limits each
-    application's rows per partition before the shuffle when ``n`` is small
-    enough for a group limit; for large ``n`` the window sorts each
-    application's rows, which adaptive execution spreads by splitting skewed
-    partitions.
+    Ties are broken by request GUID, node id and segment id. A plain window
+    over each application would sort a busy application's rows in one task, so
+    the cut is found by counting instead: applications with at most ``n`` rows
+    keep everything; for the others a per-minute histogram (bounded by the
+    covered minutes, not by rows) locates the minute holding the ``n``-th
+    newest row, a per-millisecond histogram of that minute locates the
+    millisecond, and only the rows of that one millisecond are ranked exactly.
     """
-    order = [F.col("serverStartTime").desc_nulls_last(), F.col("requestGUID").asc_nulls_last(),
-             F.col("applicationComponentNodeId").asc_nulls_last(), F.col("id").asc_nulls_last()]
-    w = Window.partitionBy("app_id").orderBy(*order)
-    return (snapshots.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") <= F.lit(int(n))).drop("_rank"))
+    n = int(n)
+    app = ["app_id"]
+    t = F.col("serverStartTime")
+    counts = snapshots.groupBy("app_id").agg(F.count("*").alias("rows"))
+    over = counts.filter(F.col("rows") > F.lit(n)).select("app_id")
+    under_cap = snapshots.join(over, app, "left_anti")
+    rows = snapshots.join(over, app, "left_semi").withColumn("_minute", F.floor(t / F.lit(60_000)))
+
+    by_minute = _with_position(rows.groupBy("app_id", "_minute").agg(F.count("*").alias("n")),
+                               app, "_minute", None)
+    minutes = by_minute.select("app_id", "_minute", "before", _decide(n).alias("_state"))
+    placed = rows.join(minutes, ["app_id", "_minute"])
+    newer = placed.filter(F.col("_state") == "keep")
+    edge = placed.filter(F.col("_state") == "boundary").drop("_state")
+
+    by_ms = _with_position(edge.groupBy("app_id", "serverStartTime", "before").agg(F.count("*").alias("n")),
+                           app, "serverStartTime", "before")
+    ms = by_ms.select("app_id", "serverStartTime", F.col("before").alias("_before_ms"),
+                      _decide(n).alias("_state_ms"))
+    edge_placed = edge.drop("before").join(ms, ["app_id", "serverStartTime"])
+    newer_ms = edge_placed.filter(F.col("_state_ms") == "keep")
+    tied = edge_placed.filter(F.col("_state_ms") == "boundary")
+    order = [F.col("requestGUID").asc_nulls_last(), F.col("applicationComponentNodeId").asc_nulls_last(),
+             F.col("id").asc_nulls_last()]
+    ranked = (tied.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("app_id", "serverStartTime").orderBy(*order)))
+        .filter(F.col("_rank") <= F.lit(n) - F.col("_before_ms")))
+    cols = snapshots.columns
+    return (under_cap.select(*cols).unionByName(newer.select(*cols))
+            .unionByName(newer_ms.select(*cols)).unionByName(ranked.select(*cols)))
 
 
 def snapshot_link(base_url: str) -> F.Column:

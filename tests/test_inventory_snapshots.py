@@ -56,3 +56,26 @@ def test_filter_and_cap_snapshots(spark):
     assert sorted(r["id"] for r in wide.collect()) == [1, 2, 3] and "collectorData" in wide.columns
     capped = snap.cap_snapshots(s, 2).collect()
     assert sorted(r["id"] for r in capped) == [3, 4, 5]
+
+
+def test_cap_matches_a_plain_ranking(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        app = 1 if i % 3 else rnd.choice([2, 3])       # application 1 holds two thirds
+        t = 1_000_000 + rnd.randrange(0, 400) * 997     # many ties on the start time
+        rows.append((i, app, rnd.choice(["a", "b", "c", None]), rnd.randrange(3), t, True, [], []))
+    rows += [rows[5], rows[6]]                          # repeated rows are interchangeable
+    s = spark.createDataFrame(rows, SNAPS)
+    order = [F.col("serverStartTime").desc_nulls_last(), F.col("requestGUID").asc_nulls_last(),
+             F.col("applicationComponentNodeId").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    for n in (1, 50, 700, 1500, 5000):
+        plain = (s.withColumn("r", F.row_number().over(Window.partitionBy("app_id").orderBy(*order)))
+                 .filter(F.col("r") <= n).drop("r"))
+        got = sorted(tuple(r) for r in snap.cap_snapshots(s, n).select("id", "app_id").collect())
+        assert got == sorted(tuple(r) for r in plain.select("id", "app_id").collect()), n

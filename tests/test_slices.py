@@ -60,3 +60,40 @@ def test_repeats_count_once_and_slices_tile(spark):
     assert all(a["end_ms"] == b["start_ms"] for a, b in zip(out, out[1:]))
     assert out[0]["start_ms"] == AS_OF - 240 * 60_000 and out[-1]["end_ms"] == AS_OF
     assert any(r["truncated"] for r in out)
+
+
+def simulate(offsets_by_app, apps_ids, minutes, width, cap, floor):
+    """Plain-Python splitting of every application's plan."""
+    out = []
+    for app in apps_ids:
+        offsets = offsets_by_app.get(app, [])
+        pending = [(k * width, min(width, minutes - k * width)) for k in range(-(-minutes // width))]
+        while pending:
+            off, w = pending.pop()
+            n = sum(1 for m in offsets if off <= m < off + w)
+            if n >= cap and w > floor:
+                newer = max(floor, w // 2)
+                pending += [(off, newer), (off + newer, w - newer)]
+            else:
+                out.append((app, off, w, n, n >= cap and w <= floor))
+    return sorted(out)
+
+
+def test_split_matches_plain_python_on_stored_events(spark, data_dir):
+    from apmlake.functions.epochs import to_epoch_ms
+    from apmlake.sources.tables import read_table
+
+    root = str(data_dir / "sf0.01")
+    as_of = to_epoch_ms("2026-03-15T00:00:00Z")
+    minutes, width, cap, floor = 1440, 240, 3, 5
+    apps_df, events = read_table(spark, root, "applications"), read_table(spark, root, "app_events")
+    distinct = {(r["app_id"], r["id"], r["eventTime"]) for r in events.select("app_id", "id", "eventTime").collect()}
+    offsets = {}
+    for app, _, t in distinct:
+        if t is not None and as_of - minutes * 60_000 <= t < as_of:
+            offsets.setdefault(app, []).append((as_of - 1 - t) // 60_000)
+    app_ids = sorted({r["id"] for r in apps_df.collect()})
+    want = simulate(offsets, app_ids, minutes, width, cap, floor)
+    got = sorted((r["app_id"], (as_of - r["end_ms"]) // 60_000, r["width_min"], r["events"], r["truncated"])
+                 for r in split_saturated_slices(apps_df, events, as_of, minutes, width, cap, floor).collect())
+    assert got == want and any(w < width for _, _, w, _, _ in got)

@@ -125,3 +125,14 @@ def info_manifest(spark: SparkSession, run_time: str, base_url: str, account: st
     ]
     return spark.createDataFrame([(i + 1, k, v) for i, (k, v) in enumerate(settings)],
                                  "ord int, setting string, value string")
+
+
+def report_name(account: str, run_date: str, app_name: str | None = None) -> str:
+    """Report folder name: ``{account}_analysis_{MM-dd-yyyy}``, or
+    ``{account}-{app}-analysis_{MM-dd-yyyy}`` for a single application (spaces
+    in its name become underscores). ``run_date`` is ISO ``yyyy-MM-dd``."""
+    year, month, day = run_date[:10].split("-")
+    stamp = f"{month}-{day}-{year}"
+    if app_name:
+        return f"{account}-{app_name.replace(' ', '_')}-analysis_{stamp}"
+    return f"{account}_analysis_{stamp}"

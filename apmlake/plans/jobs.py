@@ -505,7 +505,7 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
     inventory = _availability_text(inv.node_inventory(nodes_seen, servers), "Last Seen Node")
     snaps = snap.filter_snapshots(scoped("snapshots"), as_of, snapshot_minutes, True, True, True)
     return {
-        "information": rep.info_manifest(spark, as_of, base_url, "account", "api-client", app_ids,
+        "information": rep.info_manifest(spark, as_of, base_url, ACCOUNT, "api-client", app_ids,
                                          apm_minutes, machine_minutes, snapshots=True,
                                          snapshot_minutes=snapshot_minutes),
         "license_usage": lic.license_usage(node_server_rows(nodes, servers)),
@@ -527,7 +527,11 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
     }
 
 
+ACCOUNT = "account"
+
+
 def full_extract_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the whole report folder; returns its manifest."""
-    folder = new_run_dir(spark, "reports")
+    """Write the whole report folder (thirteen tables, ``Info`` first); returns
+    its manifest."""
+    folder = f"{new_run_dir(spark, 'reports')}/{rep.report_name(ACCOUNT, AS_OF)}"
     return write_report(build_report(spark, root), folder)

@@ -57,3 +57,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return work_dir(spark, job, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(*modules) -> None:
+    """Send the Python functions of ``modules`` to executors by value.
+
+    Functions that run inside tasks (the fetch step, per-key stream state) are
+    then usable even where the package is not installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -59,6 +59,11 @@ def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int |
             out["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
             yield out
 
+    import sys
+
+    from apmlake.session import ship_by_value
+
+    ship_by_value(sys.modules[__name__], sys.modules[getattr(transport, "__module__", __name__)])
     spread = requests.repartition(partitions, "route") if partitions else requests
     return spread.mapInPandas(run, schema)
 

@@ -109,6 +109,11 @@ def _first_arrival(key, groups: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def event_dedup_stream(events: DataFrame, table_path: str, checkpoint: str):
     """Start the de-duplicating stream; it appends first arrivals to a table."""
+    import sys
+
+    from apmlake.session import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
     deduped = (events.select(*EVENT_COLUMNS)
                .withWatermark("fetched_at", EVENT_REPEAT_HORIZON)
                .groupBy("app_id", "id")

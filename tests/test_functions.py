@@ -112,3 +112,10 @@ def test_column_width(spark):
     df = spark.createDataFrame([("1", "x" * 80)], "id string, long_values string")
     got = {r["column"]: (r["longest"], r["width"]) for r in column_width_profile(df).collect()}
     assert got == {"id": (1, 4), "long_values": (80, 52)}
+
+
+def test_report_name():
+    from apmlake.operators.report import report_name
+
+    assert report_name("acme", "2026-03-15T00:00:00Z") == "acme_analysis_03-15-2026"
+    assert report_name("acme", "2026-03-15", "MIDDLE EAST") == "acme-MIDDLE_EAST-analysis_03-15-2026"

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude (ms) that converts; pandas' datetime range, kept for parity.
+# Largest magnitude (ms) that converts: the span of a signed 64-bit count of
+# nanoseconds (about 292 years either side of 1970).
 MAX_EPOCH_MS = 9_223_372_036_854
 MS_PER_MINUTE = 60_000
 MS_PER_DAY = 86_400_000

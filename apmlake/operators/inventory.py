@@ -104,16 +104,31 @@ def memory_sizes(servers: DataFrame, column: str = "memory") -> DataFrame:
     })
 
 
-def discover_property_keys(df: DataFrame, column: str) -> list[str]:
-    """The distinct keys of a map column, found by a distributed aggregate.
+MAX_SPREAD_KEYS = 2000
 
-    Only the key set comes back to the driver, so its size is bounded by the
-    number of distinct keys (a schema, not data); widening needs it because a
-    column list must be known when the plan is built.
+
+def discover_property_keys(df: DataFrame, columns) -> dict[str, list[str]]:
+    """The distinct keys of each map column, found by one distributed aggregate.
+
+    Only the key sets come back to the Spark driver: they are a schema (a few
+    hundred property names at most), not data, and widening needs them because
+    a column list must be known when the plan is built. A key set larger than
+    ``MAX_SPREAD_KEYS`` is refused rather than turned into that many columns;
+    callers can pass the keys they want instead.
     """
-    keys = (df.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()
-            .orderBy("k").collect())
-    return [r["k"] for r in keys]
+    columns = [c for c in columns if c in df.columns]
+    if not columns:
+        return {}
+    tagged = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.map_keys(F.col(c)).alias("keys"))
+                                 for c in columns]))
+    pairs = (df.select(tagged.alias("t")).select("t.col", F.explode("t.keys").alias("key"))
+             .distinct().orderBy("col", "key").limit(MAX_SPREAD_KEYS * len(columns) + 1).collect())
+    found: dict[str, list[str]] = {c: [] for c in columns}
+    for row in pairs:
+        found[row["col"]].append(row["key"])
+    if any(len(keys) > MAX_SPREAD_KEYS for keys in found.values()):
+        raise ValueError(f"more than {MAX_SPREAD_KEYS} distinct property keys; pass the keys to spread")
+    return found
 
 
 def widen_all(df: DataFrame, columns=("properties", "memory"),
@@ -127,12 +142,14 @@ def widen_all(df: DataFrame, columns=("properties", "memory"),
     out = df
     if "properties" in out.columns:
         out = out.withColumn("Disk", disk_json(F.col("properties")))
+    missing = [c for c in columns if c in out.columns and (keys or {}).get(c) is None]
+    discovered = discover_property_keys(out, missing) if missing else {}
     for column in columns:
         if column not in out.columns:
             continue
         found = (keys or {}).get(column)
         if found is None:
-            found = discover_property_keys(out, column)
+            found = discovered.get(column, [])
         taken = {c.lower() for c in out.columns if c != column}
         spread = {}
         for key in found:

@@ -118,3 +118,20 @@ def test_ingest_violations_timestamps(spark):
             "</policy-violation></policy-violations>")
     r = scans.ingest_violations(payloads(spark, [("violations", 4, 200, None, body)])).collect()[0]
     assert r["startTime"] is not None and r["endTime"] is None and r["detectedTime"] is None
+
+
+def test_file_listings(spark, scratch):
+    from apmlake.sources.files import read_json_listing, read_xml_listing
+
+    # Made-up listing files for the test.
+    xml_path, json_path = f"{scratch}/events.xml", f"{scratch}/nodes.json"
+    with open(xml_path, "w") as f:
+        f.write("<events><event><id>1</id><summary>a &amp; b </summary></event>"
+                "<event><id>2</id></event></events>")
+    with open(json_path, "w") as f:
+        f.write('{"id": 1, "name": "n1"}\n{"id": 2\n{"id": 3, "name": "n3"}\n')
+    events = read_xml_listing(spark, xml_path, "events", "id bigint, summary string").orderBy("id").collect()
+    assert [(r["id"], r["summary"]) for r in events] == [(1, "a & b "), (2, None)]
+    nodes = read_json_listing(spark, json_path, "id bigint, name string").collect()
+    assert sorted((r["id"], r["name"]) for r in nodes if r["_corrupt_record"] is None) == [(1, "n1"), (3, "n3")]
+    assert sum(1 for r in nodes if r["_corrupt_record"] is not None) == 1

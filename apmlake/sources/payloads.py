@@ -113,20 +113,37 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     """Classify every response as valid, empty or error and count its records.
 
     A failed fetch or a null body is an error. A blank JSON body is an error
-    (it does not parse); a blank XML body is empty.
+    (it does not parse); a blank XML body is empty. The parse, the
+    well-formedness check and the element count are separate columns, so each
+    runs once per body.
     """
-    text = clean_body(F.col("body"))
     entity = F.col("entity")
-    status, count = json_status(text)
+    usable = F.coalesce(fetched_ok(), F.lit(False)) & F.col("body").isNotNull()
+    is_xml = entity.isin(list(XML_ROW_TAGS))
+    elements = None
     for name, tag in XML_ROW_TAGS.items():
-        x_status, x_count = xml_status(text, tag)
-        status = F.when(entity == F.lit(name), x_status).otherwise(status)
-        count = F.when(entity == F.lit(name), x_count).otherwise(count)
-    failed = ~F.coalesce(fetched_ok(), F.lit(False)) | F.col("body").isNull()
-    status = F.when(failed, F.lit(ERROR)).otherwise(status)
-    count = F.when(status == F.lit(VALID), count).otherwise(F.lit(0))
-    return payloads.select("request_id", "entity", status.alias("status"),
-                           count.cast("bigint").alias("record_count"))
+        count = F.regexp_count(F.col("_text"), F.lit(row_tag_pattern(tag)))
+        elements = F.when(entity == F.lit(name), count) if elements is None else elements.when(entity == F.lit(name), count)
+    staged = (payloads.select("request_id", "entity", usable.alias("_usable"), is_xml.alias("_xml"),
+                              F.when(usable, clean_body(F.col("body"))).alias("_text"))
+              .select("request_id", "entity", "_usable", "_xml", "_text",
+                      F.when(F.col("_usable") & F.col("_xml") & (F.col("_text") != ""),
+                             xml_wellformed(F.col("_text"))).alias("_wellformed"),
+                      F.when(F.col("_usable") & F.col("_xml"), elements).alias("_elements"),
+                      F.when(F.col("_usable") & ~F.col("_xml"), F.try_parse_json(F.col("_text"))).alias("_json")))
+    text, v = F.col("_text"), F.col("_json")
+    unbalanced = ((text.startswith("[") & ~text.endswith("]")) | (text.startswith("{") & ~text.endswith("}")))
+    json_state = (F.when((text == F.lit("")) | v.isNull() | unbalanced, F.lit(ERROR))
+                  .when(F.to_json(v).isin(list(EMPTY_JSON_TEXTS)), F.lit(EMPTY)).otherwise(F.lit(VALID)))
+    xml_state = (F.when(text == F.lit(""), F.lit(EMPTY)).when(~F.col("_wellformed"), F.lit(ERROR))
+                 .when(F.col("_elements") == 0, F.lit(EMPTY)).otherwise(F.lit(VALID)))
+    status = F.when(~F.col("_usable"), F.lit(ERROR)).when(F.col("_xml"), xml_state).otherwise(json_state)
+    json_count = F.when(F.schema_of_variant(v).startswith("ARRAY"),
+                        F.array_size(F.try_variant_get(v, "$", "array<variant>"))).otherwise(F.lit(1))
+    with_status = staged.withColumn("status", status)
+    count = F.when(F.col("status") != F.lit(VALID), F.lit(0)).when(F.col("_xml"), F.col("_elements")) \
+        .otherwise(json_count)
+    return with_status.select("request_id", "entity", "status", count.cast("bigint").alias("record_count"))
 
 
 def failure_reason(status: Column, error_kind: Column) -> Column:
@@ -150,16 +167,23 @@ def failed_payloads(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON records
 
+def parsed_json_payloads(payloads: DataFrame, entity: str, keep) -> DataFrame:
+    """Usable JSON payloads of ``entity`` with their body parsed once (``_v``)."""
+    parsed = (payloads.filter((F.col("entity") == F.lit(entity)) & fetched_ok())
+              .select(*keep, clean_body(F.col("body")).alias("_text"))
+              .select(*keep, "_text", F.try_parse_json(F.col("_text")).alias("_v")))
+    text, v = F.col("_text"), F.col("_v")
+    unbalanced = ((text.startswith("[") & ~text.endswith("]")) | (text.startswith("{") & ~text.endswith("}")))
+    valid = (text != F.lit("")) & v.isNotNull() & ~unbalanced & ~F.to_json(v).isin(list(EMPTY_JSON_TEXTS))
+    return parsed.filter(valid)
+
+
 def json_records(payloads: DataFrame, entity: str, keep=("request_id", "app_id")) -> DataFrame:
     """One row per record (``rec`` as VARIANT) of the usable JSON payloads of
     ``entity``: array elements, or the object itself."""
-    text = clean_body(F.col("body"))
-    status, _ = json_status(text)
-    usable = (payloads.filter((F.col("entity") == F.lit(entity)) & fetched_ok())
-              .withColumn("_text", text).filter(status == F.lit(VALID)))
-    v = F.try_parse_json(F.col("_text"))
+    v = F.col("_v")
     items = F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))
-    return usable.select(*keep, F.explode(items).alias("rec"))
+    return parsed_json_payloads(payloads, entity, keep).select(*keep, F.explode(items).alias("rec"))
 
 
 INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")

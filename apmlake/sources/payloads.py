@@ -57,7 +57,7 @@ def clean_body(body: Column) -> Column:
     return F.regexp_replace(body, r"^[\s\x{FEFF}]+|\s+$", "")
 
 
-def fetched_ok(df: DataFrame | None = None) -> Column:
+def fetched_ok() -> Column:
     return (F.col("http_status") == F.lit(200)) & F.col("error_kind").isNull()
 
 
@@ -78,37 +78,6 @@ def xml_wellformed(text: Column) -> Column:
     return parsed[CORRUPT].isNull() & text.startswith("<") & text.endswith(">")
 
 
-def json_status(text: Column) -> tuple[Column, Column]:
-    """(status, record count) of a cleaned JSON body, assuming a good fetch.
-
-    The variant parser accepts trailing text after a complete value, so a body
-    that opens a list or object must also close it.
-    """
-    v = F.try_parse_json(text)
-    unbalanced = ((text.startswith("[") & ~text.endswith("]"))
-                  | (text.startswith("{") & ~text.endswith("}")))
-    bad = text.isNull() | (text == F.lit("")) | v.isNull() | unbalanced
-    is_empty = F.to_json(v).isin(list(EMPTY_JSON_TEXTS))
-    kind = F.schema_of_variant(v)
-    count = F.when(kind.startswith("ARRAY"), F.array_size(F.try_variant_get(v, "$", "array<variant>"))) \
-        .otherwise(F.lit(1))
-    status = F.when(bad, F.lit(ERROR)).when(is_empty, F.lit(EMPTY)).otherwise(F.lit(VALID))
-    return status, F.when(status == F.lit(VALID), count).otherwise(F.lit(0)).cast("bigint")
-
-
-def xml_status(text: Column, tag: str) -> tuple[Column, Column]:
-    """(status, record count) of a cleaned XML body of the listing whose row tag
-    is ``tag``, assuming a good fetch. A blank body or one with no row-tag
-    element is empty; a malformed one is an error."""
-    blank = text.isNull() | (text == F.lit(""))
-    count = F.regexp_count(text, F.lit(row_tag_pattern(tag)))
-    status = (F.when(blank, F.lit(EMPTY))
-              .when(~xml_wellformed(text), F.lit(ERROR))
-              .when(count == 0, F.lit(EMPTY))
-              .otherwise(F.lit(VALID)))
-    return status, F.when(status == F.lit(VALID), count).otherwise(F.lit(0)).cast("bigint")
-
-
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Classify every response as valid, empty or error and count its records.
 

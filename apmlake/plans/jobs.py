@@ -37,16 +37,19 @@ BASE_URL = "https://ctrl.example.internal"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One stored table of the extract."""
     return read_table(spark, root, name)
 
 
 def _joined(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes joined to servers by cleaned machine name (narrow columns)."""
     return node_server_rows(_t(spark, root, "nodes"), _t(spark, root, "servers"))
 
 
 # ------------------------------------------------------------------ licenses
 
 def clean_machine_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each node's machine name without one trailing ``-java-MA``, the form servers are named by."""
     from apmlake.functions.text import clean_machine_name
 
     return _t(spark, root, "nodes").select(
@@ -54,30 +57,37 @@ def clean_machine_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_node_servers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every node with the server(s) of its cleaned machine name; unmatched nodes once with nulls."""
     return join_node_servers(_t(spark, root, "nodes"), _t(spark, root, "servers"))
 
 
 def agent_node_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Joined node rows per licensed agent type on containers and on physical servers."""
     return lic.agent_node_counts(_joined(spark, root))
 
 
 def host_license_units(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct hosts for the six per-host agent types, per server type (twelve rows)."""
     return lic.host_license_units(_joined(spark, root))
 
 
 def node_license_units(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct node names for Java and PHP agents, per server type (four rows)."""
     return lic.node_license_units(_joined(spark, root))
 
 
 def nodejs_license_units(spark: SparkSession, root: str) -> DataFrame:
+    """Node.js units: per host, distinct node names / 10 rounded up, summed, per server type."""
     return lic.nodejs_license_units(_joined(spark, root))
 
 
 def go_license_units(spark: SparkSession, root: str) -> DataFrame:
+    """Go units: distinct node names / 3 rounded up, per server type."""
     return lic.go_license_units(_joined(spark, root))
 
 
 def native_sdk_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Native SDK licenses: SAP ABAP by distinct hosts, C++ by distinct hosts / 3 rounded up."""
     return lic.native_sdk_licenses(_joined(spark, root))
 
 
@@ -87,16 +97,19 @@ def license_usage_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_license_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct hosts per agent type and server type, for very large node sets."""
     return lic.approx_license_hosts(_joined(spark, root))
 
 
 # ----------------------------------------------------------------- inventory
 
 def group_disk_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Each server's ``Disk|...`` properties as one JSON object (null when none)."""
     return inv.group_disk_properties(_t(spark, root, "servers")).select("id", "Disk")
 
 
 def widen_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The hardware property keys of each server spread into one text column each."""
     keys = inv.HARDWARE_PROPERTY_KEYS
     from apmlake.functions.text import snake_label
 
@@ -105,10 +118,12 @@ def widen_properties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def memory_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Each server's RAM and swap size, taking ``sizeMb`` from JSON values."""
     return inv.memory_sizes(_t(spark, root, "servers")).select("id", "ram_mb", "swap_mb")
 
 
 def curate_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes joined to servers, properties spread, report labels applied and internal columns dropped."""
     from apmlake.operators.joins import attach_servers
 
     joined = attach_servers(_t(spark, root, "nodes"), _t(spark, root, "servers"))
@@ -116,36 +131,43 @@ def curate_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """The node inventory: nodes, their servers, hardware properties, memory sizes, report labels."""
     return inv.node_inventory(_t(spark, root, "nodes"), _t(spark, root, "servers"))
 
 
 # -------------------------------------------------------------- availability
 
 def last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Each metric series' last point in the look-back (time and value)."""
     return av.last_seen(_t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES)
 
 
 def tier_availability_report(spark: SparkSession, root: str) -> DataFrame:
+    """When each tier was last seen, and the node count it reported then."""
     return av.tier_availability(_t(spark, root, "tiers"), _t(spark, root, "applications"),
                                 _t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES)
 
 
 def node_availability_report(spark: SparkSession, root: str) -> DataFrame:
+    """When each node's app or machine agent was last seen."""
     return av.node_availability(_t(spark, root, "nodes"), _t(spark, root, "applications"),
                                 _t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES)
 
 
 def server_availability_report(spark: SparkSession, root: str) -> DataFrame:
+    """When each server was last seen by its machine agent."""
     return av.server_availability(_t(spark, root, "servers"), _t(spark, root, "metric_points"),
                                   AS_OF, LOOKBACK_MINUTES)
 
 
 def offline_agents(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes with no availability point in the look-back, with when they were last heard from."""
     return av.offline_agents(_t(spark, root, "nodes"), _t(spark, root, "applications"),
                              _t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES)
 
 
 def agent_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """The availability series key and metric-data route of every tier and node."""
     from apmlake.functions.metric_keys import metric_route
 
     apps = _t(spark, root, "applications")
@@ -158,6 +180,7 @@ def agent_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_MI
 
 
 def server_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """The availability series key and metric-data route of every server."""
     from apmlake.functions.metric_keys import metric_route
 
     return av.server_series(_t(spark, root, "servers")).select(
@@ -168,11 +191,13 @@ def server_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_M
 # ------------------------------------------------------------ events, violations
 
 def coerce_epoch_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Violation epoch-millisecond columns as timestamps (bad values null)."""
     return vio.coerce_epoch_columns(_t(spark, root, "violations")).select(
         "id", "startTime", "detectedTime", "endTime")
 
 
 def flatten_event_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's affected and triggering entities rendered as text."""
     return ev.flatten_event_entities(_t(spark, root, "app_events")).select(
         "id", "affectedEntities", "triggeredEntity")
 
@@ -184,46 +209,55 @@ def filter_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Events inside the look-back, repeats kept."""
     return ev.filter_time_range(_t(spark, root, "app_events"), AS_OF, LOOKBACK_MINUTES).select(
         "id", "app_id", "eventTime", "type", "severity", "fetched_at")
 
 
 def merge_event_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Events pulled in overlapping slices, one row per event: the earliest copy."""
     events = _t(spark, root, "app_events").select("app_id", "id", "eventTime", "type", "severity",
                                                    "fetched_at")
     return ev.merge_event_slices(events)
 
 
 def general_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """The General Events table: catalog events of the look-back with readable entities; written."""
     report = ev.general_event_report(_t(spark, root, "app_events"), as_of=AS_OF,
                                      minutes=LOOKBACK_MINUTES)
     return write_report_table(report, "general_events")
 
 
 def custom_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """The Custom Events table: CUSTOM events of the look-back with readable entities; written."""
     report = ev.custom_event_report(_t(spark, root, "app_events"), as_of=AS_OF,
                                     minutes=LOOKBACK_MINUTES)
     return write_report_table(report, "custom_events")
 
 
 def event_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events per application, UTC day, type and severity."""
     return ev.event_volume_by_day(_t(spark, root, "app_events"))
 
 
 def violation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The Health Rule Violations table: violations of the look-back or still open, latest state; written."""
     report = vio.violation_report(_t(spark, root, "violations"), AS_OF, LOOKBACK_MINUTES)
     return write_report_table(report, "health_rule_violations")
 
 
 def violation_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved violations per application and rule, with mean and longest duration in minutes."""
     return vio.violation_durations(_t(spark, root, "violations"))
 
 
 def event_slice_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each application's one-day event look-back split into 240-minute request slices."""
     return sl.event_time_slices(_t(spark, root, "applications"), AS_OF, 1440, sl.DEFAULT_SLICE_WIDTH)
 
 
 def saturated_slice_split(spark: SparkSession, root: str) -> DataFrame:
+    """Event slices split until no slice holds a full response (600 events) above the 5-minute floor."""
     return sl.split_saturated_slices(_t(spark, root, "applications"), _t(spark, root, "app_events"),
                                      AS_OF, 1440, sl.DEFAULT_SLICE_WIDTH, sl.EVENTS_PER_RESPONSE,
                                      sl.FLOOR_WIDTH)
@@ -238,48 +272,58 @@ def filter_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cap_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """At most 1,000,000 snapshots per application, newest first."""
     return snap.cap_snapshots(_t(spark, root, "snapshots"), snap.DEFAULT_SNAPSHOT_CAP)
 
 
 def snapshot_links(spark: SparkSession, root: str) -> DataFrame:
+    """A viewer link per snapshot, half an hour either side of its start."""
     return snap.snapshot_links(_t(spark, root, "snapshots"), BASE_URL).select(
         "id", "requestGUID", "snapshot_link")
 
 
 def format_epoch_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot start times as 12-hour UTC text."""
     return snap.format_epoch_columns(_t(spark, root, "snapshots")).select(
         "id", "start_time", "local_start_time")
 
 
 def label_user_experience(spark: SparkSession, root: str) -> DataFrame:
+    """A row colour per snapshot by its user experience."""
     return snap.label_user_experience(_t(spark, root, "snapshots")).select(
         "id", "userExperience", "row_color")
 
 
 def join_snapshot_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with their tier attached."""
     return snap.join_snapshot_tiers(_t(spark, root, "snapshots"), _t(spark, root, "tiers"))
 
 
 def join_snapshot_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with their node attached."""
     return snap.join_snapshot_nodes(_t(spark, root, "snapshots"), _t(spark, root, "nodes"))
 
 
 def join_snapshot_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with their business transaction attached."""
     return snap.join_snapshot_transactions(_t(spark, root, "snapshots"),
                                            _t(spark, root, "business_transactions"))
 
 
 def join_snapshot_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with their application attached."""
     return snap.join_snapshot_applications(_t(spark, root, "snapshots"),
                                            _t(spark, root, "applications"))
 
 
 def _snapshot_dims(spark: SparkSession, root: str):
+    """Snapshots and the four listings they reference."""
     return (_t(spark, root, "snapshots"), _t(spark, root, "tiers"), _t(spark, root, "nodes"),
             _t(spark, root, "business_transactions"), _t(spark, root, "applications"))
 
 
 def curate_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots joined to all four listings, with the redundant columns dropped."""
     s, t, n, b, a = _snapshot_dims(spark, root)
     joined = snap.join_snapshot_applications(snap.join_snapshot_transactions(
         snap.join_snapshot_nodes(snap.join_snapshot_tiers(s, t), n), b), a)
@@ -287,31 +331,37 @@ def curate_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_report(spark: SparkSession, root: str) -> DataFrame:
+    """The Snapshots table: links, readable times, the four joins, curated columns, row colours."""
     s, t, n, b, a = _snapshot_dims(spark, root)
     return snap.snapshot_report(s, t, n, b, a, BASE_URL)
 
 
 def orphan_snapshot_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Per application, snapshots whose tier, node or transaction is missing from the listings."""
     return snap.orphan_snapshot_refs(_t(spark, root, "snapshots"), _t(spark, root, "tiers"),
                                      _t(spark, root, "nodes"), _t(spark, root, "business_transactions"))
 
 
 def bt_experience_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct segments, first segments and mean time per transaction and user experience."""
     return snap.bt_experience_breakdown(_t(spark, root, "snapshots"))
 
 
 # ------------------------------------------------------------ selection, report
 
 def select_applications(spark: SparkSession, root: str, ids=None, names=None) -> DataFrame:
+    """Applications by id list or by name; no selection keeps all."""
     return rep.select_applications(_t(spark, root, "applications"), ids, names)
 
 
 def tag_application_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Tiers of the selected applications, labelled with the application name."""
     tagged = tag_application(_t(spark, root, "tiers"), _t(spark, root, "applications"), ids)
     return tagged.select("id", "app_id", "app_name", "name", "agentType")
 
 
 def union_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Tiers and nodes appended by column name, with the table each row came from."""
     merged = rep.union_extracts({"tiers": _t(spark, root, "tiers"), "nodes": _t(spark, root, "nodes")})
     return merged.select("source", "id", "app_id", "name", "type", "agentType", "description",
                          "numberOfNodes", "tierId", "tierName", "machineName", "appAgentVersion",
@@ -319,10 +369,12 @@ def union_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Applications prepared for the report: columns in code-point order, null text empty."""
     return rep.report_projection(_t(spark, root, "applications"))
 
 
 def column_width_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Report column widths of the node listing."""
     return rep.column_width_profile(_t(spark, root, "nodes"))
 
 
@@ -331,6 +383,7 @@ SUMMARY_TABLES = ("applications", "tiers", "nodes", "servers", "business_transac
 
 
 def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Records and columns per non-empty listing of the extract."""
     return rep.extraction_summary({n: _t(spark, root, n) for n in SUMMARY_TABLES})
 
 
@@ -357,66 +410,82 @@ def merge_entity_extract(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ payloads
 
 def payload_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored response classified as valid, empty or error, with its record count."""
     return pl.payload_status(_t(spark, root, "payloads"))
 
 
 def failed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Failed fetches with a reason label."""
     return pl.failed_payloads(_t(spark, root, "payloads"))
 
 
 def _ingest(spark: SparkSession, root: str, scan, table: str) -> DataFrame:
+    """Parse one listing from the stored responses and write it as a table."""
     return write_report_table(scan(_t(spark, root, "payloads")), table)
 
 
 def ingest_applications(spark: SparkSession, root: str) -> DataFrame:
+    """The applications listing parsed from stored responses; written."""
     return _ingest(spark, root, scans.ingest_applications, "applications")
 
 
 def ingest_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """The tiers listing parsed from stored responses; written."""
     return _ingest(spark, root, scans.ingest_tiers, "tiers")
 
 
 def ingest_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The nodes listing parsed from stored responses; written."""
     return _ingest(spark, root, scans.ingest_nodes, "nodes")
 
 
 def ingest_backends(spark: SparkSession, root: str) -> DataFrame:
+    """The backends listing parsed from stored responses; written."""
     return _ingest(spark, root, scans.ingest_backends, "backends")
 
 
 def ingest_health_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The health-rules listing parsed from stored responses; written."""
     return _ingest(spark, root, scans.ingest_health_rules, "health_rules")
 
 
 def ingest_business_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The business-transactions listing parsed from stored XML responses; written."""
     return _ingest(spark, root, scans.ingest_business_transactions, "business_transactions")
 
 
 def ingest_servers(spark: SparkSession, root: str) -> DataFrame:
+    """The servers listing parsed from stored responses, nested fields kept; written."""
     return _ingest(spark, root, scans.ingest_servers, "servers")
 
 
 def ingest_metric_points(spark: SparkSession, root: str) -> DataFrame:
+    """Metric points of the last series of each stored metric-data response; written."""
     return _ingest(spark, root, scans.ingest_metric_points, "metric_points")
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Request segments parsed from stored snapshot XML responses; written."""
     return _ingest(spark, root, scans.ingest_snapshots, "snapshots")
 
 
 def ingest_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Health-rule violations parsed from stored XML responses, with timestamps; written."""
     return _ingest(spark, root, scans.ingest_violations, "violations")
 
 
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events parsed from stored XML responses, with entity text; written."""
     return _ingest(spark, root, scans.ingest_events, "events")
 
 
 def entity_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The request rows of a default extract: five listings per application plus servers."""
     return entity_requests(_t(spark, root, "applications"), AS_OF, LOOKBACK_MINUTES)
 
 
 def metric_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """One metric-data request per tier, node and server availability series."""
     return metric_requests(_t(spark, root, "applications"), _t(spark, root, "tiers"),
                            _t(spark, root, "nodes"), _t(spark, root, "servers"), AS_OF)
 
@@ -435,6 +504,7 @@ def streaming_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_violation_state(spark: SparkSession, root: str) -> DataFrame:
+    """Run the violation-state stream over the stored violations and return the state table."""
     from apmlake.streaming import jobs as sj
     from apmlake.streaming.sources import stream_table
 
@@ -445,6 +515,7 @@ def streaming_violation_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Run the de-duplicating event stream over the stored events and return the stored table."""
     from apmlake.streaming import jobs as sj
     from apmlake.streaming.sources import stream_table
 
@@ -470,6 +541,7 @@ def resume_event_extract(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- full report
 
 def _availability_text(df: DataFrame, column: str) -> DataFrame:
+    """A last-seen column rendered as 12-hour report text."""
     from apmlake.functions.epochs import REPORT_TIME_FORMAT, format_timestamp
 
     return df.withColumn(column, format_timestamp(F.col(f"`{column}`"), REPORT_TIME_FORMAT))

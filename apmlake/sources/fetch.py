@@ -27,7 +27,20 @@ PAYLOAD_FIELDS = "http_status int, error_kind string, body string, fetched_at ti
 Transport = Callable[[str, "int | None", "int | None"], "tuple[int, str | None]"]
 
 
-def _call(transport: Transport, route: str, start, end) -> tuple:
+def _call(transport: Transport, route: str, start, end, retries: int = 0, pause_s: float = 0.0) -> tuple:
+    """One request; connection failures and timeouts are retried ``retries``
+    times, ``pause_s`` apart."""
+    import time
+
+    for attempt in range(retries + 1):
+        result = _call_once(transport, route, start, end)
+        if result[1] not in ("connection", "timeout") or attempt == retries:
+            return result
+        time.sleep(pause_s)
+    return result
+
+
+def _call_once(transport: Transport, route: str, start, end) -> tuple:
     try:
         status, body = transport(route, None if pd.isna(start) else int(start),
                                  None if pd.isna(end) else int(end))
@@ -41,17 +54,28 @@ def _call(transport: Transport, route: str, start, end) -> tuple:
         return None, "unexpected", None
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
+def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int | None = None,
+                   retries: int = 0, pause_s: float = 0.0) -> DataFrame:
     """Fetch each request row; returns the request columns plus status, failure
-    kind, body and fetch time."""
+    kind, body and fetch time.
+
+    ``partitions`` bounds how many requests run at once (one stream of
+    requests per task); ``pause_s`` paces requests within a task and spaces
+    retries of connection failures and timeouts.
+    """
     schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in requests.schema.fields)}, " \
              f"{PAYLOAD_FIELDS}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import time
+
         for batch in batches:
-            results = [_call(transport, r, s, e) for r, s, e in
-                       zip(batch["route"], batch.get("start_ms", [None] * len(batch)),
-                           batch.get("end_ms", [None] * len(batch)))]
+            results = []
+            for r, s, e in zip(batch["route"], batch.get("start_ms", [None] * len(batch)),
+                               batch.get("end_ms", [None] * len(batch))):
+                results.append(_call(transport, r, s, e, retries, pause_s))
+                if pause_s:
+                    time.sleep(pause_s)
             out = batch.copy()
             out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["error_kind"] = [r[1] for r in results]

@@ -75,3 +75,19 @@ def metric_requests(applications: DataFrame, tiers: DataFrame, nodes: DataFrame,
         .unionByName(rows(node_series(nodes, applications), "node", apm_minutes, F.col("app_id"))) \
         .unionByName(rows(server_series(servers), "server", machine_minutes, F.lit(None).cast("bigint")))
     return out.filter(F.col("route").isNotNull())
+
+
+def event_requests(slices: DataFrame, types, severities, tier: str | None = None) -> DataFrame:
+    """One bounded events request per slice (``app_id``, ``start_ms``,
+    ``end_ms``), asking for the given types and severities as XML."""
+    query = f"&event-types={','.join(types)}&severities={','.join(severities)}"
+    if tier is not None:
+        from urllib.parse import quote
+
+        query += f"&tier={quote(tier, safe='')}"
+    route = F.concat(
+        F.lit(APPLICATIONS_ROUTE + "/"), F.col("app_id").cast("string"),
+        F.lit("/events?time-range-type=BETWEEN_TIMES&start-time="), F.col("start_ms").cast("string"),
+        F.lit("&end-time="), F.col("end_ms").cast("string"), F.lit(query + "&output=XML"))
+    return slices.select(F.lit("events").alias("entity"), "app_id", route.alias("route"),
+                         F.col("start_ms").cast("bigint"), F.col("end_ms").cast("bigint"))

@@ -208,8 +208,3 @@ def approx_license_hosts(joined: DataFrame, relative_sd: float = 0.01) -> DataFr
                          & F.col("type_servers").isin(list(SERVER_TYPES)))
     return (rows.groupBy("agentType", F.col("type_servers").alias("server_type"))
             .agg(F.approx_count_distinct("hostId", rsd=relative_sd).cast("double").alias("hosts_estimate")))
-
-
-def joined_nodes(nodes: DataFrame, servers: DataFrame) -> DataFrame:
-    """Shortcut: the narrow node-to-server rows license counts read."""
-    return node_server_rows(nodes, servers)

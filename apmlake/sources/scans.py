@@ -34,13 +34,16 @@ def ingest_tiers(payloads: DataFrame) -> DataFrame:
     ])
 
 
-def ingest_nodes(payloads: DataFrame) -> DataFrame:
-    return typed_json_records(payloads, "nodes", [
+def ingest_nodes(payloads: DataFrame, tier_id: int | None = None) -> DataFrame:
+    """Nodes; with ``tier_id``, only the nodes of that tier (as the per-tier
+    listing would return them)."""
+    nodes = typed_json_records(payloads, "nodes", [
         ("node_id", "id", "bigint"), ("node_name", "name", "string"), ("type", "type", "string"),
         ("tierId", "tierId", "bigint"), ("tierName", "tierName", "string"),
         ("machineName", "machineName", "string"), ("agentType", "agentType", "string"),
         ("appAgentVersion", "appAgentVersion", "string"),
     ])
+    return nodes if tier_id is None else nodes.filter(F.col("tierId") == F.lit(int(tier_id)))
 
 
 def ingest_backends(payloads: DataFrame) -> DataFrame:

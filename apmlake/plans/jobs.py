@@ -604,6 +604,10 @@ ACCOUNT = "account"
 
 def full_extract_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the whole report folder (thirteen tables, ``Info`` first); returns
-    its manifest."""
-    folder = f"{new_run_dir(spark, 'reports')}/{rep.report_name(ACCOUNT, AS_OF)}"
-    return write_report(build_report(spark, root), folder)
+    its manifest. The status of every stored response and the failed fetches
+    are written beside the report as diagnostics."""
+    run = new_run_dir(spark, "reports")
+    payloads = _t(spark, root, "payloads")
+    write_report({"payload_status": pl.payload_status(payloads),
+                  "failed_fetches": pl.failed_payloads(payloads)}, f"{run}/diagnostics")
+    return write_report(build_report(spark, root), f"{run}/{rep.report_name(ACCOUNT, AS_OF)}")

@@ -6,5 +6,6 @@ WITH j AS (
 )
 SELECT st.server_type,
        ceil((SELECT count(DISTINCT node_name) FROM j
-             WHERE j.agentType = 'GOLANG_SDK' AND j.type_servers = st.server_type) / 3.0)::BIGINT AS units
+             WHERE j.agentType = 'GOLANG_SDK' AND j.type_servers = st.server_type
+               AND j.hostId IS NOT NULL) / 3.0)::BIGINT AS units
 FROM (VALUES ('CONTAINER'), ('PHYSICAL')) st(server_type)

@@ -15,7 +15,8 @@ units AS (
          (SELECT count(*) FROM j WHERE j.agentType = r.agentType AND j.type_servers = st.server_type) AS nodes,
          CASE r.unit
            WHEN 'host' THEN (SELECT count(DISTINCT hostId) FROM j WHERE j.agentType = r.agentType AND j.type_servers = st.server_type)
-           WHEN 'node' THEN ceil((SELECT count(DISTINCT node_name) FROM j WHERE j.agentType = r.agentType AND j.type_servers = st.server_type) / r.divisor)
+           WHEN 'node' THEN ceil((SELECT count(DISTINCT node_name) FROM j WHERE j.agentType = r.agentType AND j.type_servers = st.server_type
+                                  AND j.hostId IS NOT NULL) / r.divisor)
            ELSE coalesce((SELECT sum(u) FROM (SELECT ceil(count(DISTINCT node_name) / 10.0) AS u FROM j
                  WHERE j.agentType = r.agentType AND j.type_servers = st.server_type AND j.hostId IS NOT NULL
                  GROUP BY j.hostId)), 0)

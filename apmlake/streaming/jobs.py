@@ -4,8 +4,10 @@
   arrive (streaming aggregate in update mode).
 * ``violation_state_stream``: each violation's current state (streaming
   aggregate keyed by violation, update mode).
-* ``event_dedup_stream``: events without the repeats of overlapping pulls,
-  kept by a per-key state that expires four days after first arrival.
+* ``event_dedup_stream``: events without the repeats of overlapping pulls:
+  each micro-batch is reduced to the earliest copy per key, and a JVM
+  de-duplication state drops keys seen before, for four days after their
+  first arrival.
 
 Update-mode results are written by ``foreachBatch`` into a change log: each
 micro-batch appends its changed keys under its batch id (a replayed batch
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from apmlake.functions.epochs import epoch_ms_to_timestamp
 from apmlake.functions.metric_keys import NOT_FOUND_METRIC
@@ -87,37 +88,49 @@ def violation_state_stream(violations: DataFrame, log_path: str, checkpoint: str
             .option("checkpointLocation", checkpoint).start())
 
 
+EVENT_KEY = ("app_id", "id")
 EVENT_COLUMNS = ("app_id", "id", "eventTime", "type", "severity", "fetched_at")
 EVENT_SCHEMA = "app_id long, id long, eventTime long, type string, severity string, fetched_at timestamp"
 
 
-def _first_arrival(key, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a key's earliest copy the first time the key is seen; afterwards
-    drop its repeats until the state expires."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(groups), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values("fetched_at", kind="stable").head(1)
-    state.update((True,))
-    first_ms = int(pd.Timestamp(first["fetched_at"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(first_ms + 4 * 86_400_000)
-    yield first[list(EVENT_COLUMNS)]
+def _earliest_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The earliest copy of every key among the rows of one partition.
+
+    Each Arrow chunk is reduced on its own, so memory grows with the distinct
+    keys of the partition, not with its copies; the reduced chunks are then
+    reduced once more together.
+    """
+    keys = list(EVENT_KEY)
+
+    def reduce(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.sort_values("fetched_at", kind="stable").drop_duplicates(keys, keep="first")
+
+    reduced = [reduce(chunk) for chunk in chunks if len(chunk)]
+    if reduced:
+        yield reduce(pd.concat(reduced, ignore_index=True))
 
 
 def event_dedup_stream(events: DataFrame, table_path: str, checkpoint: str):
-    """Start the de-duplicating stream; it appends first arrivals to a table."""
+    """Start the de-duplicating stream; it appends first arrivals to a table.
+
+    Within a micro-batch, copies are reduced to the earliest one per key: first
+    in each input partition (a map-side partial, so a key with very many copies
+    never ships them all), then again after hashing rows on the key, which puts
+    all remaining copies of a key in one partition. Across micro-batches the
+    JVM operator ``dropDuplicatesWithinWatermark`` keeps each key in its state
+    store until four days after its first arrival and drops later copies.
+    Because each key arrives at most once per micro-batch, the copy it keeps is
+    always the earliest.
+    """
     import sys
 
     from apmlake.session import ship_by_value
 
     ship_by_value(sys.modules[__name__])
-    deduped = (events.select(*EVENT_COLUMNS)
-               .withWatermark("fetched_at", EVENT_REPEAT_HORIZON)
-               .groupBy("app_id", "id")
-               .applyInPandasWithState(_first_arrival, EVENT_SCHEMA, "seen boolean", "append",
-                                       GroupStateTimeout.EventTimeTimeout))
+    rows = events.select(*EVENT_COLUMNS)
+    partial = rows.mapInPandas(_earliest_copies, EVENT_SCHEMA)
+    firsts = partial.repartition(*EVENT_KEY).mapInPandas(_earliest_copies, EVENT_SCHEMA)
+    deduped = (firsts.withWatermark("fetched_at", EVENT_REPEAT_HORIZON)
+               .dropDuplicatesWithinWatermark(list(EVENT_KEY)))
     return (deduped.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).start(table_path))

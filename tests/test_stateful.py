@@ -64,6 +64,26 @@ def test_event_dedup_stream_keeps_first_arrival(spark, scratch):
     assert got == expected_events(spark)
 
 
+def test_event_dedup_stream_keeps_earliest_across_files_and_batches(spark, scratch):
+    src = f"{scratch}/events_files"
+    hot = [(1, 7, 70, "T", "INFO", T0 + dt.timedelta(hours=h)) for h in range(200)]  # one key, many copies
+    files = [
+        # Later copies come in the first file of a micro-batch, the earliest in the second.
+        [(1, 1, 10, "T", "WARN", T0 + dt.timedelta(days=1)), *hot[100:]],
+        [(1, 1, 10, "T", "WARN", T0), (2, 2, 20, "T", "ERROR", T0), *hot[:100]],
+        # A later micro-batch repeats keys already stored.
+        [(1, 1, 10, "T", "WARN", T0 + dt.timedelta(days=2)), (2, 2, 20, "T", "ERROR", T0 + dt.timedelta(days=3))],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, EVENTS).coalesce(1).write.mode("append").parquet(f"{src}/part{i}")
+    stream = (spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 2)
+              .option("recursiveFileLookup", "true").parquet(src))
+    sj.run_to_end(sj.event_dedup_stream(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*sj.EVENT_COLUMNS).collect()), key=repr)
+    assert got == sorted([(1, 1, 10, "T", "WARN", T0), (2, 2, 20, "T", "ERROR", T0), (1, 7, 70, "T", "INFO", T0)],
+                         key=repr)
+
+
 POINTS = "metric_app string, metric_path string, metricName string, startTimeInMillis bigint, current bigint"
 
 

@@ -35,6 +35,17 @@ def _stored(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
+def _repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keys of ``batch`` that an earlier batch already stored.
+
+    The stored keys are filtered by the batch's keys (a semi-join whose batch
+    side the planner can broadcast when it is small, so the stored table is
+    then scanned rather than shuffled). Every key is stored once, so the result
+    has at most one row per batch key.
+    """
+    return stored.select(*EVENT_KEY).join(batch.select(*EVENT_KEY), EVENT_KEY, "left_semi")
+
+
 def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
                       stop_after: int | None = None) -> bool:
     """Run (or resume) the extract into ``root``; returns True when complete.
@@ -61,7 +72,7 @@ def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
         firsts = earliest_per_key(batch, EVENT_KEY)
         stored = _stored(spark, paths)
         if stored is not None:
-            firsts = firsts.join(stored.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+            firsts = firsts.join(_repeated_keys(stored, batch), EVENT_KEY, "left_anti")
         path = f"{root}/table/batch={k}/attempt-{uuid.uuid4().hex[:12]}"
         firsts.write.mode("errorifexists").parquet(path)
         spark.createDataFrame([(k, upper, path)], "batch bigint, upper_ms bigint, path string") \

@@ -122,3 +122,39 @@ def offline_agents(nodes: DataFrame, applications: DataFrame, points: DataFrame,
                     epoch_ms_to_timestamp(F.col("last_ever_ms")).alias("last_ever"),
                     F.floor((F.lit(end) - F.col("last_ever_ms")) / F.lit(MS_PER_MINUTE))
                     .cast("bigint").alias("minutes_silent")))
+
+
+def last_seen_text(df: DataFrame, column: str) -> DataFrame:
+    """A last-seen timestamp column rendered as 12-hour report text."""
+    from apmlake.functions.epochs import REPORT_TIME_FORMAT, format_timestamp
+
+    return df.withColumn(column, format_timestamp(F.col(f"`{column}`"), REPORT_TIME_FORMAT))
+
+
+def tier_inventory(tiers: DataFrame, applications: DataFrame, points: DataFrame,
+                   as_of: str | int, minutes: int = 60) -> DataFrame:
+    """Every tier with ``Last Seen Tier`` (report text) and ``Last Seen Tier -
+    Node Count``, the table the report shows for tiers."""
+    seen = tier_availability(tiers, applications, points, as_of, minutes).select(
+        F.col("tier_id").alias("_tid"), F.col("last_seen_tier").alias("Last Seen Tier"),
+        F.col("last_seen_tier_node_count").alias("Last Seen Tier - Node Count"))
+    joined = tiers.join(seen, tiers["id"] == seen["_tid"], "left").drop("_tid")
+    return last_seen_text(joined, "Last Seen Tier")
+
+
+def node_last_seen(nodes: DataFrame, applications: DataFrame, points: DataFrame,
+                   as_of: str | int, minutes: int = 60) -> DataFrame:
+    """Every node with ``Last Seen Node`` (a timestamp)."""
+    seen = node_availability(nodes, applications, points, as_of, minutes).select(
+        F.col("node_id").alias("_nid"), F.col("last_seen_node").alias("Last Seen Node"))
+    return nodes.join(seen, nodes["id"] == seen["_nid"], "left").drop("_nid")
+
+
+def server_inventory(servers: DataFrame, points: DataFrame, as_of: str | int,
+                     minutes: int = 60) -> DataFrame:
+    """Every server with ``Last Seen Server`` (report text), the table the
+    report shows for servers."""
+    seen = server_availability(servers, points, as_of, minutes).select(
+        F.col("id").alias("_sid"), F.col("last_seen_server").alias("Last Seen Server"))
+    joined = servers.join(seen, servers["id"] == seen["_sid"], "left").drop("_sid")
+    return last_seen_text(joined, "Last Seen Server")

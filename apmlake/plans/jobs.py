@@ -188,6 +188,20 @@ def server_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_M
         metric_route(F.col("metric_app"), F.col("metric_path"), minutes).alias("route"))
 
 
+def tier_inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report's tier table: every tier with when it was last seen (as report
+    text) and the node count it reported then; columns in report order."""
+    return rep.report_projection(av.tier_inventory(_t(spark, root, "tiers"), _t(spark, root, "applications"),
+                                                   _t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES))
+
+
+def server_inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report's server table: every server with when its machine agent was
+    last seen (as report text); columns in report order."""
+    return rep.report_projection(av.server_inventory(_t(spark, root, "servers"), _t(spark, root, "metric_points"),
+                                                     AS_OF, LOOKBACK_MINUTES))
+
+
 # ------------------------------------------------------------ events, violations
 
 def coerce_epoch_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -540,13 +554,6 @@ def resume_event_extract(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full report
 
-def _availability_text(df: DataFrame, column: str) -> DataFrame:
-    """A last-seen column rendered as 12-hour report text."""
-    from apmlake.functions.epochs import REPORT_TIME_FORMAT, format_timestamp
-
-    return df.withColumn(column, format_timestamp(F.col(f"`{column}`"), REPORT_TIME_FORMAT))
-
-
 def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
                  apm_minutes: int = LOOKBACK_MINUTES, machine_minutes: int = LOOKBACK_MINUTES,
                  snapshot_minutes: int = LOOKBACK_MINUTES, event_minutes: int = LOOKBACK_MINUTES,
@@ -561,20 +568,10 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
         return df.filter(F.col("app_id").isin([int(i) for i in ids])) if ids else df
 
     tiers, nodes, servers = scoped("tiers"), scoped("nodes"), _t(spark, root, "servers")
-    tier_seen = av.tier_availability(tiers, apps, points, as_of, apm_minutes).select(
-        "tier_id", F.col("last_seen_tier").alias("Last Seen Tier"),
-        F.col("last_seen_tier_node_count").alias("Last Seen Tier - Node Count"))
-    tiers_out = _availability_text(
-        tiers.join(tier_seen, tiers["id"] == tier_seen["tier_id"], "left").drop("tier_id"), "Last Seen Tier")
-    node_seen = av.node_availability(nodes, apps, points, as_of, apm_minutes).select(
-        F.col("node_id").alias("_nid"), F.col("last_seen_node").alias("Last Seen Node"))
-    nodes_seen = nodes.join(node_seen, nodes["id"] == node_seen["_nid"], "left").drop("_nid")
-    server_seen = av.server_availability(servers, points, as_of, machine_minutes).select(
-        F.col("id").alias("_sid"), F.col("last_seen_server").alias("Last Seen Server"))
-    servers_out = _availability_text(
-        servers.join(server_seen, servers["id"] == server_seen["_sid"], "left").drop("_sid"),
-        "Last Seen Server")
-    inventory = _availability_text(inv.node_inventory(nodes_seen, servers), "Last Seen Node")
+    tiers_out = av.tier_inventory(tiers, apps, points, as_of, apm_minutes)
+    nodes_seen = av.node_last_seen(nodes, apps, points, as_of, apm_minutes)
+    servers_out = av.server_inventory(servers, points, as_of, machine_minutes)
+    inventory = av.last_seen_text(inv.node_inventory(nodes_seen, servers), "Last Seen Node")
     snaps = snap.filter_snapshots(scoped("snapshots"), as_of, snapshot_minutes, True, True, True)
     return {
         "information": rep.info_manifest(spark, as_of, base_url, ACCOUNT, "api-client", app_ids,

@@ -52,3 +52,36 @@ def test_offline_agents(spark):
     got = {r["node_id"]: r["minutes_silent"] for r in offline_agents(nodes, apps, p, AS_OF, 60).collect()}
     assert got == {1: 180, 2: None}
     assert node_availability(nodes, apps, p, AS_OF, 240).filter("last_seen_node is not null").count() == 1
+
+
+def test_tier_and_server_inventory_show_last_seen_as_text(spark):
+    from apmlake.operators.availability import server_inventory, tier_inventory
+
+    p = points(spark, [("shop", TIER, "m", AS_OF - 60_000, 4),
+                       ("Server & Infrastructure Monitoring",
+                        "Application Infrastructure Performance|Root\\|dc|Individual Nodes|h1|Hardware Resources|"
+                        "Machine|Availability", "m", AS_OF - 1, 1)])
+    tiers = spark.createDataFrame([(1, 10, "web", "APP_AGENT"), (2, 10, None, "APP_AGENT")],
+                                  "id bigint, app_id bigint, name string, agentType string")
+    apps = spark.createDataFrame([(10, "shop")], "id bigint, name string")
+    got = {r["id"]: (r["Last Seen Tier"], r["Last Seen Tier - Node Count"])
+           for r in tier_inventory(tiers, apps, p, AS_OF, 60).collect()}
+    assert got == {1: ("09/09/2001 01:45:40 AM", 4), 2: (None, None)}
+    servers = spark.createDataFrame([(1, "s1", "h1", "PHYSICAL", ["dc"]), (2, "s2", "h2", "CONTAINER", None)],
+                                    "id bigint, name string, hostId string, type string, hierarchy array<string>")
+    got = {r["id"]: r["Last Seen Server"] for r in server_inventory(servers, p, AS_OF, 60).collect()}
+    assert got == {1: "09/09/2001 01:46:39 AM", 2: None}
+
+
+def test_inventory_jobs_keep_every_row(spark, data_dir):
+    from apmlake.plans import jobs
+
+    root = str(data_dir / "sf0.01")
+    for job, table, seen in ((jobs.tier_inventory_report, "tiers", jobs.tier_availability_report),
+                             (jobs.server_inventory_report, "servers", jobs.server_availability_report)):
+        out = job(spark, root)
+        assert out.count() == spark.read.parquet(f"{root}/{table}.parquet").count()
+        assert out.columns == sorted(out.columns)
+        label = "Last Seen Tier" if table == "tiers" else "Last Seen Server"
+        column = "last_seen_tier" if table == "tiers" else "last_seen_server"
+        assert out.filter(f"`{label}` != ''").count() == seen(spark, root).filter(f"{column} is not null").count()

@@ -47,11 +47,17 @@ def _repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
-                      stop_after: int | None = None) -> bool:
+                      stop_after: int | None = None, repeat_horizon_ms: int | None = None) -> bool:
     """Run (or resume) the extract into ``root``; returns True when complete.
 
     ``stop_after`` ends the run after that many batches, as an interrupted run
     would. Only the batch bounds come back to the driver.
+
+    By default each batch is checked against every stored batch. When repeats
+    of an event are known to arrive within ``repeat_horizon_ms`` of its first
+    copy, only stored batches ending after ``batch start - horizon`` can hold a
+    first copy, so older batches are not read and the work per batch stays
+    bounded however long the extract runs.
     """
     spark = events.sparkSession
     rows = events.select(F.floor(F.unix_micros("fetched_at") / 1000).alias("ms"))
@@ -61,8 +67,8 @@ def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
     first = (int(lo) // batch_ms) * batch_ms
     n_batches = (int(hi) - first) // batch_ms + 1
     ckpt = committed_batches(spark, root)
-    done = ckpt.select("batch", "path").collect() if ckpt is not None else []
-    paths = [r["path"] for r in sorted(done, key=lambda r: r["batch"])]
+    done = ckpt.select("batch", "upper_ms", "path").collect() if ckpt is not None else []
+    stored_batches = [(int(r["upper_ms"]), r["path"]) for r in sorted(done, key=lambda r: r["batch"])]
     start_batch = max((r["batch"] for r in done), default=-1) + 1
     ms = F.floor(F.unix_micros("fetched_at") / 1000)
     ran = 0
@@ -70,14 +76,15 @@ def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
         lower, upper = first + k * batch_ms, first + (k + 1) * batch_ms
         batch = events.filter((ms >= F.lit(lower)) & (ms < F.lit(upper)))
         firsts = earliest_per_key(batch, EVENT_KEY)
-        stored = _stored(spark, paths)
+        floor = None if repeat_horizon_ms is None else lower - int(repeat_horizon_ms)
+        stored = _stored(spark, [p for end, p in stored_batches if floor is None or end > floor])
         if stored is not None:
             firsts = firsts.join(_repeated_keys(stored, batch), EVENT_KEY, "left_anti")
         path = f"{root}/table/batch={k}/attempt-{uuid.uuid4().hex[:12]}"
         firsts.write.mode("errorifexists").parquet(path)
         spark.createDataFrame([(k, upper, path)], "batch bigint, upper_ms bigint, path string") \
             .coalesce(1).write.mode("errorifexists").json(f"{root}/checkpoint/batch={k}")
-        paths.append(path)
+        stored_batches.append((upper, path))
         ran += 1
         if stop_after is not None and ran >= stop_after and k < n_batches - 1:
             return False

@@ -56,6 +56,21 @@ def test_resumed_extract_equals_clean_run(spark, scratch):
         ["app_id", "event_id", "eventTime", "type", "severity", "fetched_at"]
 
 
+def test_extract_with_repeat_horizon_reads_only_recent_batches(spark, scratch):
+    events = spark.createDataFrame(event_rows(), EVENTS)
+    day = 86_400_000
+    bounded = f"{scratch}/bounded"
+    # Repeats in event_rows come two days after the first copy.
+    assert not run_event_extract(events, bounded, stop_after=2, repeat_horizon_ms=3 * day)
+    assert run_event_extract(events, bounded, repeat_horizon_ms=3 * day)
+    got = sorted((tuple(r) for r in stored_events(spark, bounded, events.schema).collect()), key=repr)
+    assert got == expected_events(spark)
+    # A horizon shorter than the real delay misses the first copies: repeats are stored again.
+    short = f"{scratch}/short"
+    assert run_event_extract(events, short, repeat_horizon_ms=day // 2)
+    assert stored_events(spark, short, events.schema).count() > len(expected_events(spark))
+
+
 def test_event_dedup_stream_keeps_first_arrival(spark, scratch):
     src = table(spark, scratch, "events_in", event_rows(), EVENTS)
     stream = spark.readStream.schema(EVENTS).parquet(src)

@@ -96,9 +96,9 @@ EVENT_SCHEMA = "app_id long, id long, eventTime long, type string, severity stri
 def _earliest_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The earliest copy of every key among the rows of one partition.
 
-    Each Arrow chunk is reduced on its own, so memory grows with the distinct
-    keys of the partition, not with its copies; the reduced chunks are then
-    reduced once more together.
+    Each Arrow chunk is reduced on its own before it is kept, so a key's copies
+    shrink to one row per chunk; the reduced chunks are then reduced once more
+    together.
     """
     keys = list(EVENT_KEY)
 

@@ -68,6 +68,31 @@ def _decide(n: int) -> F.Column:
             .when(F.col("before") >= F.lit(n), F.lit("drop")).otherwise(F.lit("boundary")))
 
 
+def _rank_within(rows: DataFrame, group: list[str], order: list) -> DataFrame:
+    """Add ``_rank``, each row's 1-based position in ``order`` within its group,
+    without putting a whole group into one task.
+
+    A global sort range-partitions the rows on group and order keys, so even a
+    group holding most rows is spread over many sorted partitions. Within a
+    partition, rows keep their sorted order, so a row's local position is its
+    generated id minus the partition's base id. Per (group, partition), the
+    rows of the group in earlier partitions come from a small table of counts
+    (at most one row per group and partition), and the rank is that offset
+    plus the position inside the partition. Rows equal in every sort key are
+    copies, so their relative order does not matter.
+    """
+    part = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    placed = (rows.orderBy(*[F.col(c) for c in group], *order)
+              .withColumns({"_part": part, "_local": local}))
+    counts = placed.groupBy(*group, "_part").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (placed.join(offsets, [*group, "_part"])
+            .withColumn("_rank", F.col("_earlier") + F.col("_local") - F.col("_first") + F.lit(1))
+            .drop("_part", "_local", "_n", "_first", "_earlier"))
+
+
 def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFrame:
     """At most ``n`` snapshots per application, newest first.
 
@@ -77,7 +102,8 @@ def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFr
     keep everything; for the others a per-minute histogram (bounded by the
     covered minutes, not by rows) locates the minute holding the ``n``-th
     newest row, a per-millisecond histogram of that minute locates the
-    millisecond, and only the rows of that one millisecond are ranked exactly.
+    millisecond, and only the rows of that one millisecond are ranked exactly,
+    by a distributed sort (a crowded millisecond still spans many tasks).
     """
     n = int(n)
     app = ["app_id"]
@@ -103,9 +129,8 @@ def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFr
     tied = edge_placed.filter(F.col("_state_ms") == "boundary")
     order = [F.col("requestGUID").asc_nulls_last(), F.col("applicationComponentNodeId").asc_nulls_last(),
              F.col("id").asc_nulls_last()]
-    ranked = (tied.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("app_id", "serverStartTime").orderBy(*order)))
-        .filter(F.col("_rank") <= F.lit(n) - F.col("_before_ms")))
+    ranked = (_rank_within(tied, ["app_id", "serverStartTime"], order)
+              .filter(F.col("_rank") <= F.lit(n) - F.col("_before_ms")))
     cols = snapshots.columns
     return (under_cap.select(*cols).unionByName(newer.select(*cols))
             .unionByName(newer_ms.select(*cols)).unionByName(ranked.select(*cols)))

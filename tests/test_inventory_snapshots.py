@@ -79,3 +79,33 @@ def test_cap_matches_a_plain_ranking(spark):
                  .filter(F.col("r") <= n).drop("r"))
         got = sorted(tuple(r) for r in snap.cap_snapshots(s, n).select("id", "app_id").collect())
         assert got == sorted(tuple(r) for r in plain.select("id", "app_id").collect()), n
+
+
+def test_cap_ranks_a_crowded_millisecond_across_tasks(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    # Application 1 has 2000 rows in one millisecond; the cut falls inside it.
+    rows = [(i, 1, rnd.choice(["g1", "g2", "g3", None]), rnd.randrange(5), 5_000_000, True, [], [])
+            for i in range(2000)]
+    rows += [(3000 + i, 1, "g", 1, 6_000_000 + i, True, [], []) for i in range(100)]
+    rows += [rows[10], rows[11]]
+    s = spark.createDataFrame(rows, SNAPS)
+    order = [F.col("serverStartTime").desc_nulls_last(), F.col("requestGUID").asc_nulls_last(),
+             F.col("applicationComponentNodeId").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the sorted millisecond spread over all shuffle partitions
+    try:
+        placed = s.orderBy("app_id", "serverStartTime", "requestGUID", "applicationComponentNodeId", "id")
+        assert placed.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+        for n in (150, 1100, 2099):
+            plain = (s.withColumn("r", F.row_number().over(Window.partitionBy("app_id").orderBy(*order)))
+                     .filter(F.col("r") <= n).drop("r"))
+            got = sorted(tuple(r) for r in snap.cap_snapshots(s, n).select("id", "app_id").collect())
+            assert got == sorted(tuple(r) for r in plain.select("id", "app_id").collect()), n
+    finally:
+        spark.conf.set(key, before)

@@ -1,16 +1,19 @@
 """Request-snapshot filters, joins and report columns.
 
 Snapshots are the largest table. Every operator here is a narrow projection or
-filter except the dimension joins (tiers, nodes, transactions, applications),
-which adaptive execution broadcasts when the measured dimension is small and
-otherwise runs as a skew-aware sort-merge join: one business transaction may
-hold a large share of all snapshots.
+filter except the dimension joins (tiers, nodes, transactions, applications).
+A single join is left to adaptive execution, which broadcasts a small measured
+dimension and otherwise runs a skew-aware sort-merge join (one business
+transaction may hold a large share of all snapshots). The full report measures
+its dimensions and either broadcasts them all or joins them to the narrow key
+columns and joins back once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apmlake.functions.colors import user_experience_color
 from apmlake.functions.epochs import format_epoch_ms, lookback_bounds
@@ -172,36 +175,75 @@ def _attach(snapshots: DataFrame, dim: DataFrame, key: str, dim_key: str) -> Dat
     return snapshots.join(dim, snapshots[key] == dim[dim_key], "left")
 
 
+def tier_dimension(tiers: DataFrame) -> DataFrame:
+    """The tier columns the snapshot report attaches."""
+    return tiers.select(F.col("id").alias("tier_id"), F.col("app_id").alias("app_id_tier"),
+                        F.col("name").alias("tier_name"), "type", "agentType", "description",
+                        "numberOfNodes")
+
+
+def node_dimension(nodes: DataFrame) -> DataFrame:
+    """The node columns the snapshot report attaches."""
+    return nodes.select(F.col("id").alias("node_id"), F.col("app_id").alias("app_id_node"),
+                        F.col("name").alias("node_name"), F.col("type").alias("type_node"),
+                        "tierId", "tierName", "machineName",
+                        F.col("agentType").alias("agentType_node"), "appAgentVersion")
+
+
+def transaction_dimension(bts: DataFrame) -> DataFrame:
+    """The business-transaction columns the snapshot report attaches."""
+    return bts.select(F.col("id").alias("bt_id"), F.col("app_id").alias("app_id_bt"),
+                      F.col("name").alias("bt_name"), "entryPointType", "entryPointTypeString",
+                      F.col("tierId").alias("tierId_bt"), F.col("tierName").alias("tierName_bt"))
+
+
+def application_dimension(applications: DataFrame) -> DataFrame:
+    """The application columns the snapshot report attaches."""
+    return applications.select(F.col("id").alias("app_id_app"), F.col("name").alias("app_name_app"),
+                               F.col("description").alias("description_app"), "accountGuid")
+
+
 def join_snapshot_tiers(snapshots: DataFrame, tiers: DataFrame) -> DataFrame:
     """Attach the tier by ``applicationComponentId``."""
-    dim = tiers.select(F.col("id").alias("tier_id"), F.col("app_id").alias("app_id_tier"),
-                       F.col("name").alias("tier_name"), "type", "agentType", "description",
-                       "numberOfNodes")
-    return _attach(snapshots, dim, "applicationComponentId", "tier_id")
+    return _attach(snapshots, tier_dimension(tiers), "applicationComponentId", "tier_id")
 
 
 def join_snapshot_nodes(snapshots: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach the node by ``applicationComponentNodeId``."""
-    dim = nodes.select(F.col("id").alias("node_id"), F.col("app_id").alias("app_id_node"),
-                       F.col("name").alias("node_name"), F.col("type").alias("type_node"),
-                       "tierId", "tierName", "machineName",
-                       F.col("agentType").alias("agentType_node"), "appAgentVersion")
-    return _attach(snapshots, dim, "applicationComponentNodeId", "node_id")
+    return _attach(snapshots, node_dimension(nodes), "applicationComponentNodeId", "node_id")
 
 
 def join_snapshot_transactions(snapshots: DataFrame, bts: DataFrame) -> DataFrame:
     """Attach the business transaction by ``businessTransactionId``."""
-    dim = bts.select(F.col("id").alias("bt_id"), F.col("app_id").alias("app_id_bt"),
-                     F.col("name").alias("bt_name"), "entryPointType", "entryPointTypeString",
-                     F.col("tierId").alias("tierId_bt"), F.col("tierName").alias("tierName_bt"))
-    return _attach(snapshots, dim, "businessTransactionId", "bt_id")
+    return _attach(snapshots, transaction_dimension(bts), "businessTransactionId", "bt_id")
 
 
 def join_snapshot_applications(snapshots: DataFrame, applications: DataFrame) -> DataFrame:
     """Attach the application by ``applicationId``."""
-    dim = applications.select(F.col("id").alias("app_id_app"), F.col("name").alias("app_name_app"),
-                              F.col("description").alias("description_app"), "accountGuid")
-    return _attach(snapshots, dim, "applicationId", "app_id_app")
+    return _attach(snapshots, application_dimension(applications), "applicationId", "app_id_app")
+
+
+# The snapshot columns the four dimension joins use, with the segment id.
+SNAPSHOT_JOIN_KEYS = ("id", "applicationComponentId", "applicationComponentNodeId",
+                      "businessTransactionId", "applicationId")
+# Dimensions up to this many bytes (measured) are broadcast to the snapshots.
+DIMENSION_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def dimension_bytes(dims: list[DataFrame]) -> list[int]:
+    """Measured bytes of each dimension: text by its UTF-8 length, other values
+    as eight bytes. One job over all dimensions; four numbers reach the driver."""
+    from functools import reduce
+
+    def size(i: int, dim: DataFrame) -> DataFrame:
+        parts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+                 if isinstance(f.dataType, T.StringType) else F.lit(8) for f in dim.schema.fields]
+        total = reduce(lambda a, b: a + b, parts, F.lit(0)).cast("bigint")
+        return dim.agg(F.coalesce(F.sum(total), F.lit(0)).alias("bytes")).select(F.lit(i).alias("i"), "bytes")
+
+    rows = reduce(DataFrame.unionByName, [size(i, d) for i, d in enumerate(dims)]).collect()
+    by_index = {r["i"]: int(r["bytes"]) for r in rows}
+    return [by_index[i] for i in range(len(dims))]
 
 
 def curate_snapshots(joined: DataFrame) -> DataFrame:
@@ -210,19 +252,44 @@ def curate_snapshots(joined: DataFrame) -> DataFrame:
     return joined.drop(*[c for c in CURATED_SNAPSHOT_DROPS if c in present])
 
 
+def _join_chain(df: DataFrame, dims: list[DataFrame], broadcast: bool) -> DataFrame:
+    """The four dimension joins in report order (the order fixes the columns)."""
+    hint = F.broadcast if broadcast else (lambda d: d)
+    tier_d, node_d, bt_d, app_d = (hint(d) for d in dims)
+    return (_attach(_attach(_attach(_attach(df, tier_d, "applicationComponentId", "tier_id"),
+                                    node_d, "applicationComponentNodeId", "node_id"),
+                            bt_d, "businessTransactionId", "bt_id"),
+                    app_d, "applicationId", "app_id_app"))
+
+
 def snapshot_report(snapshots: DataFrame, tiers: DataFrame, nodes: DataFrame, bts: DataFrame,
-                    applications: DataFrame, base_url: str) -> DataFrame:
+                    applications: DataFrame, base_url: str, key_route: bool | None = None,
+                    broadcast_bytes: int = DIMENSION_BROADCAST_BYTES) -> DataFrame:
     """Links, formatted times, the four dimension joins in fixed order, curated
-    columns and row colours."""
-    return (snapshots
-            .transform(lambda df: snapshot_links(df, base_url))
-            .transform(format_epoch_columns)
-            .transform(lambda df: join_snapshot_tiers(df, tiers))
-            .transform(lambda df: join_snapshot_nodes(df, nodes))
-            .transform(lambda df: join_snapshot_transactions(df, bts))
-            .transform(lambda df: join_snapshot_applications(df, applications))
-            .transform(curate_snapshots)
-            .transform(label_user_experience))
+    columns and row colours.
+
+    The snapshot table is the widest and largest input, and each dimension is
+    joined on a different key. The dimensions' sizes are measured first. When
+    all of them fit ``broadcast_bytes`` they are broadcast and the snapshot
+    rows are never shuffled. Otherwise (``key_route``) the dimensions are
+    joined to the narrow key columns of the distinct segments, and the result
+    is joined back once, so the wide rows are shuffled once instead of once per
+    large dimension. ``key_route`` True or False skips the measurement.
+    """
+    base = snapshots.transform(lambda df: snapshot_links(df, base_url)).transform(format_epoch_columns)
+    dims = [tier_dimension(tiers), node_dimension(nodes), transaction_dimension(bts),
+            application_dimension(applications)]
+    if key_route is None:
+        key_route = max(dimension_bytes(dims)) > int(broadcast_bytes)
+    chain = _join_chain(base, dims, broadcast=not key_route)
+    if key_route:
+        keys = list(SNAPSHOT_JOIN_KEYS)
+        enriched = _join_chain(snapshots.select(*keys).distinct(), dims, broadcast=False)
+        renamed = enriched.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+        cond = [base[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
+        joined = base.join(renamed, cond, "left")
+        chain = joined.select(*[F.col(f"`{c}`") for c in chain.columns])
+    return chain.transform(curate_snapshots).transform(label_user_experience)
 
 
 def orphan_snapshot_refs(snapshots: DataFrame, tiers: DataFrame, nodes: DataFrame,

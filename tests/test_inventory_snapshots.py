@@ -109,3 +109,44 @@ def test_cap_ranks_a_crowded_millisecond_across_tasks(spark):
             assert got == sorted(tuple(r) for r in plain.select("id", "app_id").collect()), n
     finally:
         spark.conf.set(key, before)
+
+
+def test_snapshot_report_routes_agree(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = str(data_dir / folder)
+        t = {n: spark.read.parquet(f"{root}/{n}.parquet")
+             for n in ("snapshots", "tiers", "nodes", "business_transactions", "applications")}
+        args = (t["snapshots"], t["tiers"], t["nodes"], t["business_transactions"], t["applications"], "https://c")
+        broadcast = snap.snapshot_report(*args, key_route=False)
+        keyed = snap.snapshot_report(*args, key_route=True)
+        measured = snap.snapshot_report(*args)
+        assert broadcast.columns == keyed.columns == measured.columns
+        assert broadcast.count() == keyed.count() == t["snapshots"].count()
+        assert broadcast.exceptAll(keyed).count() == 0 and keyed.exceptAll(broadcast).count() == 0
+
+
+REPORT_SNAPS = ("id bigint, app_id bigint, requestGUID string, applicationId bigint, applicationComponentId bigint, "
+                "applicationComponentNodeId bigint, businessTransactionId bigint, serverStartTime bigint, "
+                "localStartTime bigint, userExperience string")
+
+
+def test_snapshot_key_route_keeps_copies_and_multiplies_repeated_dimensions(spark):
+    s = spark.createDataFrame([(1, 1, "g", 1, 1, 10, 7, 1_000, 2_000, "SLOW"),
+                               (1, 1, "g", 1, 1, 10, 7, 1_000, 2_000, "SLOW"),   # a copy of segment 1
+                               (2, 1, "h", 1, 2, 11, 7, 3_000, 4_000, None)], REPORT_SNAPS)
+    tiers = spark.createDataFrame([(1, 1, "web", "T", "APP_AGENT", None, 2), (1, 1, "web2", "T", "APP_AGENT", None, 2)],
+                                  "id bigint, app_id bigint, name string, type string, agentType string, "
+                                  "description string, numberOfNodes bigint")
+    nodes = spark.createDataFrame([(10, 1, "n", "N", 1, "web", "m", "APP_AGENT", "1")],
+                                  "id bigint, app_id bigint, name string, type string, tierId bigint, "
+                                  "tierName string, machineName string, agentType string, appAgentVersion string")
+    bts = spark.createDataFrame([(7, 1, "/x", "SERVLET", None, 1, "web")],
+                                "id bigint, app_id bigint, name string, entryPointType string, "
+                                "entryPointTypeString string, tierId bigint, tierName string")
+    apps = spark.createDataFrame([(1, "shop", None, "acct")], "id bigint, name string, description string, accountGuid string")
+    a = snap.snapshot_report(s, tiers, nodes, bts, apps, "https://c", key_route=False)
+    b = snap.snapshot_report(s, tiers, nodes, bts, apps, "https://c", key_route=True)
+    # Two copies of segment 1 times two tiers with id 1, plus segment 2 (no tier 2, no node 11).
+    assert a.count() == b.count() == 5
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(r["tier_name"] or "" for r in b.collect()) == ["", "web", "web", "web2", "web2"]

@@ -252,10 +252,10 @@ def curate_snapshots(joined: DataFrame) -> DataFrame:
     return joined.drop(*[c for c in CURATED_SNAPSHOT_DROPS if c in present])
 
 
-def _join_chain(df: DataFrame, dims: list[DataFrame], broadcast: bool) -> DataFrame:
-    """The four dimension joins in report order (the order fixes the columns)."""
-    hint = F.broadcast if broadcast else (lambda d: d)
-    tier_d, node_d, bt_d, app_d = (hint(d) for d in dims)
+def _join_chain(df: DataFrame, dims: list[DataFrame], broadcast: list[bool]) -> DataFrame:
+    """The four dimension joins in report order (the order fixes the columns);
+    a dimension flagged in ``broadcast`` is broadcast."""
+    tier_d, node_d, bt_d, app_d = (F.broadcast(d) if b else d for d, b in zip(dims, broadcast))
     return (_attach(_attach(_attach(_attach(df, tier_d, "applicationComponentId", "tier_id"),
                                     node_d, "applicationComponentNodeId", "node_id"),
                             bt_d, "businessTransactionId", "bt_id"),
@@ -269,22 +269,27 @@ def snapshot_report(snapshots: DataFrame, tiers: DataFrame, nodes: DataFrame, bt
     columns and row colours.
 
     The snapshot table is the widest and largest input, and each dimension is
-    joined on a different key. The dimensions' sizes are measured first. When
-    all of them fit ``broadcast_bytes`` they are broadcast and the snapshot
-    rows are never shuffled. Otherwise (``key_route``) the dimensions are
-    joined to the narrow key columns of the distinct segments, and the result
-    is joined back once, so the wide rows are shuffled once instead of once per
-    large dimension. ``key_route`` True or False skips the measurement.
+    joined on a different key. Unless ``key_route`` is given, the dimensions'
+    sizes are measured first, and each dimension within ``broadcast_bytes`` is
+    broadcast, so joining it never moves the snapshot rows. A larger dimension
+    is left to the planner (a sort-merge join shuffles the snapshot rows). When
+    two or more are larger (``key_route``), the dimensions are joined to the
+    narrow key columns of the distinct segments instead, and the result is
+    joined back once, so the wide rows are shuffled once rather than once per
+    large dimension. A given ``key_route`` skips the measurement and
+    broadcasts nothing explicitly.
     """
     base = snapshots.transform(lambda df: snapshot_links(df, base_url)).transform(format_epoch_columns)
     dims = [tier_dimension(tiers), node_dimension(nodes), transaction_dimension(bts),
             application_dimension(applications)]
+    small = [False] * len(dims)
     if key_route is None:
-        key_route = max(dimension_bytes(dims)) > int(broadcast_bytes)
-    chain = _join_chain(base, dims, broadcast=not key_route)
+        small = [size <= int(broadcast_bytes) for size in dimension_bytes(dims)]
+        key_route = small.count(False) >= 2
+    chain = _join_chain(base, dims, small)
     if key_route:
         keys = list(SNAPSHOT_JOIN_KEYS)
-        enriched = _join_chain(snapshots.select(*keys).distinct(), dims, broadcast=False)
+        enriched = _join_chain(snapshots.select(*keys).distinct(), dims, small)
         renamed = enriched.withColumnsRenamed({k: f"_key_{k}" for k in keys})
         cond = [base[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
         joined = base.join(renamed, cond, "left")

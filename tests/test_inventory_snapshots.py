@@ -150,3 +150,26 @@ def test_snapshot_key_route_keeps_copies_and_multiplies_repeated_dimensions(spar
     assert a.count() == b.count() == 5
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert sorted(r["tier_name"] or "" for r in b.collect()) == ["", "web", "web", "web2", "web2"]
+
+
+def test_snapshot_report_measured_route(spark, data_dir):
+    import contextlib
+    import io
+
+    root = str(data_dir / "sf0.01")
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet")
+         for n in ("snapshots", "tiers", "nodes", "business_transactions", "applications")}
+    args = (t["snapshots"], t["tiers"], t["nodes"], t["business_transactions"], t["applications"], "https://c")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    # Small measured dimensions are all broadcast.
+    assert plan(snap.snapshot_report(*args)).count("BroadcastExchange") == 4
+    # With a tiny limit every dimension is "large": the key route joins the keys back once.
+    keyed = plan(snap.snapshot_report(*args, broadcast_bytes=1))
+    assert "_key_id" in keyed
+    assert snap.snapshot_report(*args, broadcast_bytes=1).exceptAll(snap.snapshot_report(*args)).count() == 0

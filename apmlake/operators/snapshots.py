@@ -84,10 +84,16 @@ def _rank_within(rows: DataFrame, group: list[str], order: list) -> DataFrame:
     plus the position inside the partition. Rows equal in every sort key are
     copies, so their relative order does not matter.
     """
+    from apmlake.session import checkpoint_root
+
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     placed = (rows.orderBy(*[F.col(c) for c in group], *order)
               .withColumns({"_part": part, "_local": local}))
+    # Partitions and positions are read twice below; a reliable checkpoint
+    # fixes them once, whatever the planner reuses or recomputes.
+    checkpoint_root(rows.sparkSession)
+    placed = placed.checkpoint(eager=True)
     counts = placed.groupBy(*group, "_part").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -106,13 +112,17 @@ def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFr
     covered minutes, not by rows) locates the minute holding the ``n``-th
     newest row, a per-millisecond histogram of that minute locates the
     millisecond, and only the rows of that one millisecond are ranked exactly,
-    by a distributed sort (a crowded millisecond still spans many tasks).
+    by a distributed sort (a crowded millisecond still spans many tasks). When
+    no application has more than ``n`` rows (one narrow count tells), the
+    snapshots are returned as they are.
     """
     n = int(n)
     app = ["app_id"]
     t = F.col("serverStartTime")
     counts = snapshots.groupBy("app_id").agg(F.count("*").alias("rows"))
     over = counts.filter(F.col("rows") > F.lit(n)).select("app_id")
+    if over.isEmpty():
+        return snapshots
     under_cap = snapshots.join(over, app, "left_anti")
     rows = snapshots.join(over, app, "left_semi").withColumn("_minute", F.floor(t / F.lit(60_000)))
 

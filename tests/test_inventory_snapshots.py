@@ -96,9 +96,12 @@ def test_cap_ranks_a_crowded_millisecond_across_tasks(spark):
     s = spark.createDataFrame(rows, SNAPS)
     order = [F.col("serverStartTime").desc_nulls_last(), F.col("requestGUID").asc_nulls_last(),
              F.col("applicationComponentNodeId").asc_nulls_last(), F.col("id").asc_nulls_last()]
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")  # keep the sorted millisecond spread over all shuffle partitions
+    # Keep the sorted millisecond spread over all shuffle partitions, and let no
+    # plan share one sort between the counts and the ranked rows.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.exchange.reuse": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         placed = s.orderBy("app_id", "serverStartTime", "requestGUID", "applicationComponentNodeId", "id")
         assert placed.select(F.spark_partition_id().alias("p")).distinct().count() > 1
@@ -108,7 +111,8 @@ def test_cap_ranks_a_crowded_millisecond_across_tasks(spark):
             got = sorted(tuple(r) for r in snap.cap_snapshots(s, n).select("id", "app_id").collect())
             assert got == sorted(tuple(r) for r in plain.select("id", "app_id").collect()), n
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_snapshot_report_routes_agree(spark, data_dir):

@@ -104,6 +104,14 @@ def hash_text_words(text: str, letters: np.ndarray) -> np.ndarray:
     return hash_words(data, starts, ends)
 
 
+def number_words(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Places (from 1) of word hashes in a sorted vocabulary of hashes; 0 for any other word."""
+    if not len(vocabulary):
+        return np.zeros(len(words), np.int64)
+    place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+    return np.where(vocabulary[place] == words, place + 1, 0)
+
+
 def rows_between(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between successive borders; zero for empty stretches."""
     total = np.concatenate([[0], np.cumsum(values)])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apmlake.llm.common import (ALPHANUMERIC, LOWER, find_words, hash_text_words, hash_words, map_batches,
-                                read_table, table_bytes, text_slices)
+                                number_words, read_table, table_bytes, text_slices)
 
 WINDOW_WORDS = 13
 # Test items are searched in groups of about this many bytes, so a broadcast stays small.
@@ -121,13 +121,6 @@ class Phrases:
             line[:len(words)] = words
         self.owners = [sorted(x) for x in owners.values()]
 
-    def numbered(self, words: np.ndarray) -> np.ndarray:
-        """Word hashes as vocabulary numbers from 1; 0 for any other word."""
-        if not len(self.vocabulary):
-            return np.zeros(len(words), np.int64)
-        place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[place] == words, place + 1, 0)
-
 
 def find_in_shard(phrases: Phrases, numbers: np.ndarray, first_words: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Yield (phrase, first word, end word) for every occurrence in a shard of documents."""
@@ -201,7 +194,7 @@ def _finder(phrases):
                 data = LOWER[data]
                 starts, ends, first_words = find_words(data, offsets, ALPHANUMERIC)
                 n_words.append(np.diff(first_words))
-                numbers = phrases.value.numbered(hash_words(data, starts, ends))
+                numbers = number_words(phrases.value.vocabulary, hash_words(data, starts, ends))
                 for which, first, last in find_in_shard(phrases.value, numbers, first_words):
                     doc = int(np.searchsorted(first_words, first, "right")) - 1
                     spans[row + doc].append({"first": first - int(first_words[doc]), "last": last - int(first_words[doc])})

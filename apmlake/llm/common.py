@@ -1,8 +1,8 @@
 """Shared helpers: stored intermediate tables, Arrow map steps, words in UTF-8 buffers.
 
 Words are found and hashed on the raw bytes of a whole batch at once, so no
-Python object is made per word. Texts are cut into slices of a few megabytes
-(always at row borders), which bounds the working memory of a task.
+Python object is made per word. Texts are cut into slices that fit a processor's
+cache (always at row borders), which also bounds the working memory of a task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from apmlake.session import new_run_dir, ship_by_value
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 # Byte tables: A-Z to a-z, and which bytes belong to a word.
 LOWER = np.arange(256, dtype=np.uint8)

@@ -56,11 +56,10 @@ def test_scores_are_probabilities():
     counts = np.random.default_rng(1).integers(0, 40, (scoring.CONTEXTS, scoring.PLACES))
     tables = np.stack([scoring.bit_odds(x) for x in counts])
     start = np.frombuffer(b"some start ", np.uint8)
-    score = lambda stream, borders: 10 ** mixed_scores(context_places(stream, borders), np.diff(borders), tables)
-    before = score(start, np.array([0, len(start)]))[0]
-    texts = [np.append(start, np.uint8(b)) for b in range(256)]
-    borders = np.arange(257) * (len(start) + 1)
-    assert math.isclose(score(np.concatenate(texts), borders).sum(), before, rel_tol=1e-3)
+    def score(stream):
+        borders = np.array([0, len(stream)])
+        return 10 ** mixed_scores(context_places(stream, borders), np.diff(borders), tables)[0]
+    assert math.isclose(sum(score(np.append(start, np.uint8(b))) for b in range(256)), score(start), rel_tol=1e-3)
 
 
 def test_without_rows(spark):

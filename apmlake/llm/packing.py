@@ -63,8 +63,9 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > KEPT_WORDS:
             self.known = {"": b""}
-        for word in set(words) - self.known.keys():
-            self.known[word] = self.encode_word(word)
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.encode_word(word)
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -23,8 +23,8 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 # Ranks are counted in groups of about this many equally long pieces.
 RANK_GROUP = 20_000
-# Encoded words kept by a task.
-KEPT_WORDS = 400_000
+# Encoded words kept by a worker process.
+KEPT_WORDS = 600_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -44,29 +44,38 @@ class WordEncoder:
     BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
 
     def __init__(self, definition: str):
+        self.definition = definition
+        self.known: dict[str, bytes] | None = None
+
+    def _start(self) -> None:
+        """Load the tokenizer where it is first used, and forget all words."""
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
+        if self.known is None:
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.model = self.tokenizer.model
+        self.known = {"": b""}
 
     def encode_word(self, word: str) -> bytes:
-        if self.PLAIN.fullmatch(word) and "<|" not in word:
-            ids = [token.id for part in self.PARTS.findall(word.lower())
-                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.BYTES))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if not self.PLAIN.fullmatch(word) or "<|" in word:
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = self.PARTS.findall(word.lower())
+        if parts != [word]:
+            return b"".join(map(self.word_ids, parts))
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.BYTES))
+        return np.array([token.id for token in tokens], "<u4").tobytes()
+
+    def word_ids(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self.encode_word(word)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.encode_word(word)
-        return b"".join(map(self.known.__getitem__, words))
+        if self.known is None or len(self.known) > KEPT_WORDS:
+            self._start()
+        return b"".join(map(self.word_ids, text.replace("\n", " ").split(" ")))
 
 
 class OpenBins:
@@ -137,15 +146,15 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int
 def token_pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
     """Each document's ids and an end token, cut into pieces of at most ``size``."""
     with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A worker process keeps what is sent to it, and so the encoder's words, from task to task.
+        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
 
     def cut(batches):
-        encoder = WordEncoder(definition.value)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
             for doc, text in zip(batch.column("doc_id").to_pylist(), (x.as_py() for x in batch.column("text"))):
-                ids = encoder.encode(text or "") + end
+                ids = encoder.value.encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     own = ids[at:at + 4 * size]
                     for column, value in zip(columns, (doc, piece, at // 4, len(own) // 4, zlib.crc32(own))):

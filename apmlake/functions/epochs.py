@@ -26,18 +26,23 @@ def epoch_ms_to_timestamp(millis: Column) -> Column:
     return F.when(millis.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(millis))
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """A timestamp as a zone-less UTC wall-clock value."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+def utc_wall_clock(millis: Column) -> Column:
+    """Epoch ms as a zone-less UTC wall-clock value.
+
+    Counted from the epoch itself, so no clock change of the session's zone shifts it.
+    """
+    days, rest = F.floor(millis / F.lit(MS_PER_DAY)), F.pmod(millis, F.lit(MS_PER_DAY))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        days.cast("int"), F.lit(0), F.lit(0), (rest / 1000).cast("decimal(18,6)"))
 
 
 def format_epoch_ms(millis: Column, fmt: str = REPORT_TIME_FORMAT) -> Column:
     """Epoch ms as UTC text; milliseconds are dropped, not rounded."""
-    return F.date_format(utc_wall_clock(epoch_ms_to_timestamp(millis)), fmt)
+    return F.date_format(utc_wall_clock(F.when(millis.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), millis)), fmt)
 
 
 def format_timestamp(ts: Column, fmt: str) -> Column:
-    return F.date_format(utc_wall_clock(ts), fmt)
+    return F.date_format(utc_wall_clock(F.unix_millis(ts)), fmt)
 
 
 def epoch_ms_to_utc_date(millis: Column) -> Column:

@@ -8,7 +8,7 @@ Finally report labels replace internal column names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apmlake.functions.text import snake_label
@@ -112,22 +112,23 @@ def discover_property_keys(df: DataFrame, columns) -> dict[str, list[str]]:
 
     Only the key sets come back to the Spark driver: they are a schema (a few
     hundred property names at most), not data, and widening needs them because
-    a column list must be known when the plan is built. A key set larger than
-    ``MAX_SPREAD_KEYS`` is refused rather than turned into that many columns;
-    callers can pass the keys they want instead.
+    a column list must be known when the plan is built. Disk keys are left
+    out, as they never become columns. One key more than ``MAX_SPREAD_KEYS`` is
+    returned when there are more than that.
     """
     columns = [c for c in columns if c in df.columns]
     if not columns:
         return {}
     tagged = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.map_keys(F.col(c)).alias("keys"))
                                  for c in columns]))
-    pairs = (df.select(tagged.alias("t")).select("t.col", F.explode("t.keys").alias("key"))
-             .distinct().orderBy("col", "key").limit(MAX_SPREAD_KEYS * len(columns) + 1).collect())
+    keys = (df.select(tagged.alias("t")).select("t.col", F.explode("t.keys").alias("key"))
+            .where(~F.col("key").startswith(DISK_PREFIX)).distinct())
+    first = Window.partitionBy("col").orderBy("key")
+    pairs = (keys.withColumn("n", F.row_number().over(first)).where(F.col("n") <= MAX_SPREAD_KEYS + 1)
+             .orderBy("col", "key").collect())
     found: dict[str, list[str]] = {c: [] for c in columns}
     for row in pairs:
         found[row["col"]].append(row["key"])
-    if any(len(keys) > MAX_SPREAD_KEYS for keys in found.values()):
-        raise ValueError(f"more than {MAX_SPREAD_KEYS} distinct property keys; pass the keys to spread")
     return found
 
 
@@ -137,7 +138,9 @@ def widen_all(df: DataFrame, columns=("properties", "memory"),
 
     A key whose name clashes with an existing column (case-insensitively) gets
     the source column name as prefix. Disk keys are gathered into ``Disk`` first.
-    ``keys`` may name the keys per column to skip discovery.
+    ``keys`` may name the keys per column to skip discovery. Of more than
+    ``MAX_SPREAD_KEYS`` found keys, the first get columns and all others stay
+    together as JSON text in ``{column}|other``.
     """
     out = df
     if "properties" in out.columns:
@@ -152,6 +155,10 @@ def widen_all(df: DataFrame, columns=("properties", "memory"),
             found = discovered.get(column, [])
         taken = {c.lower() for c in out.columns if c != column}
         spread = {}
+        if keys is None and len(found) > MAX_SPREAD_KEYS:
+            found = found[:MAX_SPREAD_KEYS]
+            rest = F.map_filter(column, lambda key, _: (key > found[-1]) & ~key.startswith(DISK_PREFIX))
+            spread[f"{column}|other"] = F.when(F.size(rest) > 0, F.to_json(rest))
         for key in found:
             if key.startswith(DISK_PREFIX):
                 continue

@@ -9,8 +9,10 @@ produces the same rows.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -18,10 +20,13 @@ VERSION = "version"
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest version stored under ``root``, or None when nothing is stored."""
     try:
-        row = spark.read.parquet(root).agg(F.max(VERSION).alias("v")).collect()[0]
-    except Exception:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row["v"] is None else int(row["v"])
+    # Versions are read from folder names, so a version without rows counts too.
+    return max((int(v) for file in files for v in re.findall(rf"/{VERSION}=(\d+)/", file)), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:

@@ -559,8 +559,11 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
                  snapshot_minutes: int = LOOKBACK_MINUTES, event_minutes: int = LOOKBACK_MINUTES,
                  app_ids=None, base_url: str = BASE_URL) -> dict[str, DataFrame]:
     """All thirteen report tables, lazily, from the stored listings."""
+    # ALL among the ids selects every application, in every table.
+    app_ids = [] if any(str(r) == rep.ALL for r in app_ids or []) else app_ids
     apps = rep.select_applications(_t(spark, root, "applications"), app_ids)
-    ids = [r for r in (app_ids or []) if str(r) != rep.ALL]
+    ids = list(app_ids or [])
+    named = apps.select(F.col("id").alias("app_id"), F.col("name").alias("app_name"))
     points = _t(spark, root, "metric_points")
 
     def scoped(name: str) -> DataFrame:
@@ -574,16 +577,16 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
     inventory = av.last_seen_text(inv.node_inventory(nodes_seen, servers), "Last Seen Node")
     snaps = snap.filter_snapshots(scoped("snapshots"), as_of, snapshot_minutes, True, True, True)
     return {
-        "information": rep.info_manifest(spark, as_of, base_url, ACCOUNT, "api-client", app_ids,
+        "information": rep.info_manifest(spark, as_of.replace("T", " ").removesuffix("Z"), base_url, ACCOUNT, "api-client", app_ids,
                                          apm_minutes, machine_minutes, snapshots=True,
                                          snapshot_minutes=snapshot_minutes),
         "license_usage": lic.license_usage(node_server_rows(nodes, servers)),
         "applications": rep.report_projection(apps),
         "business_transactions": rep.report_projection(scoped("business_transactions")),
-        "tiers": rep.report_projection(tiers_out),
+        "tiers": rep.report_projection(tiers_out.join(named, "app_id", "left")),
         "nodes": rep.report_projection(inventory),
-        "backends": rep.report_projection(scoped("backends")),
-        "health_rules": rep.report_projection(scoped("health_rules")),
+        "backends": rep.report_projection(scoped("backends").join(named, "app_id", "left")),
+        "health_rules": rep.report_projection(scoped("health_rules").join(named, "app_id", "left")),
         "snapshots": rep.report_projection(rep.first_of_lists(snap.snapshot_report(
             snaps, tiers, nodes, scoped("business_transactions"), apps, base_url))),
         "servers": rep.report_projection(servers_out),

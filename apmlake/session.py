@@ -33,7 +33,7 @@ def build_session(master: str | None = None, app_name: str = "apmlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the cluster names none (as in a local test session), a folder under the
+    A cluster must name one. In a local session without one, a folder under the
     SQL warehouse is used and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint()`` works too.
     """
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/{WORK_SUBDIR}"
     sc.setCheckpointDir(configured)

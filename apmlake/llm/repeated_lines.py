@@ -49,7 +49,8 @@ def remove_repeated_lines(docs: DataFrame, site: str = "source", min_sites: int
                    .select("doc_id", "site", "place", F.xxhash64(trimmed).alias("line")), "lines")
     shared = stored(shared_lines(lines, min_sites), "shared-lines")
     found = stored(lines.join(shared, "line").select("line", F.struct("doc_id", "place").alias("at")), "shared-places")
-    first = found.groupBy("line").agg(F.min("at").alias("first"))
+    # Stored, so that the join below stands alone and a very common line can be split over tasks.
+    first = stored(found.groupBy("line").agg(F.min("at").alias("first")), "first-places")
     extra = found.join(first, "line").where("at <> first").groupBy("at.doc_id").agg(F.collect_set("at.place").alias("extra"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(stored(extra, "extra-lines"), "doc_id", "left")
     split = F.split("row.text", "\n")

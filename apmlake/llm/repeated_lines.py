@@ -24,7 +24,7 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     ``lines`` has line (a hash) and site; a null site doesn't count as one.
     """
     # Fewer rows than the threshold can't hold enough sites: most lines end here.
-    often = lines.where("site is not null").groupBy("line").count().where(F.col("count") >= min_sites)
+    often = stored(lines.where("site is not null").groupBy("line").count().where(F.col("count") >= min_sites), "line-counts")
     rows = stored(lines.where("site is not null").join(often.select("line"), "line"), "frequent-lines")
     spread = stored(rows.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line-spread")
     margin = 1 + NEAR * min_sites

@@ -6,12 +6,11 @@ payload is usable when the fetch returned HTTP 200 with no transport error and
 its body parses; a leading byte-order mark and surrounding white space are
 ignored.
 
-JSON bodies are parsed once into a ``VARIANT``; each record field is then read
-with ``try_variant_get``, so a value that does not fit its type becomes null
-without spoiling the rest of the record. XML bodies are checked for
-well-formedness with ``from_xml``; their records (row-tag elements at any depth)
-are cut out and each is parsed with ``from_xml`` to a schema of text leaves,
-which are cast with ``try_cast``. All of it runs as built-in expressions.
+Bodies are cut into records by ``apmlake.sources.bodies``, which reads them with the
+standard library's JSON and XML parsers inside Arrow-batched tasks. Each record then
+becomes typed columns by built-in expressions: JSON through ``VARIANT`` fields, so a
+value that does not fit its type becomes null without spoiling the rest of the record,
+XML through ``from_xml`` and ``try_cast``.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apmlake.sources.bodies import body_status, split_bodies
+
 # Row tag of each XML listing.
 XML_ROW_TAGS = {
     "business_transactions": "business-transaction",
@@ -26,13 +27,8 @@ XML_ROW_TAGS = {
     "violations": "policy-violation",
     "events": "event",
 }
-JSON_ENTITIES = ("applications", "tiers", "nodes", "backends", "health_rules", "servers",
-                 "metric_data")
-# JSON bodies that mean "no data".
-EMPTY_JSON_TEXTS = ("[]", "{}", "null", "0", "false", '""')
 CORRUPT = "_corrupt_record"
 
-VALID, EMPTY, ERROR = "valid", "empty", "error"
 # Text is kept as written (surrounding spaces are data: names may end in one).
 XML_READ_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
@@ -52,67 +48,19 @@ ERROR_KIND_REASONS = {
 UNEXPECTED_REASON = "unexpected_error"
 
 
-def clean_body(body: Column) -> Column:
-    """Drop a leading byte-order mark and surrounding white space."""
-    return F.regexp_replace(body, r"^[\s\x{FEFF}]+|\s+$", "")
-
-
 def fetched_ok() -> Column:
     return (F.col("http_status") == F.lit(200)) & F.col("error_kind").isNull()
 
 
-def row_tag_pattern(tag: str) -> str:
-    """Regex for one element named ``tag`` at any depth (self-closing or not).
-
-    The element name must end at white space, ``>`` or ``/>``, so ``event``
-    never matches ``events``.
-    """
-    return r"(?s)<" + tag + r"(?:\s[^<>]*?)?(?:/>|>.*?</" + tag + r"\s*>)"
-
-
-def xml_wellformed(text: Column) -> Column:
-    """True when ``from_xml`` reads the document without a corrupt record and
-    nothing but markup surrounds it (the reader ignores trailing text)."""
-    parsed = F.from_xml(text, f"{CORRUPT} string", {"mode": "PERMISSIVE",
-                                                    "columnNameOfCorruptRecord": CORRUPT})
-    return parsed[CORRUPT].isNull() & text.startswith("<") & text.endswith(">")
-
-
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Classify every response as valid, empty or error and count its records.
 
     A failed fetch or a null body is an error. A blank JSON body is an error
-    (it does not parse); a blank XML body is empty. The parse, the
-    well-formedness check and the element count are separate columns, so each
-    runs once per body.
+    (it does not parse); a blank XML body is empty.
     """
-    entity = F.col("entity")
-    usable = F.coalesce(fetched_ok(), F.lit(False)) & F.col("body").isNotNull()
-    is_xml = entity.isin(list(XML_ROW_TAGS))
-    elements = None
-    for name, tag in XML_ROW_TAGS.items():
-        count = F.regexp_count(F.col("_text"), F.lit(row_tag_pattern(tag)))
-        elements = F.when(entity == F.lit(name), count) if elements is None else elements.when(entity == F.lit(name), count)
-    staged = (payloads.select("request_id", "entity", usable.alias("_usable"), is_xml.alias("_xml"),
-                              F.when(usable, clean_body(F.col("body"))).alias("_text"))
-              .select("request_id", "entity", "_usable", "_xml", "_text",
-                      F.when(F.col("_usable") & F.col("_xml") & (F.col("_text") != ""),
-                             xml_wellformed(F.col("_text"))).alias("_wellformed"),
-                      F.when(F.col("_usable") & F.col("_xml"), elements).alias("_elements"),
-                      F.when(F.col("_usable") & ~F.col("_xml"), F.try_parse_json(F.col("_text"))).alias("_json")))
-    text, v = F.col("_text"), F.col("_json")
-    unbalanced = ((text.startswith("[") & ~text.endswith("]")) | (text.startswith("{") & ~text.endswith("}")))
-    json_state = (F.when((text == F.lit("")) | v.isNull() | unbalanced, F.lit(ERROR))
-                  .when(F.to_json(v).isin(list(EMPTY_JSON_TEXTS)), F.lit(EMPTY)).otherwise(F.lit(VALID)))
-    xml_state = (F.when(text == F.lit(""), F.lit(EMPTY)).when(~F.col("_wellformed"), F.lit(ERROR))
-                 .when(F.col("_elements") == 0, F.lit(EMPTY)).otherwise(F.lit(VALID)))
-    status = F.when(~F.col("_usable"), F.lit(ERROR)).when(F.col("_xml"), xml_state).otherwise(json_state)
-    json_count = F.when(F.schema_of_variant(v).startswith("ARRAY"),
-                        F.array_size(F.try_variant_get(v, "$", "array<variant>"))).otherwise(F.lit(1))
-    with_status = staged.withColumn("status", status)
-    count = F.when(F.col("status") != F.lit(VALID), F.lit(0)).when(F.col("_xml"), F.col("_elements")) \
-        .otherwise(json_count)
-    return with_status.select("request_id", "entity", "status", count.cast("bigint").alias("record_count"))
+    usable = F.coalesce(fetched_ok(), F.lit(False))
+    return body_status(payloads.select("request_id", "entity", F.when(usable, F.col("body")).alias("body")),
+                       XML_ROW_TAGS)
 
 
 def failure_reason(status: Column, error_kind: Column) -> Column:
@@ -136,23 +84,18 @@ def failed_payloads(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON records
 
-def parsed_json_payloads(payloads: DataFrame, entity: str, keep) -> DataFrame:
-    """Usable JSON payloads of ``entity`` with their body parsed once (``_v``)."""
-    parsed = (payloads.filter((F.col("entity") == F.lit(entity)) & fetched_ok())
-              .select(*keep, clean_body(F.col("body")).alias("_text"))
-              .select(*keep, "_text", F.try_parse_json(F.col("_text")).alias("_v")))
-    text, v = F.col("_text"), F.col("_v")
-    unbalanced = ((text.startswith("[") & ~text.endswith("]")) | (text.startswith("{") & ~text.endswith("}")))
-    valid = (text != F.lit("")) & v.isNotNull() & ~unbalanced & ~F.to_json(v).isin(list(EMPTY_JSON_TEXTS))
-    return parsed.filter(valid)
+def usable_bodies(payloads: DataFrame, entity: str, keep) -> DataFrame:
+    """Bodies of the successful fetches of one listing, with the columns to keep."""
+    return payloads.filter((F.col("entity") == F.lit(entity)) & fetched_ok()).select(*keep, "body")
 
 
-def json_records(payloads: DataFrame, entity: str, keep=("request_id", "app_id")) -> DataFrame:
+def json_records(payloads: DataFrame, entity: str, keep=("request_id", "app_id"),
+                 last_only: bool = False) -> DataFrame:
     """One row per record (``rec`` as VARIANT) of the usable JSON payloads of
-    ``entity``: array elements, or the object itself."""
-    v = F.col("_v")
-    items = F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))
-    return parsed_json_payloads(payloads, entity, keep).select(*keep, F.explode(items).alias("rec"))
+    ``entity``: array elements, or the object itself. ``last_only`` keeps each
+    payload's last record."""
+    records = split_bodies(usable_bodies(payloads, entity, keep), last_only=last_only)
+    return records.select(*keep, F.try_parse_json(F.col("record")).alias("rec"))
 
 
 INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -204,15 +147,8 @@ def xml_records(payloads: DataFrame, entity: str, schema: str,
                 keep=("request_id", "app_id")) -> DataFrame:
     """One row per row-tag element (``rec`` struct parsed to ``schema``) of the
     usable XML payloads of ``entity``."""
-    tag = XML_ROW_TAGS[entity]
-    text = clean_body(F.col("body"))
-    usable = (payloads.filter((F.col("entity") == F.lit(entity)) & fetched_ok())
-              .withColumn("_text", text)
-              .filter(F.col("_text").isNotNull() & (F.col("_text") != F.lit(""))
-                      & xml_wellformed(F.col("_text"))))
-    elements = F.regexp_extract_all(F.col("_text"), F.lit(row_tag_pattern(tag)), 0)
-    return (usable.select(*keep, F.explode(elements).alias("_elem"))
-            .select(*keep, F.from_xml(F.col("_elem"), schema, XML_READ_OPTIONS).alias("rec")))
+    records = split_bodies(usable_bodies(payloads, entity, keep), XML_ROW_TAGS[entity])
+    return records.select(*keep, F.from_xml(F.col("record"), schema, XML_READ_OPTIONS).alias("rec"))
 
 
 def xml_text(text: Column) -> Column:

@@ -16,7 +16,7 @@ from apmlake.functions.epochs import epoch_ms_to_timestamp
 from apmlake.functions.metric_keys import NOT_FOUND_METRIC
 from apmlake.operators.violations import VIOLATION_TIME_COLUMNS
 from apmlake.sources.payloads import (
-    parsed_json_payloads, text_to_boolean, typed_json_records, variant_field, xml_records, xml_text,
+    json_records, text_to_boolean, typed_json_records, variant_field, xml_records, xml_text,
 )
 
 
@@ -79,10 +79,7 @@ def ingest_metric_points(payloads: DataFrame) -> DataFrame:
     when an earlier series has some. Series keys come from the request row.
     """
     keep = ("request_id", "metric_app", "metric_path")
-    v = F.col("_v")
-    items = F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v))
-    last = parsed_json_payloads(payloads, "metric_data", keep).select(
-        *keep, F.try_element_at(items, F.lit(-1)).alias("series"))
+    last = json_records(payloads, "metric_data", keep, last_only=True).withColumnRenamed("rec", "series")
     found = last.filter(F.coalesce(variant_field(F.col("series"), "metricName", "string")
                                    != F.lit(NOT_FOUND_METRIC), F.lit(True)))
     points = found.select(*keep, F.explode(F.try_variant_get(

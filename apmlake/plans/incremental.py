@@ -3,17 +3,19 @@
 Events are read in ``fetched_at`` order in fixed time batches. Each batch keeps
 the earliest copy of every event it contains and stores only events whose key
 no earlier batch stored (an insert-if-absent upsert: later copies never replace
-the first). After a batch is stored, a checkpoint row records it; a restarted
-run reads the checkpoint and continues with the next batch. Every attempt writes
-into its own folder and only checkpointed attempts are read, so a batch that
-was cut short by a stop is simply redone, and no row is lost or doubled.
+the first). After a batch is stored, a checkpoint row records it and the time up
+to which events were really read. A later run starts at that time, itself included,
+so it also finds events that arrived since; the key check drops what was stored
+before. Older input may be gone by then. Every attempt writes into its own folder
+and only checkpointed attempts are read, so a batch that was cut short by a stop is
+simply redone, and no row is lost or doubled.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,9 +26,10 @@ EVENT_KEY = ["app_id", "id"]
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """The checkpoint: one row per stored batch (``batch``, ``path``)."""
+    """The checkpoint: one row per stored batch (``batch``, ``read_to_us``,
+    ``path``)."""
     try:
-        return spark.read.schema("batch bigint, upper_ms bigint, path string").json(f"{root}/checkpoint")
+        return spark.read.schema("batch bigint, read_to_us bigint, path string").json(f"{root}/checkpoint")
     except AnalysisException:
         return None
 
@@ -46,47 +49,44 @@ def _repeated_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.select(*EVENT_KEY).join(batch.select(*EVENT_KEY), EVENT_KEY, "left_semi")
 
 
+def _fetched(us: int) -> Column:
+    """A time as a literal that the Parquet scan can compare ``fetched_at`` with."""
+    return F.timestamp_micros(F.lit(us))
+
+
 def run_event_extract(events: DataFrame, root: str, batch_ms: int = MS_PER_DAY,
-                      stop_after: int | None = None, repeat_horizon_ms: int | None = None) -> bool:
+                      stop_after: int | None = None) -> bool:
     """Run (or resume) the extract into ``root``; returns True when complete.
 
     ``stop_after`` ends the run after that many batches, as an interrupted run
-    would. Only the batch bounds come back to the driver.
-
-    By default each batch is checked against every stored batch. When repeats
-    of an event are known to arrive within ``repeat_horizon_ms`` of its first
-    copy, only stored batches ending after ``batch start - horizon`` can hold a
-    first copy, so older batches are not read and the work per batch stays
-    bounded however long the extract runs.
+    would. Only the batch bounds come back to the driver. Each batch is checked
+    against every stored batch, however late an event repeats.
     """
     spark = events.sparkSession
-    rows = events.select(F.floor(F.unix_micros("fetched_at") / 1000).alias("ms"))
-    lo, hi = rows.agg(F.min("ms"), F.max("ms")).collect()[0]
-    if lo is None:
-        return True
-    first = (int(lo) // batch_ms) * batch_ms
-    n_batches = (int(hi) - first) // batch_ms + 1
     ckpt = committed_batches(spark, root)
-    done = ckpt.select("batch", "upper_ms", "path").collect() if ckpt is not None else []
-    stored_batches = [(int(r["upper_ms"]), r["path"]) for r in sorted(done, key=lambda r: r["batch"])]
-    start_batch = max((r["batch"] for r in done), default=-1) + 1
-    ms = F.floor(F.unix_micros("fetched_at") / 1000)
-    ran = 0
-    for k in range(start_batch, n_batches):
-        lower, upper = first + k * batch_ms, first + (k + 1) * batch_ms
-        batch = events.filter((ms >= F.lit(lower)) & (ms < F.lit(upper)))
+    done = sorted(ckpt.collect(), key=lambda r: r["batch"]) if ckpt is not None else []
+    paths = [r["path"] for r in done]
+    left = events.filter(F.col("fetched_at") >= _fetched(done[-1]["read_to_us"])) if done else events
+    lower, last = left.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at"))).first()
+    if lower is None:
+        return True
+    batch_us, ran = batch_ms * 1000, 0
+    while lower <= last:
+        upper = (lower // batch_us + 1) * batch_us
+        batch = events.filter((F.col("fetched_at") >= _fetched(lower)) & (F.col("fetched_at") < _fetched(upper)))
         firsts = earliest_per_key(batch, EVENT_KEY)
-        floor = None if repeat_horizon_ms is None else lower - int(repeat_horizon_ms)
-        stored = _stored(spark, [p for end, p in stored_batches if floor is None or end > floor])
+        stored = _stored(spark, paths)
         if stored is not None:
             firsts = firsts.join(_repeated_keys(stored, batch), EVENT_KEY, "left_anti")
-        path = f"{root}/table/batch={k}/attempt-{uuid.uuid4().hex[:12]}"
+        number = done[-1]["batch"] + 1 + ran if done else ran
+        path = f"{root}/table/batch={number}/attempt-{uuid.uuid4().hex[:12]}"
         firsts.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(k, upper, path)], "batch bigint, upper_ms bigint, path string") \
-            .coalesce(1).write.mode("errorifexists").json(f"{root}/checkpoint/batch={k}")
-        stored_batches.append((upper, path))
+        spark.createDataFrame([(number, min(upper, last), path)], "batch bigint, read_to_us bigint, path string") \
+            .coalesce(1).write.mode("errorifexists").json(f"{root}/checkpoint/batch={number}")
+        paths.append(path)
         ran += 1
-        if stop_after is not None and ran >= stop_after and k < n_batches - 1:
+        lower = upper
+        if stop_after is not None and ran >= stop_after and lower <= last:
             return False
     return True
 

@@ -536,7 +536,7 @@ def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "streaming_event_dedup")
     sj.run_to_end(sj.event_dedup_stream(stream_table(spark, root, "app_events"),
                                         f"{base}/events", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/events").select(*sj.EVENT_COLUMNS)
+    return sj.deduplicated_events(spark, f"{base}/events")
 
 
 def resume_event_extract(spark: SparkSession, root: str) -> DataFrame:

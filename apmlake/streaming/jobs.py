@@ -5,9 +5,9 @@
 * ``violation_state_stream``: each violation's current state (streaming
   aggregate keyed by violation, update mode).
 * ``event_dedup_stream``: events without the repeats of overlapping pulls:
-  each micro-batch is reduced to the earliest copy per key, and a JVM
-  de-duplication state drops keys seen before, for four days after their
-  first arrival.
+  each micro-batch is reduced to the earliest copy per key, and only copies
+  earlier than any stored one are appended. ``deduplicated_events`` reads the
+  table, one row per event whatever the order of arrival.
 
 Update-mode results are written by ``foreachBatch`` into a change log: each
 micro-batch appends its changed keys under its batch id (a replayed batch
@@ -19,18 +19,15 @@ Checkpoints live under the shared work folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apmlake.functions.epochs import epoch_ms_to_timestamp
 from apmlake.functions.metric_keys import NOT_FOUND_METRIC
-from apmlake.operators.dedup import first_per_key
+from apmlake.operators.dedup import earliest_per_key, first_per_key
 
 BATCH_ID = "batch_id"
-# Repeats of an event arrive within this delay of its first copy.
+# Repeats of an event mostly arrive within this delay of its first copy.
 EVENT_REPEAT_HORIZON = "4 days"
 
 
@@ -93,44 +90,39 @@ EVENT_COLUMNS = ("app_id", "id", "eventTime", "type", "severity", "fetched_at")
 EVENT_SCHEMA = "app_id long, id long, eventTime long, type string, severity string, fetched_at timestamp"
 
 
-def _earliest_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The earliest copy of every key among the rows of one partition.
+def _append_first_arrivals(table_path: str):
+    """Append a micro-batch's events that the table does not hold from an earlier time.
 
-    Each Arrow chunk is reduced on its own before it is kept, so a key's copies
-    shrink to one row per chunk; the reduced chunks are then reduced once more
-    together.
+    A replayed micro-batch finds its own rows stored and adds nothing. Only events
+    stored within the repeat horizon are looked up; a repeat that comes later than
+    that is stored and left out when the table is read.
     """
-    keys = list(EVENT_KEY)
-
-    def reduce(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.sort_values("fetched_at", kind="stable").drop_duplicates(keys, keep="first")
-
-    reduced = [reduce(chunk) for chunk in chunks if len(chunk)]
-    if reduced:
-        yield reduce(pd.concat(reduced, ignore_index=True))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = earliest_per_key(batch, list(EVENT_KEY)).alias("new")
+        start = batch.agg((F.min("fetched_at") - F.expr(f"INTERVAL {EVENT_REPEAT_HORIZON}")).alias("t")).first()["t"]
+        stored = batch.sparkSession.read.schema(EVENT_SCHEMA).parquet(table_path).select(*EVENT_KEY, "fetched_at")
+        if start is not None:
+            stored = stored.filter(F.col("fetched_at") >= F.lit(start))
+        known = F.col("old.fetched_at") <= F.col("new.fetched_at")
+        for key in EVENT_KEY:
+            known = known & F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}"))
+        firsts.join(stored.alias("old"), known, "left_anti").write.mode("append").parquet(table_path)
+    return write
 
 
 def event_dedup_stream(events: DataFrame, table_path: str, checkpoint: str):
     """Start the de-duplicating stream; it appends first arrivals to a table.
 
-    Within a micro-batch, copies are reduced to the earliest one per key: first
-    in each input partition (a map-side partial, so a key with very many copies
-    never ships them all), then again after hashing rows on the key, which puts
-    all remaining copies of a key in one partition. Across micro-batches the
-    JVM operator ``dropDuplicatesWithinWatermark`` keeps each key in its state
-    store until four days after its first arrival and drops later copies.
-    Because each key arrives at most once per micro-batch, the copy it keeps is
-    always the earliest.
+    The stored table itself is the memory of what was seen, so no state grows in the
+    executors and no event is dropped as late.
     """
-    import sys
-
-    from apmlake.session import ship_by_value
-
-    ship_by_value(sys.modules[__name__])
-    rows = events.select(*EVENT_COLUMNS)
-    partial = rows.mapInPandas(_earliest_copies, EVENT_SCHEMA)
-    firsts = partial.repartition(*EVENT_KEY).mapInPandas(_earliest_copies, EVENT_SCHEMA)
-    deduped = (firsts.withWatermark("fetched_at", EVENT_REPEAT_HORIZON)
-               .dropDuplicatesWithinWatermark(list(EVENT_KEY)))
-    return (deduped.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).start(table_path))
+    spark = events.sparkSession
+    spark.createDataFrame([], EVENT_SCHEMA).write.mode("append").parquet(table_path)
+    return (events.select(*EVENT_COLUMNS).writeStream.foreachBatch(_append_first_arrivals(table_path))
+            .option("checkpointLocation", checkpoint).start())
+
+
+def deduplicated_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored events, one row per key: where an earlier copy arrived in a later
+    micro-batch, that copy."""
+    return earliest_per_key(spark.read.schema(EVENT_SCHEMA).parquet(table_path), list(EVENT_KEY))

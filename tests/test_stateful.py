@@ -56,19 +56,38 @@ def test_resumed_extract_equals_clean_run(spark, scratch):
         ["app_id", "event_id", "eventTime", "type", "severity", "fetched_at"]
 
 
-def test_extract_with_repeat_horizon_reads_only_recent_batches(spark, scratch):
-    events = spark.createDataFrame(event_rows(), EVENTS)
-    day = 86_400_000
-    bounded = f"{scratch}/bounded"
-    # Repeats in event_rows come two days after the first copy.
-    assert not run_event_extract(events, bounded, stop_after=2, repeat_horizon_ms=3 * day)
-    assert run_event_extract(events, bounded, repeat_horizon_ms=3 * day)
-    got = sorted((tuple(r) for r in stored_events(spark, bounded, events.schema).collect()), key=repr)
-    assert got == expected_events(spark)
-    # A horizon shorter than the real delay misses the first copies: repeats are stored again.
-    short = f"{scratch}/short"
-    assert run_event_extract(events, short, repeat_horizon_ms=day // 2)
-    assert stored_events(spark, short, events.schema).count() > len(expected_events(spark))
+def test_extract_finds_events_added_since_though_old_days_are_gone(spark, scratch):
+    def at(day, hour):
+        return T0 + dt.timedelta(days=day, hours=hour)
+
+    early = [(1, n, n, "T", "INFO", at(n, 6)) for n in range(4)]
+    later = [(1, 10, 10, "T", "INFO", at(3, 6)), (1, 11, 11, "T", "INFO", at(3, 9)), (1, 3, 3, "T", "INFO", at(3, 10)),
+             (1, 12, 12, "T", "INFO", at(6, 1))]
+    root = f"{scratch}/growing"
+    assert run_event_extract(spark.createDataFrame(early, EVENTS), root)
+    assert run_event_extract(spark.createDataFrame(early[2:] + later, EVENTS), root)
+    stored = stored_events(spark, root, spark.createDataFrame(early, EVENTS).schema)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(early + later[:2] + later[3:])
+
+
+def test_extract_batches_push_their_time_bounds_into_the_scan(spark, scratch):
+    from apmlake.plans.incremental import _fetched
+
+    events = spark.read.parquet(table(spark, scratch, "events_in", event_rows(), EVENTS))
+    plan = events.filter(F.col("fetched_at") >= _fetched(1_772_400_000_000_000))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(fetched_at" in plan
+
+
+def test_event_dedup_stream_loses_nothing_when_files_come_newest_first(spark, scratch):
+    first = [(1, n, n, "T", "INFO", T0 + dt.timedelta(days=10 * n)) for n in range(3)]
+    repeat = (1, 0, 0, "T", "INFO", T0 + dt.timedelta(days=20))
+    src = f"{scratch}/newest_first"
+    for i, rows in enumerate([[first[2], repeat], [first[1]], [first[0]]]):
+        spark.createDataFrame(rows, EVENTS).coalesce(1).write.parquet(f"{src}/part{i}")
+    stream = (spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    sj.run_to_end(sj.event_dedup_stream(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert sorted(tuple(r) for r in sj.deduplicated_events(spark, f"{scratch}/out").collect()) == first
 
 
 def test_event_dedup_stream_keeps_first_arrival(spark, scratch):

@@ -23,15 +23,17 @@ from apmlake.functions.metric_keys import (
 SERIES_KEY = ["metric_app", "metric_path"]
 
 
-def counting_points(points: DataFrame, as_of: str | int, minutes: int) -> DataFrame:
-    """Points that count as a sighting within the look-back."""
-    start, end = lookback_bounds(as_of, minutes)
+def counting_points(points: DataFrame, as_of: str | int | None, minutes: int) -> DataFrame:
+    """Points that count as a sighting within the look-back; at any time if ``as_of`` is None."""
     t = F.col("startTimeInMillis")
-    return points.filter((t >= F.lit(start)) & (t < F.lit(end)) & (t != F.lit(0))
-                         & (F.col("metricName") != F.lit(NOT_FOUND_METRIC)))
+    valid = points.filter((t != F.lit(0)) & (F.col("metricName") != F.lit(NOT_FOUND_METRIC)))
+    if as_of is None:
+        return valid
+    start, end = lookback_bounds(as_of, minutes)
+    return valid.filter((t >= F.lit(start)) & (t < F.lit(end)))
 
 
-def last_seen(points: DataFrame, as_of: str | int, minutes: int) -> DataFrame:
+def last_seen(points: DataFrame, as_of: str | int | None, minutes: int) -> DataFrame:
     """Each series' last counting point: ``last_time`` and its ``last_value``.
 
     Among points at the same time the greatest value wins, so repeated points
@@ -131,30 +133,32 @@ def last_seen_text(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, format_timestamp(F.col(f"`{column}`"), REPORT_TIME_FORMAT))
 
 
+def _with_last_seen(series: DataFrame, points: DataFrame, as_of: str | int | None, minutes: int,
+                    columns: dict[str, str]) -> DataFrame:
+    """Rows with the key of their availability series, plus what it last reported:
+    ``columns`` names the outcome of ``last_seen``. One row for each input row."""
+    seen = last_seen(points, as_of, minutes).select(*SERIES_KEY, *[F.col(c).alias(n) for c, n in columns.items()])
+    return series.join(seen, SERIES_KEY, "left").drop(*SERIES_KEY)
+
+
 def tier_inventory(tiers: DataFrame, applications: DataFrame, points: DataFrame,
-                   as_of: str | int, minutes: int = 60) -> DataFrame:
+                   as_of: str | int | None, minutes: int = 60) -> DataFrame:
     """Every tier with ``Last Seen Tier`` (report text) and ``Last Seen Tier -
     Node Count``, the table the report shows for tiers."""
-    seen = tier_availability(tiers, applications, points, as_of, minutes).select(
-        F.col("tier_id").alias("_tid"), F.col("last_seen_tier").alias("Last Seen Tier"),
-        F.col("last_seen_tier_node_count").alias("Last Seen Tier - Node Count"))
-    joined = tiers.join(seen, tiers["id"] == seen["_tid"], "left").drop("_tid")
-    return last_seen_text(joined, "Last Seen Tier")
+    names = {"last_time": "Last Seen Tier", "last_value": "Last Seen Tier - Node Count"}
+    return last_seen_text(_with_last_seen(tier_series(tiers, applications), points, as_of, minutes, names),
+                          "Last Seen Tier")
 
 
 def node_last_seen(nodes: DataFrame, applications: DataFrame, points: DataFrame,
-                   as_of: str | int, minutes: int = 60) -> DataFrame:
+                   as_of: str | int | None, minutes: int = 60) -> DataFrame:
     """Every node with ``Last Seen Node`` (a timestamp)."""
-    seen = node_availability(nodes, applications, points, as_of, minutes).select(
-        F.col("node_id").alias("_nid"), F.col("last_seen_node").alias("Last Seen Node"))
-    return nodes.join(seen, nodes["id"] == seen["_nid"], "left").drop("_nid")
+    return _with_last_seen(node_series(nodes, applications), points, as_of, minutes, {"last_time": "Last Seen Node"})
 
 
-def server_inventory(servers: DataFrame, points: DataFrame, as_of: str | int,
+def server_inventory(servers: DataFrame, points: DataFrame, as_of: str | int | None,
                      minutes: int = 60) -> DataFrame:
     """Every server with ``Last Seen Server`` (report text), the table the
     report shows for servers."""
-    seen = server_availability(servers, points, as_of, minutes).select(
-        F.col("id").alias("_sid"), F.col("last_seen_server").alias("Last Seen Server"))
-    joined = servers.join(seen, servers["id"] == seen["_sid"], "left").drop("_sid")
-    return last_seen_text(joined, "Last Seen Server")
+    return last_seen_text(_with_last_seen(server_series(servers), points, as_of, minutes,
+                                          {"last_time": "Last Seen Server"}), "Last Seen Server")

@@ -89,3 +89,9 @@ def tag_application(df: DataFrame, applications: DataFrame, ids: list | None = N
         apps = apps.filter(F.col("_app_id").isin([int(i) for i in ids]))
         df = df.filter(F.col("app_id").isin([int(i) for i in ids]))
     return df.join(apps, df["app_id"] == apps["_app_id"], "inner").drop("_app_id")
+
+
+def with_application_name(df: DataFrame, applications: DataFrame, column: str = "app_name") -> DataFrame:
+    """Every row of an entity table with the name of its application, null if that is not listed."""
+    apps = applications.select(F.col("id").alias("_app_id"), F.col("name").alias(column))
+    return df.join(apps, df["app_id"] == apps["_app_id"], "left").drop("_app_id")

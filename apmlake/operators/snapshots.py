@@ -304,7 +304,8 @@ def snapshot_report(snapshots: DataFrame, tiers: DataFrame, nodes: DataFrame, bt
         cond = [base[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
         joined = base.join(renamed, cond, "left")
         chain = joined.select(*[F.col(f"`{c}`") for c in chain.columns])
-    return chain.transform(curate_snapshots).transform(label_user_experience)
+    return (chain.withColumn("app_name", F.col("app_name_app"))
+            .transform(curate_snapshots).transform(label_user_experience))
 
 
 def orphan_snapshot_refs(snapshots: DataFrame, tiers: DataFrame, nodes: DataFrame,

@@ -22,8 +22,9 @@ from apmlake.operators import report as rep
 from apmlake.operators import slices as sl
 from apmlake.operators import snapshots as snap
 from apmlake.operators import violations as vio
-from apmlake.operators.joins import join_node_servers, node_server_rows, tag_application
+from apmlake.operators.joins import join_node_servers, node_server_rows, tag_application, with_application_name
 from apmlake.operators.merge import merge_extract
+from apmlake.plans.response_report import response_tables, store_listings
 from apmlake.session import new_run_dir
 from apmlake.sources import payloads as pl
 from apmlake.sources import scans
@@ -132,7 +133,8 @@ def curate_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def node_inventory_report(spark: SparkSession, root: str) -> DataFrame:
     """The node inventory: nodes, their servers, hardware properties, memory sizes, report labels."""
-    return inv.node_inventory(_t(spark, root, "nodes"), _t(spark, root, "servers"))
+    nodes = with_application_name(_t(spark, root, "nodes"), _t(spark, root, "applications"), "Application Name")
+    return inv.node_inventory(nodes, _t(spark, root, "servers"))
 
 
 # -------------------------------------------------------------- availability
@@ -563,7 +565,6 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
     app_ids = [] if any(str(r) == rep.ALL for r in app_ids or []) else app_ids
     apps = rep.select_applications(_t(spark, root, "applications"), app_ids)
     ids = list(app_ids or [])
-    named = apps.select(F.col("id").alias("app_id"), F.col("name").alias("app_name"))
     points = _t(spark, root, "metric_points")
 
     def scoped(name: str) -> DataFrame:
@@ -574,7 +575,8 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
     tiers_out = av.tier_inventory(tiers, apps, points, as_of, apm_minutes)
     nodes_seen = av.node_last_seen(nodes, apps, points, as_of, apm_minutes)
     servers_out = av.server_inventory(servers, points, as_of, machine_minutes)
-    inventory = av.last_seen_text(inv.node_inventory(nodes_seen, servers), "Last Seen Node")
+    inventory = av.last_seen_text(inv.node_inventory(
+        with_application_name(nodes_seen, apps, "Application Name"), servers), "Last Seen Node")
     snaps = snap.filter_snapshots(scoped("snapshots"), as_of, snapshot_minutes, True, True, True)
     return {
         "information": rep.info_manifest(spark, as_of.replace("T", " ").removesuffix("Z"), base_url, ACCOUNT, "api-client", app_ids,
@@ -583,10 +585,10 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
         "license_usage": lic.license_usage(node_server_rows(nodes, servers)),
         "applications": rep.report_projection(apps),
         "business_transactions": rep.report_projection(scoped("business_transactions")),
-        "tiers": rep.report_projection(tiers_out.join(named, "app_id", "left")),
+        "tiers": rep.report_projection(with_application_name(tiers_out, apps)),
         "nodes": rep.report_projection(inventory),
-        "backends": rep.report_projection(scoped("backends").join(named, "app_id", "left")),
-        "health_rules": rep.report_projection(scoped("health_rules").join(named, "app_id", "left")),
+        "backends": rep.report_projection(with_application_name(scoped("backends"), apps)),
+        "health_rules": rep.report_projection(with_application_name(scoped("health_rules"), apps)),
         "snapshots": rep.report_projection(rep.first_of_lists(snap.snapshot_report(
             snaps, tiers, nodes, scoped("business_transactions"), apps, base_url))),
         "servers": rep.report_projection(servers_out),
@@ -602,12 +604,33 @@ def build_report(spark: SparkSession, root: str, as_of: str = AS_OF,
 ACCOUNT = "account"
 
 
-def full_extract_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the whole report folder (thirteen tables, ``Info`` first); returns
-    its manifest. The status of every stored response and the failed fetches
-    are written beside the report as diagnostics."""
+def report_from_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole report folder from the stored listing tables; returns its manifest."""
+    folder = f"{new_run_dir(spark, 'reports')}/{rep.report_name(ACCOUNT, AS_OF)}"
+    return write_report(build_report(spark, root), folder, keep_empty=True)
+
+
+def _written_response_report(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "reports")
     payloads = _t(spark, root, "payloads")
     write_report({"payload_status": pl.payload_status(payloads),
                   "failed_fetches": pl.failed_payloads(payloads)}, f"{run}/diagnostics")
-    return write_report(build_report(spark, root), f"{run}/{rep.report_name(ACCOUNT, AS_OF)}")
+    info = rep.info_manifest(spark, AS_OF.replace("T", " ").removesuffix("Z"), BASE_URL, ACCOUNT, "api-client",
+                             snapshots=True)
+    listings = store_listings(payloads, f"{run}/listings")
+    return write_report({"information": info} | response_tables(listings, BASE_URL),
+                        f"{run}/{rep.report_name(ACCOUNT, AS_OF)}", keep_empty=True)
+
+
+def full_extract_report(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the stored responses, write the whole report (thirteen tables, ``Info``
+    first) from them and return its manifest. The parsed listings, the status of every
+    response and the failed fetches are written beside it."""
+    return _written_response_report(spark, root)
+
+
+def report_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows each of the thirteen tables of the report on the stored responses has."""
+    manifest = _written_response_report(spark, root)
+    order = F.array_position(F.array(*[F.lit(label) for label, _ in rep.REPORT_TABLES]), F.col("report_table"))
+    return manifest.select(order.cast("int").alias("ord"), F.col("report_table").alias("table_name"), "records")

@@ -37,9 +37,10 @@ def write_report_table(df: DataFrame, name: str, root: str | None = None) -> Dat
     return write_table(df, f"{base.rstrip('/')}/{name}")
 
 
-def write_report(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
-    """Write each non-empty table under its storage name; returns the manifest
-    (report label, table, path, records)."""
+def write_report(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
+                 keep_empty: bool = False) -> DataFrame:
+    """Write each non-empty table, or with ``keep_empty`` every table, under its
+    storage name; returns the manifest (report label, table, path, records)."""
     spark: SparkSession | None = None
     rows = []
     labels = dict((name, label) for label, name in REPORT_TABLES)
@@ -47,7 +48,7 @@ def write_report(tables: dict[str, DataFrame], root: str, fmt: str = "parquet")
         if df is None:
             continue
         spark = df.sparkSession
-        if df.isEmpty():
+        if not keep_empty and df.isEmpty():
             continue
         path = f"{root.rstrip('/')}/{name}"
         written = write_table(df, path, fmt)

@@ -29,7 +29,7 @@ from apmlake.session import new_run_dir
 from apmlake.sources import payloads as pl
 from apmlake.sources import scans
 from apmlake.sources.report_writer import write_report, write_report_table
-from apmlake.sources.requests import entity_requests, metric_requests
+from apmlake.sources.requests import entity_requests, full_requests, metric_requests
 from apmlake.sources.tables import read_table
 
 AS_OF = "2026-03-15T00:00:00Z"
@@ -500,6 +500,13 @@ def entity_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return entity_requests(_t(spark, root, "applications"), AS_OF, LOOKBACK_MINUTES)
 
 
+def controller_request_urls(spark: SparkSession, root: str, base_url: str = BASE_URL,
+                            minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """The complete URLs that a full extract sends to the controller."""
+    requests = full_requests(_t(spark, root, "applications"), minutes)
+    return requests.select("entity", "app_id", F.concat(F.lit(base_url.rstrip("/")), "route").alias("url"))
+
+
 def metric_requests_job(spark: SparkSession, root: str) -> DataFrame:
     """One metric-data request per tier, node and server availability series."""
     return metric_requests(_t(spark, root, "applications"), _t(spark, root, "tiers"),

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 PAYLOAD_FIELDS = "http_status int, error_kind string, body string, fetched_at timestamp"
 
+# Responses leave a task once their bodies have about this many characters together.
+BATCH_CHARS = 4_000_000
+
 # A transport takes (route, start_ms, end_ms) and returns (http status, body).
 # It raises ConnectionError or TimeoutError for transport failures.
 Transport = Callable[[str, "int | None", "int | None"], "tuple[int, str | None]"]
@@ -69,19 +72,27 @@ def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int |
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import time
 
-        for batch in batches:
-            results = []
-            for r, s, e in zip(batch["route"], batch.get("start_ms", [None] * len(batch)),
-                               batch.get("end_ms", [None] * len(batch))):
-                results.append(_call(transport, r, s, e, retries, pause_s))
-                if pause_s:
-                    time.sleep(pause_s)
-            out = batch.copy()
+        def answered(requests: pd.DataFrame, results: list[tuple]) -> pd.DataFrame:
+            out = requests.copy()
             out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["error_kind"] = [r[1] for r in results]
             out["body"] = [r[2] for r in results]
             out["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
-            yield out
+            return out
+
+        for batch in batches:
+            results, first, chars = [], 0, 0
+            for at, (r, s, e) in enumerate(zip(batch["route"], batch.get("start_ms", [None] * len(batch)),
+                                               batch.get("end_ms", [None] * len(batch)))):
+                results.append(_call(transport, r, s, e, retries, pause_s))
+                chars += len(results[-1][2] or "")
+                if chars >= BATCH_CHARS:
+                    yield answered(batch.iloc[first:at + 1], results)
+                    results, first, chars = [], at + 1, 0
+                if pause_s:
+                    time.sleep(pause_s)
+            if results:
+                yield answered(batch.iloc[first:], results)
 
     import sys
 
@@ -117,7 +128,7 @@ class HttpTransport:
         import urllib.request
 
         url = self.base_url + route
-        if start_ms is not None and end_ms is not None:
+        if start_ms is not None and end_ms is not None and "time-range-type=" not in route:
             sep = "&" if "?" in url else "?"
             url += f"{sep}time-range-type=BETWEEN_TIMES&start-time={start_ms}&end-time={end_ms}"
         req = urllib.request.Request(url, headers=self.headers)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from apmlake.functions.epochs import lookback_bounds
 from apmlake.functions.metric_keys import APPLICATIONS_ROUTE, metric_route
 from apmlake.operators.availability import node_series, server_series, tier_series
+from apmlake.operators.events import (
+    CATALOG_EVENT_TYPES, CUSTOM, DEFAULT_CUSTOM_SEVERITIES, DEFAULT_GENERAL_SEVERITIES,
+)
 
 HEALTH_RULES_ROUTE = "/controller/alerting/rest/v1/applications"
 SERVERS_ROUTE = "/controller/sim/v2/user/machines"
@@ -91,3 +94,38 @@ def event_requests(slices: DataFrame, types, severities, tier: str | None = None
         F.lit("&end-time="), F.col("end_ms").cast("string"), F.lit(query + "&output=XML"))
     return slices.select(F.lit("events").alias("entity"), "app_id", route.alias("route"),
                          F.col("start_ms").cast("bigint"), F.col("end_ms").cast("bigint"))
+
+
+def full_requests(applications: DataFrame, minutes: int = 60) -> DataFrame:
+    """The complete requests of a full extract (``entity``, ``app_id``, ``route``): each
+    route carries its format, time range, snapshot options, event types and severities,
+    so a transport sends it as it is."""
+    recent = f"time-range-type=BEFORE_NOW&duration-in-mins={int(minutes)}"
+
+    def events(types, severities) -> str:
+        return (f"/events?time-range-type=BEFORE_NOW&event-types={','.join(sorted(types))}"
+                f"&severities={','.join(severities)}&duration-in-mins={int(minutes)}&output=XML")
+
+    paths = {
+        "tiers": "/tiers?output=json",
+        "nodes": "/nodes?output=json",
+        "backends": "/backends?output=json",
+        "business_transactions": "/business-transactions",
+        "health_rules": "/health-rules",
+        "snapshots": f"/request-snapshots?{recent}&first-in-chain=true&need-exit-calls=false"
+                     "&need-props=false&maximum-results=1000000",
+        "violations": f"/problems/healthrule-violations?{recent}&output=XML",
+        "general_events": events(CATALOG_EVENT_TYPES, DEFAULT_GENERAL_SEVERITIES),
+        "custom_events": events([CUSTOM], DEFAULT_CUSTOM_SEVERITIES),
+    }
+    listings = F.array(*[F.struct(
+        F.lit(entity).alias("entity"),
+        F.lit(HEALTH_RULES_ROUTE if entity == "health_rules" else APPLICATIONS_ROUTE).alias("base"),
+        F.lit(path).alias("path")) for entity, path in paths.items()])
+    apps = applications.select(F.col("id").alias("app_id")).distinct()
+    per_app = apps.select("app_id", F.inline(listings)).select(
+        "entity", "app_id", F.concat("base", F.lit("/"), F.col("app_id").cast("string"), "path").alias("route"))
+    account = applications.sparkSession.createDataFrame(
+        [("applications", None, f"{APPLICATIONS_ROUTE}?output=json"), ("servers", None, SERVERS_ROUTE)],
+        "entity string, app_id bigint, route string")
+    return per_app.unionByName(account)

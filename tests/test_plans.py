@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, scans read only needed columns,
-and no job outside the fetch step evaluates Python."""
+and no job outside the fetch step and the parsing of responses evaluates Python."""
 
 from __future__ import annotations
 
@@ -32,10 +32,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["license_usage_report", "snapshot_report", "tier_availability_report",
-                                  "general_event_report", "ingest_events", "payload_status",
+                                  "general_event_report", "offline_agents", "event_slice_plan",
                                   "saturated_slice_split", "violation_report", "event_volume_by_day"])
 def test_no_python_evaluation(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.01"))
     text = plan(df)
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"):
         assert marker not in text

@@ -48,3 +48,31 @@ def test_fetch_records_status_and_failure_kind(spark, scratch):
     assert ("tiers", None, "connection") in kinds and ("nodes", 503, "http") in kinds
     assert ("backends", None, "unexpected") in kinds and ("servers", 200, None) in kinds
     assert stored.select("request_id").distinct().count() == stored.count() == 11
+
+
+def long_answers(route, start_ms, end_ms):
+    """Answers made up for the test, two of which fill a batch."""
+    return 200, route + " " * 2_500_000
+
+
+def test_long_responses_leave_in_parts_and_none_is_lost(spark):
+    requests = spark.range(7).selectExpr("concat('/r', id) AS route").coalesce(1)
+    got = fetch_payloads(requests, long_answers).selectExpr("route", "trim(body) AS body", "http_status").collect()
+    assert sorted(tuple(r) for r in got) == [(f"/r{i}", f"/r{i}", 200) for i in range(7)]
+
+
+def test_a_request_has_one_time_range(monkeypatch):
+    import io
+    import urllib.request
+
+    from apmlake.sources.fetch import HttpTransport
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    sent = []
+    monkeypatch.setattr(urllib.request, "urlopen", lambda req, timeout: sent.append(req.full_url) or Answer(b"[]"))
+    transport = HttpTransport("https://controller.example")
+    for route in ("/events?time-range-type=BEFORE_NOW&duration-in-mins=60", "/events"):
+        assert transport(route, 1, 2) == (200, "[]")
+    assert [url.count("time-range-type=") for url in sent] == [1, 1]

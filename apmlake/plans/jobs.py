@@ -18,6 +18,7 @@ from apmlake.operators import availability as av
 from apmlake.operators import events as ev
 from apmlake.operators import inventory as inv
 from apmlake.operators import licenses as lic
+from apmlake.operators import overview
 from apmlake.operators import report as rep
 from apmlake.operators import slices as sl
 from apmlake.operators import snapshots as snap
@@ -403,6 +404,13 @@ def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
     return rep.extraction_summary({n: _t(spark, root, n) for n in SUMMARY_TABLES})
 
 
+def application_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One line per application: its size, servers, failing requests, open violations and events."""
+    return overview.application_overview(*[_t(spark, root, name) for name in (
+        "applications", "tiers", "nodes", "servers", "business_transactions", "backends", "health_rules",
+        "snapshots", "violations", "app_events")])
+
+
 def report_info_manifest(spark: SparkSession, root: str, app_ids=None,
                          run_time: str = "2026-03-15 00:00:00") -> DataFrame:
     """The Info table of a report run over the selected applications, written

@@ -1,26 +1,29 @@
-"""Score texts by a language model: bits predicted from hashed contexts and mixed online.
+"""Score texts by a language model: bits predicted from counted contexts and mixed online.
 
 The model reads a text as its lower-case words, each followed by a space, and an end
 mark. Three contexts (the last two bytes, the last four, the word so far) each predict
-the next bit from counts over the training documents, kept in hashed tables of fixed
-size. The predictions are mixed in the logistic domain by weights that the bit's place
-in its byte selects. The weights are adapted while a text is read, from what has been
-read, so the bits' probabilities multiply to the probability of the text.
+the next bit from counts over the training documents. Every context has counts of its
+own, so the model grows with the corpus. The counts are cut into spans of the contexts'
+hashes; a task holds one span and answers for what each block of texts asks of it. The
+predictions are mixed in the logistic domain by weights that the bit's place in its byte
+selects. The weights are adapted while a text is read, from what has been read, so the
+bits' probabilities multiply to the probability of the text.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apmlake.llm.common import (BYTE_CODES, LOWER, NOT_SPACE, find_words, hash_words, map_batches,
-                                read_table, stored, text_slices)
+from apmlake.llm import common
+from apmlake.llm.common import (BASE, BYTE_CODES, LOWER, NOT_SPACE, _mix, find_words, hash_words, map_batches,
+                                read_table, stored, table_bytes, text_slices)
+from apmlake.session import ship_by_value
 
-# A table has 2^18 lines of 16 places, one for each value of half a byte.
-LINE_BITS = 18
-PLACES = 16 << LINE_BITS
 CONTEXTS = 3
 # Log-odds are kept in steps of 1/12, up to about 10.
 STEPS_PER_UNIT = 12
@@ -31,15 +34,17 @@ FIRST_WEIGHT, RATE = 0.4, 0.01
 PRIOR = 0.3
 # The counts of so many of the most frequent words are sent to every task; the rest are joined.
 FREQUENT_WORDS = 1 << 19
-PART_PLACES = 1 << 16
 MERGE_WORDS = 3_000_000
 END = np.uint64(0)
-# Odd factors and byte codes for hashes of 32 bits.
-ODD, SECOND_ODD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
-SHORT_CODES = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
-# Texts of about so many bytes are scored side by side.
-GROUP_BYTES = 3_000_000
+# Texts of about so many bytes are counted and scored side by side.
+GROUP_BYTES = 4_000_000
+# There is one span of contexts for about so many bytes of text.
+SPAN_BYTES = 4_000_000
 
+COUNTED = ("row_id long, doc_id long, held_out boolean, text string, block long, word long, n long, "
+           "span long, keys binary, counts binary")
+SCORED = ("row_id long, doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, "
+          "n_frequent long, log_frequent double, rare array<long>")
 
 
 def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,116 +64,178 @@ def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return stream, np.append(0, after[marks] + 1), hash_words(data, starts, ends), first_words
 
 
-def context_places(stream: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Where each table counts each half byte in its context: (contexts, bytes, 2)."""
-    last = np.zeros((4, len(stream)), np.uint32)
+def context_keys(stream: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Every byte in each of its contexts: (contexts, bytes).
+
+    A key is 56 bits of the context's hash, then the byte itself.
+    """
+    last = np.zeros((4, len(stream)), np.uint64)
     for back in range(1, 5):
         last[back - 1, back:] = stream[:-back]
         for early in range(back):
             at = borders[:-1] + early
             last[back - 1, at[at < borders[1:]]] = 0
-    two = last[0] | last[1] << np.uint32(8)
-    four = two | last[2] << np.uint32(16) | last[3] << np.uint32(24)
+    two = last[0] | last[1] << np.uint64(8)
+    four = two | last[2] << np.uint64(16) | last[3] << np.uint64(24)
     # The word so far: a running sum of its bytes' codes, from the last space on.
     ends = np.union1d(np.flatnonzero((stream == 32) | (stream == 10)) + 1, [len(stream)])
     starts = np.concatenate([[0], ends[:-1]])
     lengths = ends - starts
-    place = np.arange(len(stream), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
-    codes = SHORT_CODES[stream] * np.cumprod(np.full(int(lengths.max(initial=1)), ODD, np.uint32), dtype=np.uint32)[place]
-    before = np.cumsum(codes, dtype=np.uint32) - codes
+    place = np.arange(len(stream)) - np.repeat(starts, lengths)
+    codes = BYTE_CODES[stream] * np.cumprod(np.full(int(lengths.max(initial=1)), BASE))[place]
+    before = np.cumsum(codes) - codes
     word = before - np.repeat(before[starts], lengths)
-    out = np.empty((CONTEXTS, len(stream), 2), np.int32)
-    high, low = (stream >> 4).astype(np.uint32), stream & 15
-    line_start = np.uint32((1 << 32) - 16)
-    for places, value in zip(out, (two, four, word)):
-        line = (value + np.uint32(1)) * ODD
-        line ^= line >> np.uint32(15)
-        line *= SECOND_ODD
-        line ^= line >> np.uint32(13)
-        places[:, 0] = (((line * ODD) >> np.uint32(28 - LINE_BITS)) & line_start) + high
-        line = (line + high + np.uint32(1)) * SECOND_ODD
-        places[:, 1] = ((line >> np.uint32(28 - LINE_BITS)) & line_start) + low
-    return out
-
-
-def bit_odds(counts: np.ndarray) -> np.ndarray:
-    """For every place, the log-odds of its half byte's four bits, each given those before it.
-
-    One 32-bit number holds the four, as signed bytes in steps of 1/12.
+    keys = np.empty((CONTEXTS, len(stream)), np.uint64)
+    for own, value, code in zip(keys, (two, four, word), BYTE_CODES):
+        own[:] = _mix(value + code) & np.uint64(2 ** 64 - 256) | stream
+    return keys
+
+
+def count_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of sorted ``keys``, and how often each occurs."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def find_places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place in ``known`` of every value of ``wanted``; ``known`` has each of them once."""
+    found = np.zeros(len(wanted), np.int32)
+    open_known, open_wanted = np.arange(len(known), dtype=np.int32), None
+    shift = np.uint64(64 - (2 * len(known)).bit_length())
+    # A value whose slot another one took is placed in the next table.
+    for code in BYTE_CODES:
+        slots = lambda values: (values * (code | np.uint64(1))) >> shift
+        table = np.zeros(1 << (64 - int(shift)), np.int32)
+        own = slots(known[open_known])
+        table[own] = open_known
+        open_known = open_known[table[own] != open_known]
+        if open_wanted is None:
+            found = table[slots(wanted)]
+            open_wanted = np.flatnonzero(known[found] != wanted)
+        else:
+            found[open_wanted] = table[slots(wanted[open_wanted])]
+            open_wanted = open_wanted[known[found[open_wanted]] != wanted[open_wanted]]
+        if not len(open_wanted):
+            return found
+    found[open_wanted] = np.searchsorted(known, wanted[open_wanted])
+    return found
+
+
+def bit_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every key, the log-odds of its byte's eight bits, each given those before it.
+
+    ``keys`` are sorted, each once. One 64-bit number holds the eight, as signed bytes
+    in steps of 1/12.
     """
-    odds = np.empty((len(counts), 4), np.int8)
-    counts = counts.astype(np.float32).reshape(-1, 16)
-    for bit in range(4):
-        # Halve the values that are still possible: the own half against the other.
-        width = 8 >> bit
-        sums = counts.reshape(len(counts), -1, width).sum(axis=2)
-        other = sums.reshape(len(counts), -1, 2)[:, :, ::-1].reshape(sums.shape)
-        step = np.clip(np.round(np.log((sums + PRIOR) / (other + PRIOR)) * STEPS_PER_UNIT), -127, 127)
-        odds[:, bit] = np.repeat(step.astype(np.int8), width, axis=1).ravel()
-    return odds.view(np.int32).ravel()
-
-
-def count_corpus(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(word, n) of the training texts' words and end marks, and the log-odds tables.
-
-    Each task sums its own counts first. Parts of the tables are then summed as they
-    arrive, so no task holds more than its share of the tables.
+    odds = np.empty((len(keys), 8), np.int8)
+    sums = []
+    for open_bits in range(8, -1, -1):
+        # All bytes of the context that begin with the same bits stand together.
+        lengths = count_sorted(keys >> np.uint64(open_bits))[1]
+        starts = np.cumsum(lengths) - lengths
+        sums.append(np.repeat(np.add.reduceat(counts, starts), lengths))
+    for bit in range(8):
+        own, both = sums[bit + 1], sums[bit]
+        step = np.log((own + PRIOR) / (both - own + PRIOR)) * STEPS_PER_UNIT
+        odds[:, bit] = np.clip(np.round(step), -127, 127)
+    return odds.view(np.int64).ravel()
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], n * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def count_corpus(rows: DataFrame, span_bits: int) -> DataFrame:
+    """Three kinds of rows, with null in each other's columns.
+
+    Texts with the block they belong to; (word, n) of the training texts' words and end
+    marks, summed per task; and for each block and span the keys that the block's texts
+    have in their contexts, with the counts of those in training texts.
     """
+    names = [x.split()[0] for x in COUNTED.split(", ")]
+    types = dict(zip(names, [pa.int64(), pa.int64(), pa.bool_(), pa.string(), *[pa.int64()] * 4, pa.binary(), pa.binary()]))
+
+    def filled(**columns):
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns[x].cast(types[x]) if x in columns else pa.nulls(size, types[x]) for x in names], names)
+
     def count(batches):
-        counts = np.zeros((CONTEXTS, PLACES), np.uint32)
-        words, numbers, rows = [], [], 0
+        words, numbers, ends = [], [], 0
 
         def merge():
             every, which = np.unique(np.concatenate(words), return_inverse=True)
-            total = np.bincount(which, np.concatenate(numbers), len(every)).astype(np.int64)
-            return [every], [total]
+            return [every], [np.bincount(which, np.concatenate(numbers), len(every)).astype(np.int64)]
+
+        def spans(block, keys, held):
+            every, total = count_sorted(np.sort(np.concatenate(keys)))
+            some, n = count_sorted(np.sort(np.concatenate(held)))
+            total[np.searchsorted(every, some)] -= n
+            own = every >> np.uint64(64 - span_bits) if span_bits else np.zeros(len(every), np.uint64)
+            present, sizes = count_sorted(own)
+            cuts = np.append(0, np.cumsum(sizes))
+            packed = [(pack(np.diff(every[a:b], prepend=np.uint64(0))), pack(total[a:b].astype(np.uint32))) for a, b in zip(cuts[:-1], cuts[1:])]
+            return filled(block=pa.array(np.full(len(present), block)), span=pa.array(present.astype(np.int64)),
+                          keys=pa.array([x[0] for x in packed], pa.binary()), counts=pa.array([x[1] for x in packed], pa.binary()))
 
         for batch in batches:
+            keys, held, waiting, first = [], [], 0, 0
+            unused = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             for row, end, data, offsets in text_slices(batch.column("text")):
-                stream, borders, hashes, _ = word_stream(data, offsets)
-                some, n = np.unique(hashes, return_counts=True)
+                stream, borders, hashes, first_words = word_stream(data, offsets)
+                apart = unused[row:end]
+                some, n = np.unique(hashes[~np.repeat(apart, np.diff(first_words))], return_counts=True)
                 words.append(some)
                 numbers.append(n)
-                rows += end - row
+                ends += int((~apart).sum())
                 if sum(map(len, words)) > MERGE_WORDS:
                     words, numbers = merge()
-                for table, places in zip(counts, context_places(stream, borders)):
-                    np.add.at(table, places.ravel(), np.uint32(1))
-        if rows:
+                own = context_keys(stream, borders)
+                keys.append(own.ravel())
+                held.append(own[:, np.repeat(apart, np.diff(borders))].ravel())
+                waiting += len(stream)
+                if waiting >= GROUP_BYTES or end == batch.num_rows:
+                    block = batch.column("row_id")[first].as_py()
+                    texts = {x: batch.column(x).slice(first, end - first) for x in ("row_id", "doc_id", "held_out", "text")}
+                    yield filled(**texts, block=pa.array(np.full(end - first, block)))
+                    yield spans(block, keys, held)
+                    keys, held, waiting, first = [], [], 0, end
+        if ends:
             words, numbers = merge()
-            every, total = np.append(words[0], END), np.append(numbers[0], rows)
+            every, total = np.append(words[0], END), np.append(numbers[0], ends)
             for at in range(0, len(every), 100_000):
-                part = every[at:at + 100_000].view(np.int64)
-                blank = pa.nulls(len(part), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[at:at + 100_000]), blank, pa.nulls(len(part), pa.binary())],
-                                                 ["word", "n", "part", "counts"])
-            for number, part in enumerate(counts.reshape(-1, PART_PLACES)):
-                packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([number], pa.int32()), pa.array([packed], pa.binary())],
-                                                 ["word", "n", "part", "counts"])
-
-    def add_up(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, packed in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                part = np.frombuffer(pa.decompress(packed.as_py(), 4 * PART_PLACES, codec="zstd", asbytes=True), np.uint32)
-                sums[number] = sums.get(number, 0) + part.astype(np.int64)
-        for number, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bit_odds(total).tobytes()])], ["part", "odds"])
-
-    counted = stored(map_batches(docs.select("text"), count, "word long, n long, part int, counts binary"), "corpus-counts")
-    words = counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
-    parts = counted.where("part is not null").select("part", "counts").repartition("part")
-    tables = np.zeros((CONTEXTS * PLACES // PART_PLACES, PART_PLACES), np.int32)
-    for x in map_batches(parts, add_up, "part int, odds binary").collect():
-        tables[x["part"]] = np.frombuffer(x["odds"], np.int32)
-    return stored(words, "word-counts"), tables.reshape(CONTEXTS, PLACES)
-
-
-def mixed_scores(places: np.ndarray, sizes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+                yield filled(word=pa.array(every[at:at + 100_000].view(np.int64)), n=pa.array(total[at:at + 100_000]))
+
+    return stored(map_batches(rows, count, COUNTED), "corpus-counts")
+
+
+def context_odds(counted: DataFrame) -> DataFrame:
+    """(block, span, odds): the log-odds of each block's keys in each span, in the keys' order."""
+    def rate(table):
+        keys = [np.cumsum(unpack(x.as_py(), np.uint64)) for x in table["keys"]]
+        counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in table["counts"]])
+        every = count_sorted(np.sort(np.concatenate(keys)))[0]
+        places = [np.searchsorted(every, x) for x in keys]
+        odds = bit_odds(every, np.bincount(np.concatenate(places), counts, len(every)))
+        return pa.table([table["block"], table["span"], pa.array([pack(odds[x]) for x in places], pa.binary())], ["block", "span", "odds"])
+
+    ship_by_value(common, sys.modules[__name__])
+    asked = counted.where("span is not null").select("block", "span", "keys", "counts")
+    return asked.groupBy("span").applyInArrow(rate, "block long, span long, odds binary")
+
+
+def mixed_scores(places: np.ndarray, sizes: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """Log10 probability of every row, all rows side by side, one block of bytes after another.
 
-    ``places`` are the rows' context places, one row after the other, and ``sizes`` their bytes.
+    ``places`` tell where in ``odds`` each byte stands for each of its contexts, one row
+    after the other, and ``sizes`` are the rows' bytes.
     """
     order = np.argsort(-sizes, kind="stable")
     begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
@@ -180,7 +247,7 @@ def mixed_scores(places: np.ndarray, sizes: np.ndarray, tables: np.ndarray) -> n
         full = int(np.searchsorted(-sizes, -(done + BLOCK), "right"))
         ended = done + block >= sizes[full:rows]
         at[:, full:][ended] = 0
-        steps = [table[place[at]].reshape(BLOCK, -1).view(np.int8).astype(np.float32) for table, place in zip(tables, places)]
+        steps = [odds[place[at]].view(np.int8).astype(np.float32) for place in places]
         weight = weights[:, :rows].reshape(CONTEXTS, -1)
         wrong = steps[0] * weight[0]
         for step, own in zip(steps[1:], weight[1:]):
@@ -210,34 +277,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     often as they occur. Without training rows every bit and word is equally likely.
     Only doc_id, text and the columns of ``held_out`` are read.
     """
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    counts, tables = count_corpus(rows.where("not held_out"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    counted = count_corpus(rows, (table_bytes(docs, "text") // SPAN_BYTES).bit_length())
+    counts = stored(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     frequent, least = _frequent_words(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((tables, *frequent))
-
-    def score(batches):
-        tables, known, logs = sent.value
-        for batch in batches:
-            places, sizes, rows, waiting, first = [], [], [], 0, 0
-            for row, end, data, offsets in text_slices(batch.column("text")):
-                stream, borders, hashes, first_words = word_stream(data, offsets)
-                places.append(context_places(stream, borders))
-                sizes.append(np.diff(borders))
-                rows.append(_word_counts(hashes, first_words, known, logs))
-                waiting += len(stream)
-                if waiting >= GROUP_BYTES or end == batch.num_rows:
-                    scores = mixed_scores(np.concatenate(places, axis=1), np.concatenate(sizes), tables)
-                    columns = [pa.concat_arrays(x) for x in zip(*rows)]
-                    yield pa.RecordBatch.from_arrays([
-                        *(batch.column(x).slice(first, end - first) for x in ("row_id", "doc_id", "held_out")),
-                        pa.array(np.concatenate(sizes)), pa.array(scores), *columns,
-                    ], ["row_id", "doc_id", "held_out", "n_bytes", "score", "n_tokens", "n_frequent", "log_frequent", "rare"])
-                    places, sizes, rows, waiting, first = [], [], [], 0, end
-
-    schema = ("row_id long, doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, "
-              "n_frequent long, log_frequent double, rare array<long>")
-    scored = stored(map_batches(rows.withColumn("row_id", F.monotonically_increasing_id()), score, schema), "scored-texts")
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def score(texts, answers):
+        known, logs = sent.value
+        texts = texts.combine_chunks()
+        keys, sizes, rows = [], [], []
+        for _, _, data, offsets in text_slices(texts["text"].combine_chunks()):
+            stream, borders, hashes, first_words = word_stream(data, offsets)
+            keys.append(context_keys(stream, borders))
+            sizes.append(np.diff(borders))
+            rows.append(_word_counts(hashes, first_words, known, logs))
+        keys, sizes = np.concatenate(keys, axis=1), np.concatenate(sizes)
+        odds = np.concatenate([unpack(x.as_py(), np.int64) for x in answers.sort_by("span")["odds"]])
+        every = count_sorted(np.sort(keys.ravel()))[0]
+        places = find_places(every, keys.ravel()).reshape(keys.shape)
+        return pa.table([
+            *(texts[x] for x in ("row_id", "doc_id", "held_out")), pa.array(sizes), pa.array(mixed_scores(places, sizes, odds)),
+            *(pa.concat_arrays(x) for x in zip(*rows)),
+        ], ["row_id", "doc_id", "held_out", "n_bytes", "score", "n_tokens", "n_frequent", "log_frequent", "rare"])
+
+    texts = counted.where("row_id is not null").select("block", "row_id", "doc_id", "held_out", "text")
+    scored = stored(texts.groupBy("block").cogroup(context_odds(counted).groupBy("block")).applyInArrow(score, SCORED), "scored-texts")
     rare = scored.select("row_id", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
     rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     ends = counts.where(F.col("word") == int(END)).select("n").first()

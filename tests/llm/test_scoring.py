@@ -5,13 +5,15 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from apmlake.llm import scoring
-from apmlake.llm.scoring import context_places, mixed_scores, score_texts
+from apmlake.llm.common import text_slices
+from apmlake.llm.scoring import context_keys, mixed_scores, score_texts
 
 
 def tokens(text):
@@ -53,15 +55,39 @@ def test_base_scores_and_held_out_gain(spark, monkeypatch, frequent):
 
 def test_scores_are_probabilities():
     """All texts of one byte before the end, given the same start, share at most a probability of one."""
-    counts = np.random.default_rng(1).integers(0, 40, (scoring.CONTEXTS, scoring.PLACES))
-    tables = np.stack([scoring.bit_odds(x) for x in counts])
     start = np.frombuffer(b"some start ", np.uint8)
+    streams = [start, *(np.append(start, np.uint8(b)) for b in range(256))]
+    keys = np.unique(np.concatenate([context_keys(x, np.array([0, len(x)])).ravel() for x in streams]))
+    odds = scoring.bit_odds(keys, np.random.default_rng(1).integers(0, 40, len(keys)))
     def score(stream):
         borders = np.array([0, len(stream)])
-        return 10 ** mixed_scores(context_places(stream, borders), np.diff(borders), tables)[0]
+        return 10 ** mixed_scores(np.searchsorted(keys, context_keys(stream, borders)), np.diff(borders), odds)[0]
     assert math.isclose(sum(score(np.append(start, np.uint8(b))) for b in range(256)), score(start), rel_tol=1e-3)
 
 
+def test_contexts_stay_apart_as_the_corpus_grows():
+    """However many contexts there are, hardly any two share their counts."""
+    for n in (10_000, 1_000_000):
+        words = [b"%x " % (i * 2654435761 % 2 ** 32) for i in range(n)]
+        stream = np.frombuffer(b"".join(words), np.uint8)
+        contexts = {word[:i] for word in words for i in range(len(word))}
+        found = np.unique(context_keys(stream, np.array([0, len(stream)]))[2] >> np.uint64(8))
+        assert len(found) == len(contexts)
+
+
+def test_spans_and_blocks_do_not_change_scores(spark, monkeypatch):
+    draw = random.Random(13)
+    docs = [(i, " ".join(draw.choice("red green blue small large".split()) + str(draw.randint(0, 99)) for _ in range(60))) for i in range(90)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    scores = lambda: {x.doc_id: x.score for x in score_texts(table, F.col("doc_id") % 7 == 2).collect()}
+    whole = scores()
+    monkeypatch.setattr(scoring, "SPAN_BYTES", 5000)
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(scoring, "text_slices", partial(text_slices, size=1000))
+    cut = scores()
+    assert len(whole) == len(docs) and all(math.isclose(whole[x], cut[x], rel_tol=1e-5) for x in whole)
+
+
 def test_without_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0

@@ -4,6 +4,7 @@ Addresses and numbers are found by pattern. A word can reveal them too: a name t
 nearly always stands beside one e-mail address tells who it is, with the address
 masked. How much a word reveals is its pointwise mutual information with the value,
 counted over the whole corpus, as a share of the value's own information content.
+Such a word is marked wherever it stands, also far from the value.
 Everything runs as built-in expressions.
 """
 
@@ -57,11 +58,11 @@ def _parts(kind: str, text: Column) -> Column:
 
 
 def find_values(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, values): rows has row_id and doc_id of every document; values has
+    """(rows, values): rows has row_id, doc_id and text of every document; values has
     row_id, kind, first, last, value and the text right before and after it."""
     text = F.translate(F.coalesce("text", F.lit("")), MARK, OTHER)
     parts = F.concat(*(_parts(kind, text) for kind in KINDS))
-    cut = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", parts.alias("parts")), "text-parts")
+    cut = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", parts.alias("parts")), "text-parts")
     each = cut.where(F.size("parts") > len(KINDS)).select("row_id", F.explode("parts").alias("part")).select("row_id", "part.*")
     order = Window.partitionBy("row_id", "kind").orderBy("place")
     placed = each.select(
@@ -72,7 +73,7 @@ def find_values(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     for kind in KINDS:
         valid = F.when(F.col("kind") == kind, _passes(kind, F.col("value"))).otherwise(valid)
     values = placed.where(F.col("value").isNotNull()).where(valid)
-    return cut.select("row_id", "doc_id"), stored(values.withColumn("last", F.col("first") + F.col("size")).drop("size"), "personal-values")
+    return cut.select("row_id", "doc_id", "text"), stored(values.withColumn("last", F.col("first") + F.col("size")).drop("size"), "personal-values")
 
 
 def _context_words(values: DataFrame) -> DataFrame:
@@ -110,24 +111,41 @@ def disclosing_words(docs: DataFrame, values: DataFrame, near: DataFrame, disclo
     return rated.select("kind", "value", "word_id", (given / information).alias("share")).where(F.col("share") >= disclosure)
 
 
+def _places_of_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """(row_id, first, last) for every place in the texts of ``rows`` where a word of ``words`` (word_id) stands."""
+    own = F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}{3,}"), F.lit(0)), lambda x: F.xxhash64(F.lower(x)))
+    each = rows.select("row_id", F.explode(F.array_distinct(own)).alias("word_id"))
+    holders = stored(each.join(words, "word_id").groupBy("row_id").agg(F.collect_set("word_id").alias("sought")), "rows-with-terms")
+    runs = F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}+|[^\p{L}]+"), F.lit(0)), lambda x: F.struct(
+        F.length(x).alias("size"), F.array_contains("sought", F.xxhash64(F.lower(x))).alias("found")))
+    pieces = rows.join(holders, "row_id").select("row_id", F.posexplode(runs).alias("place", "run"))
+    last = F.sum("run.size").over(Window.partitionBy("row_id").orderBy("place"))
+    return pieces.select("row_id", (last - F.col("run.size")).alias("first"), last.alias("last"), "run.found").where("found").drop("found")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row of ``docs``, which has doc_id and text.
 
     A span has kind, first and last (characters, end exclusive). Kinds are email, ip,
-    card and phone, and ``term`` for a word beside a value that it discloses. Spans are
-    sorted by kind as listed, then place. Null and empty texts have none; repeated rows
+    card and phone, and ``term`` for a word that discloses a value, wherever it stands
+    outside the values themselves. Spans are sorted by kind as listed, then place. Null and empty texts have none; repeated rows
     give repeated results. Columns other than doc_id and text are ignored.
     """
     rows, values = find_values(docs)
     near = stored(_context_words(values), "context-words")
-    revealing = stored(disclosing_words(docs, values, near).select("kind", "value", "word_id"), "disclosing-words")
-    terms = near.join(revealing, ["kind", "value", "word_id"]).select("row_id", F.lit("term").alias("kind"), "first", "last").distinct()
-    spans = values.select("row_id", "kind", "first", "last").unionAll(terms)
+    revealing = stored(disclosing_words(docs, values, near).select("word_id").distinct(), "disclosing-words")
+    terms = _places_of_words(rows, revealing).select("row_id", F.lit("term").alias("kind"), "first", "last")
+    # A word inside a value is masked with it.
+    is_term = F.col("kind") == "term"
+    before = Window.partitionBy("row_id").orderBy("first", is_term).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.coalesce(F.max(F.when(~is_term, F.col("last"))).over(before), F.lit(0))
+    spans = values.select("row_id", "kind", "first", "last").unionAll(terms).withColumn("covered", covered)
+    spans = spans.where(~is_term | (F.col("covered") <= F.col("first")))
     place = F.array_position(F.array(*map(F.lit, [*KINDS, "term"])), F.col("kind"))
     listed = spans.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct(
         place.alias("place"), F.col("first").cast("long").alias("first"), F.col("last").cast("long").alias("last"), "kind"))).alias("spans"))
     none = F.array().cast(listed.schema["spans"].dataType)
-    return rows.join(listed, "row_id", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+    return rows.drop("text").join(listed, "row_id", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -56,5 +56,15 @@ def test_disclosing_words_and_redaction(spark):
         assert "example" not in rows[doc].clean and "zebulon" not in rows[doc].clean and " at [email] today " in rows[doc].clean
 
 
+def test_disclosing_words_far_from_the_value(spark):
+    filler = "red green blue small large round flat " * 20
+    docs = [(i, f"Letter {i}: write to zebulon at zeb@example.org today {filler} yours, Zebulon") for i in range(30)]
+    docs += [(100, f"{filler} ask zebulon"), (101, filler)] + [(200 + i, filler) for i in range(1500)]
+    found = {x.doc_id: x.spans for x in find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    terms = {doc: [text[s.first:s.last] for s in found[doc] if s.kind == "term"] for doc, text in docs}
+    assert all("zebulon" in terms[i] and "Zebulon" in terms[i] for i in range(30))
+    assert terms[100] == ["zebulon"] and not terms[101]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

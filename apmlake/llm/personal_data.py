@@ -28,9 +28,9 @@ KINDS = tuple(PATTERNS)
 
 # Words within so many characters of a value are its context.
 CONTEXT = 48
-# A word is disclosing from this share of the value's information on, if seen in so many different contexts.
+# A word is disclosing from this share of the value's information on, if it stands beside so many mentions.
 DISCLOSURE = 0.9
-MIN_CONTEXTS = 3
+MIN_MENTIONS = 3
 MARK, OTHER = "\x00", "\x01"
 
 
@@ -77,7 +77,7 @@ def find_values(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _context_words(values: DataFrame) -> DataFrame:
-    """One row per whole word near each value: its place and its lower-case form."""
+    """One row per whole word near each mention of a value: the mention's place and the lower-case word's hash."""
     def words(side: str, start: Column, cut: Column) -> Column:
         runs = F.regexp_extract_all(side, F.lit(r"\p{L}+|[^\p{L}]+"), F.lit(0))
         spans = F.transform(runs, lambda x, i: F.struct(
@@ -89,23 +89,21 @@ def _context_words(values: DataFrame) -> DataFrame:
     full = lambda side: F.length(side) == CONTEXT
     near = F.concat(words("before", F.col("first") - F.length("before"), lambda i, n: full("before") & (i == 0)),
                     words("after", F.col("last"), lambda i, n: full("after") & (i == n - 1)))
-    context = F.xxhash64("before", "after").alias("context")
-    each = values.select("row_id", "kind", "value", "first", context, F.explode(near).alias("near"))
-    return each.select("row_id", "kind", "value", F.col("first").alias("mention"), "context", F.col("near.first").alias("first"),
-                       (F.col("near.first") + F.col("near.size")).alias("last"), "near.word", F.xxhash64("near.word").alias("word_id"))
+    each = values.select("row_id", "kind", "value", "first", F.explode(near).alias("near"))
+    return each.select("row_id", "kind", "value", F.col("first").alias("mention"), F.xxhash64("near.word").alias("word_id"))
 
 
 def disclosing_words(docs: DataFrame, values: DataFrame, near: DataFrame, disclosure: float = DISCLOSURE,
-                     min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                     min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """(kind, value, word_id, share): words that reveal a value, and how much of its information they give."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) >= 3")
     seen = stored(words.groupBy(F.xxhash64("word").alias("word_id")).agg(F.count("*").alias("n_word")), "word-counts")
     total = seen.agg(F.coalesce(F.sum("n_word"), F.lit(0))).first()[0]
     mentions = values.groupBy("kind", "value").agg(F.count("*").alias("n_value"))
-    # Counted per context first, so that a value in very many places is summed in parts.
-    together = near.groupBy("kind", "value", "word_id", "context").agg(F.count("*").alias("n"))
-    together = together.groupBy("kind", "value", "word_id").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts"))
-    rated = together.where(F.col("n_contexts") >= min_contexts).join(seen, "word_id").join(mentions, ["kind", "value"])
+    # Counted per mention first, so that a value in very many places is summed in parts.
+    together = near.groupBy("kind", "value", "word_id", "row_id", "mention").agg(F.count("*").alias("n"))
+    together = together.groupBy("kind", "value", "word_id").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_mentions"))
+    rated = together.where(F.col("n_mentions") >= min_mentions).join(seen, "word_id").join(mentions, ["kind", "value"])
     information = F.log2(F.lit(float(total + 1)) / F.col("n_value"))
     given = information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_word")))
     return rated.select("kind", "value", "word_id", (given / information).alias("share")).where(F.col("share") >= disclosure)

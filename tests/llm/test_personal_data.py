@@ -66,5 +66,14 @@ def test_disclosing_words_far_from_the_value(spark):
     assert terms[100] == ["zebulon"] and not terms[101]
 
 
+def test_disclosing_words_in_a_repeated_footer(spark):
+    filler = "red green blue small large round flat " * 20
+    docs = [(i, f"{filler}\nThis page is kept by zebulon, zeb@example.org, since the start of the site.") for i in range(40)]
+    docs += [(100 + i, f"{filler} page of the site") for i in range(300)]
+    found = {x.doc_id: x.spans for x in find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for doc, text in docs:
+        assert ("zebulon" in [text[s.first:s.last] for s in found[doc] if s.kind == "term"]) == (doc < 100)
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -12,32 +12,37 @@ from pyspark.sql import functions as F
 from apmlake.llm.common import read_table, stored
 
 MIN_SITES = 5
+# Lines of more words than this don't repeat by chance: two sites are enough.
+LONG_WORDS, LONG_MIN_SITES = 50, 2
 # Lines of fewer words repeat by chance.
 MIN_WORDS = 3
 # Estimates this far from the threshold, as a share of it, are settled by exact counts.
 NEAR = 0.2
 
 
-def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def shared_lines(lines: DataFrame) -> DataFrame:
     """(line, sites) for the lines on at least ``min_sites`` different sites.
 
-    ``lines`` has line (a hash) and site; a null site doesn't count as one.
+    ``lines`` has line (a hash), site and min_sites, which is the same wherever a line
+    stands; a null site doesn't count as one.
     """
+    least = F.col("min_sites")
     # Fewer rows than the threshold can't hold enough sites: most lines end here.
-    often = stored(lines.where("site is not null").groupBy("line").count().where(F.col("count") >= min_sites), "line-counts")
+    often = stored(lines.where("site is not null").groupBy("line", "min_sites").count().where(F.col("count") >= least), "line-counts")
     rows = stored(lines.where("site is not null").join(often.select("line"), "line"), "frequent-lines")
-    spread = stored(rows.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line-spread")
-    margin = 1 + NEAR * min_sites
-    near = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = rows.join(near, "line").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    return spread.where(F.col("sites") > min_sites + margin).unionAll(exact.where(F.col("sites") >= min_sites))
+    spread = stored(rows.groupBy("line", "min_sites").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line-spread")
+    margin = 1 + NEAR * least
+    near = spread.where(F.abs(F.col("sites") - least) <= margin).select("line")
+    exact = rows.join(near, "line").groupBy("line", "min_sites").agg(F.count_distinct("site").alias("sites"))
+    return spread.where(F.col("sites") > least + margin).unionAll(exact.where(F.col("sites") >= least)).select("line", "sites")
 
 
 def remove_repeated_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
                           min_words: int = MIN_WORDS) -> DataFrame:
     """(row, text, n_lines, n_removed): each row of ``docs`` as a struct, and its text without shared lines.
 
-    A line of at least ``min_words`` words that stands on ``min_sites`` or more sites
+    A line of at least ``min_words`` words that stands on ``min_sites`` or more sites,
+    or one of over 50 words that stands on two or more,
     stays only at its first place, by doc_id and then position; white space around
     it doesn't matter. All other lines, and the text of documents without shared
     lines, stay as they are. A null text stays null. Rows with equal doc_id and text
@@ -45,9 +50,11 @@ def remove_repeated_lines(docs: DataFrame, site: str = "source", min_sites: int
     """
     parts = docs.select("doc_id", F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     trimmed = F.trim(F.regexp_replace("text", r"\s+$", ""))
-    lines = stored(parts.where(F.size(F.split(trimmed, r"\s+")) >= min_words)
-                   .select("doc_id", "site", "place", F.xxhash64(trimmed).alias("line")), "lines")
-    shared = stored(shared_lines(lines, min_sites), "shared-lines")
+    n_words = F.size(F.split(trimmed, r"\s+"))
+    least = F.when(n_words > LONG_WORDS, min(min_sites, LONG_MIN_SITES)).otherwise(min_sites)
+    lines = stored(parts.where(n_words >= min_words)
+                   .select("doc_id", "site", "place", F.xxhash64(trimmed).alias("line"), least.alias("min_sites")), "lines")
+    shared = stored(shared_lines(lines), "shared-lines")
     found = stored(lines.join(shared, "line").select("line", F.struct("doc_id", "place").alias("at")), "shared-places")
     # Stored, so that the join below stands alone and a very common line can be split over tasks.
     first = stored(found.groupBy("line").agg(F.min("at").alias("first")), "first-places")

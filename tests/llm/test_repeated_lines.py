@@ -31,6 +31,14 @@ def test_matches_plain_count(spark, min_sites):
     assert {x.doc_id: x.text for x in found} == expected and len(found) == len(docs)
 
 
+def test_long_lines_need_two_sites(spark):
+    passage = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, local = passage("long", 51), passage("short", 50), passage("local", 51)
+    docs = [(i, f"{long}\n{short}\nown {i}", f"s{i % 2}") for i in range(40)] + [(100 + i, f"{local}\nown {i}", "s0") for i in range(40)]
+    found = {x.doc_id: x.text for x in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string, source string")).select("row.doc_id", "text").collect()}
+    assert found == {doc: text if doc in (0, *range(100, 140)) else f"{short}\nown {doc}" for doc, text, _ in docs}
+
+
 def test_columns_stay(spark):
     line = "a passage that all sites share"
     docs = spark.createDataFrame([(i, f"{line}\nown {i}", "en", f"s{i}", 99) for i in range(6)], "doc_id long, text string, lang string, source string, n_chars long")

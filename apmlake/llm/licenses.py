@@ -7,6 +7,8 @@ pieces that follow each other are chained into the part of a notice they cover.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,16 +26,53 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Opening sentences of the licences' own notices.
+# Opening sentences of the licences' own notices. Words in braces tell a licence from its
+# relatives: a notice is only found where each such group stands unbroken.
 NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files (the Software), to deal in the Software without restriction",
     "apache-2": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    "gpl-3": "licensed under the GNU General Public License, version 3",
+    "cc-by-nc": "This work is licensed under a Creative Commons {Attribution-NonCommercial 4.0} International License",
+    "gpl-3": "licensed under the {GNU General Public License, version 3}",
 }
+GNU = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"}
+GNU_VERSIONS = [("gpl", "2"), ("gpl", "3"), ("lgpl", "2.1"), ("lgpl", "3"), ("agpl", "3")]
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution", "cc-by-sa": "Attribution-ShareAlike", "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+# Further notices and paragraphs, each found on its own.
+MORE_NOTICES = [
+    *((f"{name}-{version}", f"licensed under the {{{GNU[name]}, version {version}}}") for name, version in GNU_VERSIONS if (name, version) != ("gpl", "3")),
+    *((f"{name}-{version}", f"you can redistribute it and/or modify it under the terms of the {{{GNU[name]}}} as published by "
+       f"the Free Software Foundation, either {{version {version} of the License}}, or (at your option) any later version")
+      for name, version in GNU_VERSIONS),
+    *((label, f"This work is licensed under a Creative Commons {{{name} {version}}} {area} License")
+      for label, name in CREATIVE_COMMONS.items() for version, area in (("4.0", "International"), ("3.0", "Unported"))
+      if (label, version) != ("cc-by-nc", "4.0")),
+    ("mit", "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("mit", "The software is provided as is, {without warranty of any kind}, express or implied, including but not limited to the "
+            "warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or "
+            "copyright holders be liable for any claim, damages or other liability"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "The software is provided as is and the author {disclaims all warranties with regard to this software} including all "
+            "implied warranties of merchantability and fitness"),
+    ("apache-2", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+                 "on an as is basis, without warranties or conditions of any kind, either express or implied"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+            "disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "This software is provided by the copyright holders and contributors as is and any express or implied warranties, including, "
+            "but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"),
+    ("mpl-2", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+]
 # A piece of a notice counts from so many words, pieces join over so wide a gap,
 # and a notice is found when so much of it is covered.
 MIN_WORDS = 3
@@ -121,11 +160,15 @@ class SuffixAutomaton:
 class Scanner:
     """Phrases and notices as word numbers, and the automaton over them."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        hashed = [hash_text_words(text, ALPHANUMERIC) for text in [*phrases, *notices.values()]]
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
+        texts = [*phrases, *(text for _, text in notices)]
+        hashed = [hash_text_words(text, ALPHANUMERIC) for text in texts]
         self.vocabulary = np.unique(np.concatenate(hashed))
         self.sequences = [number_words(self.vocabulary, x).tolist() for x in hashed]
-        self.labels = [*phrases.values(), *notices]
+        self.labels = [*phrases.values(), *(label for label, _ in notices)]
+        n_words = lambda text: len(hash_text_words(text, ALPHANUMERIC))
+        # The word groups that must stand in the text, as places in the notice.
+        self.needed = [{(n_words(text[:x.start()]), n_words(text[:x.end()])) for x in re.finditer(r"\{[^{}]*\}", text)} for text in texts]
         self.n_phrases = len(phrases)
         self.automaton = SuffixAutomaton(self.sequences)
         self.shortest = min(MIN_WORDS, *map(len, self.sequences))
@@ -148,20 +191,28 @@ class Scanner:
         return phrases, pieces
 
     def chained(self, pieces: list[tuple[int, int, int, int]]) -> list[dict]:
-        """Join pieces of a notice that follow each other in text and notice."""
+        """Join pieces of a notice that follow each other in text and notice; the best covered wins a place."""
         found, chain = [], {}
         for which, start, inside, length in sorted(pieces, key=lambda x: (x[1], -x[3])):
             old = chain.get(which)
             if old and start < old[1]:
                 continue  # within what is already covered
+            has = {x for x in self.needed[which] if inside <= x[0] and x[1] <= inside + length}
             if old and start - old[1] <= MAX_GAP and inside >= old[2]:
-                chain[which] = (old[0], start + length, inside + length, old[3] + length)
+                chain[which] = (old[0], start + length, inside + length, old[3] + length, old[4] | has)
             else:
                 found += [(which, old)] if old else []
-                chain[which] = (start, start + length, inside + length, length)
+                chain[which] = (start, start + length, inside + length, length, has)
         found += chain.items()
-        return [{"label": self.labels[which], "first": x[0], "last": x[1], "cover": cover}
-                for which, x in found if (cover := min(1.0, x[3] / len(self.sequences[which]))) >= MIN_COVER]
+        notices = [{"label": self.labels[which], "first": x[0], "last": x[1], "cover": cover} for which, x in found
+                   if (cover := min(1.0, x[3] / len(self.sequences[which]))) >= MIN_COVER and x[4] == self.needed[which]]
+        kept, firsts = [], []
+        for notice in sorted(notices, key=lambda x: (-x["cover"], x["first"] - x["last"], x["first"])):
+            at = bisect(firsts, notice["first"])
+            if (not at or kept[at - 1]["last"] <= notice["first"]) and (at == len(kept) or notice["last"] <= firsts[at]):
+                kept.insert(at, notice)
+                firsts.insert(at, notice["first"])
+        return kept
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -171,7 +222,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     Words count from 0 and ends are exclusive. Null and empty texts have no words;
     repeated rows give repeated results. Only ``doc_id`` and ``text`` are read.
     """
-    scanner = Scanner(phrases or PHRASES, notices or NOTICES)
+    scanner = Scanner(phrases or PHRASES, list(notices.items()) if notices else [*NOTICES.items(), *MORE_NOTICES])
 
     def scan(batches):
         for batch in batches:

@@ -42,6 +42,25 @@ def test_notices_with_gaps(spark):
     assert not found[2] and not found[4] and found[5][0].label == "gpl-3"
 
 
+def test_related_licences_stay_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["cc-by-sa"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
+        "licensed under the GNU General Public License, version 2": ["gpl-2"],
+        "licensed under the GNU Lesser General Public License, version 3": ["lgpl-3"],
+        "licensed under the GNU General Public License, version 1": [],
+        gnu.format("General Public License", 2): ["gpl-2"], gnu.format("Affero General Public License", 3): ["agpl-3"],
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+        "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY": ["mit"],
+        "subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[n.label for n in x.notices] for x in sorted(found, key=lambda x: x.doc_id)] == list(texts.values())
+
+
 def test_automaton_gives_longest_pieces():
     draw = random.Random(2)
     for _ in range(60):

@@ -13,9 +13,8 @@ are then counted per agent type and server type:
 All rules are evaluated in one pass: rows are reduced to distinct
 ``(agent, server type, bucket, key)`` tuples with a row count, and then summed.
 Each step is a hash aggregate with a map-side partial, so a hot host or agent
-type never lands whole in one task. A joined row whose server has no ``hostId``
-still counts as a node row but adds no units: neither its host nor its node
-name is counted.
+type never lands whole in one task. A server without a ``hostId`` adds no host,
+but the names of the nodes on it count like any others.
 """
 
 from __future__ import annotations
@@ -83,9 +82,7 @@ def license_units(joined: DataFrame) -> DataFrame:
     server_type = F.when(is_native, F.lit(ANY_SERVER)).otherwise(F.col("type_servers"))
     unit = _case(agent, {a: u for a, (_, u, _) in _RULE_BY_TYPE.items()}, default="host")
     bucket = F.when(unit == F.lit("per_host"), F.col("hostId")).otherwise(F.lit(""))
-    # A row without a host never counts, whatever is counted.
-    key = F.when(F.col("hostId").isNotNull(),
-                 F.when(unit == F.lit("host"), F.col("hostId")).otherwise(F.col("node_name")))
+    key = F.when(unit == F.lit("host"), F.col("hostId")).otherwise(F.col("node_name"))
     divisor_map = {a: d for a, (_, _, d) in _RULE_BY_TYPE.items()}
     divisor_map.update(dict(NATIVE_SDK_RULES))
 

@@ -89,13 +89,13 @@ def test_approximate_hosts_within_five_percent(spark):
     assert len(est) == 1 and abs(est[0]["hosts_estimate"] - 3000) <= 150
 
 
-def test_rows_without_a_host_add_no_units(spark):
+def test_node_names_count_whatever_the_host(spark):
     servers = [(1, "h1", "hid1", "PHYSICAL"), (2, "h2", None, "PHYSICAL"), (3, "c1", None, "CONTAINER")]
     nodes = [(1, "j1", 1, "APP_AGENT", None, "h1"), (2, "j2", 1, "APP_AGENT", None, "h2"),
              (3, "g1", 1, "GOLANG_SDK", None, "c1"), (4, None, 1, "APP_AGENT", None, "h1")]
     j = joined(spark, nodes, servers)
-    assert units(lic.node_license_units(j), "APP_AGENT", "PHYSICAL") == 1
-    assert {r["server_type"]: r["units"] for r in lic.go_license_units(j).collect()} == {"CONTAINER": 0, "PHYSICAL": 0}
+    assert units(lic.node_license_units(j), "APP_AGENT", "PHYSICAL") == 2
+    assert {r["server_type"]: r["units"] for r in lic.go_license_units(j).collect()} == {"CONTAINER": 1, "PHYSICAL": 0}
     java = [r for r in lic.license_usage(j).collect() if r["agent_type"] == "Java Agent"][0]
-    # Rows still count as joined node rows; only units skip them.
-    assert (java["physical_nodes"], java["standard_licenses"]) == (3, 1)
+    # A node without a name is a joined row but no unit.
+    assert (java["physical_nodes"], java["standard_licenses"]) == (3, 2)

@@ -76,27 +76,30 @@ def _parents(nodes: Column) -> Column:
 
 
 def tree_proofs(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(tree, place, top, siblings): what leads from every node of the lowest level to its tree's top.
+    """(tree, place, name, node, top, siblings): what leads from every node of the lowest level to its tree's top.
 
-    ``nodes`` has (tree, place, node), ``sizes`` (tree, n). ``siblings`` holds one hash a
-    level from the bottom up, null where a node stands alone.
+    ``nodes`` has (tree, place, name, node), where name is any number, and ``sizes``
+    (tree, n). ``siblings`` holds one hash (32 bytes) a level from the bottom up, null
+    where a node stands alone.
     """
     heights = stored(sizes.select("tree", F.ceil(F.log2("n")).cast("int").alias("height")), "tree-heights")
     highest, rounds = heights.agg(F.max("height")).first()[0] or 0, []
     for done in range(0, max(highest, 1), ARRAY_LEVELS):
-        slots = F.sort_array(F.collect_list(F.struct("place", "node")))
-        arrays = nodes.groupBy("tree", F.shiftright("place", ARRAY_LEVELS).alias("array")).agg(slots["node"].alias("nodes"))
+        slots = F.sort_array(F.collect_list(F.struct("place", "name", "node")))
+        arrays = nodes.groupBy("tree", F.shiftright("place", ARRAY_LEVELS).alias("array")).agg(
+            slots["name"].alias("names"), slots["node"].alias("nodes"))
         steps = F.filter(F.sequence(F.lit(1), F.lit(ARRAY_LEVELS)), lambda i: i <= F.col("height") - done)
         levels = F.aggregate(steps, F.array("nodes"), lambda rows, _: F.concat(rows, F.array(_parents(F.element_at(rows, -1)))))
-        arrays = stored(arrays.join(heights, "tree").select("tree", "array", levels.alias("levels")), "tree-arrays")
+        arrays = stored(arrays.join(heights, "tree").select("tree", "array", "names", levels.alias("levels")), "tree-arrays")
         rounds.append(arrays)
-        nodes = arrays.select("tree", F.col("array").alias("place"), F.element_at("levels", -1)[0].alias("node"))
-    above = nodes.select("tree", F.col("place").alias("array"), F.col("node").alias("top"), F.array().cast("array<string>").alias("above"))
+        nodes = arrays.select("tree", F.col("array").alias("place"), F.lit(0).cast("long").alias("name"), F.element_at("levels", -1)[0].alias("node"))
+    above = nodes.select("tree", F.col("place").alias("array"), F.col("node").alias("top"), F.array().cast("array<binary>").alias("above"))
     for arrays in reversed(rounds):
-        beside = lambda i: F.transform(F.slice("levels", 1, F.size("levels") - 1),
-                                       lambda row, level: F.get(row, F.call_function("shiftright", i, level).bitwiseXOR(F.lit(1))))
-        own = F.transform(F.sequence(F.lit(0), F.size(F.col("levels")[0]) - 1), lambda i: F.struct(
-            (F.call_function("shiftleft", F.col("array"), F.lit(ARRAY_LEVELS)) + i).alias("place"), F.concat(beside(i), "above").alias("siblings")))
+        beside = lambda i: F.transform(F.slice("levels", 1, F.size("levels") - 1), lambda row, level: F.unhex(
+            F.get(row, F.call_function("shiftright", i, level).bitwiseXOR(F.lit(1)))))
+        own = F.transform("names", lambda name, i: F.struct(
+            (F.call_function("shiftleft", F.col("array"), F.lit(ARRAY_LEVELS)) + i).alias("place"), name.alias("name"),
+            F.get(F.col("levels")[0], i).alias("node"), F.concat(beside(i), "above").alias("siblings")))
         found = arrays.join(above, ["tree", "array"]).select("tree", "top", F.inline(own))
         above = found.select("tree", F.col("place").alias("array"), "top", F.col("siblings").alias("above"))
     return found
@@ -105,7 +108,7 @@ def tree_proofs(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
 def fold(node: Column, place: Column, siblings: Column) -> Column:
     """The top hash that a node and its siblings lead to."""
     steps = F.transform(siblings, lambda x, level: F.struct(
-        x.alias("beside"), (F.call_function("shiftright", place, level).bitwiseAND(F.lit(1)) == 1).alias("right")))
+        F.lower(F.hex(x)).alias("beside"), (F.call_function("shiftright", place, level).bitwiseAND(F.lit(1)) == 1).alias("right")))
     return F.aggregate(steps, node, lambda below, step: F.sha2(
         F.when(step["beside"].isNull(), below).when(step["right"], F.concat(step["beside"], below))
         .otherwise(F.concat(below, step["beside"])), 256))
@@ -123,16 +126,16 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
     """
     leaves = _leaves(docs).where("doc_id is not null").groupBy("tree", "doc_id").agg(F.min("leaf").alias("leaf"))
     placed, sizes = places(stored(leaves, "leaves"))
-    placed = stored(placed, "placed-leaves")
-    proofs = tree_proofs(placed.select("tree", "place", F.col("leaf").alias("node")), sizes)
+    proofs = tree_proofs(placed.select("tree", "place", F.col("doc_id").alias("name"), F.col("leaf").alias("node")), sizes)
     # One row per language: few enough to be numbered in one task.
     tops = stored(proofs.where("place = 0").select("tree", F.col("top").alias("node")), "subroots")
-    order = F.row_number().over(Window.orderBy("tree")).cast("long") - 1
-    tops = tops.select(F.lit("").alias("all"), "tree", order.alias("place"), "node")
-    roots = tree_proofs(tops.select(F.col("all").alias("tree"), "place", "node"), tops.groupBy(F.col("all").alias("tree")).agg(F.count("*").alias("n")))
-    roots = tops.join(roots.select("place", F.col("top").alias("root"), F.col("siblings").alias("subroot_siblings")), "place")
-    found = placed.join(proofs, ["tree", "place"]).join(roots.select("tree", F.col("place").alias("subroot_place"), "subroot_siblings", "root"), "tree")
-    return found.select("tree", "doc_id", "leaf", "place", "siblings", F.col("top").alias("subroot"), "subroot_place", "subroot_siblings", "root")
+    tops = stored(tops.withColumn("place", F.row_number().over(Window.orderBy("tree")).cast("long") - 1), "ordered-subroots")
+    nodes = tops.select(F.lit("").alias("tree"), "place", F.col("place").alias("name"), "node")
+    roots = tree_proofs(nodes, nodes.groupBy("tree").agg(F.count("*").alias("n"))).select(
+        F.col("place").alias("subroot_place"), F.col("top").alias("root"), F.col("siblings").alias("subroot_siblings"))
+    roots = tops.select("tree", F.col("place").alias("subroot_place")).join(roots, "subroot_place")
+    return proofs.join(roots, "tree").select("tree", F.col("name").alias("doc_id"), F.col("node").alias("leaf"), "place", "siblings",
+                                             F.col("top").alias("subroot"), "subroot_place", "subroot_siblings", "root")
 
 
 def verify_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -150,4 +153,5 @@ def verify_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def proof_hash() -> Column:
     """SHA-256 of all siblings on the way from a manifest's document to the root."""
-    return F.sha2(F.concat_ws("", "siblings", "subroot_siblings"), 256)
+    siblings = F.concat("siblings", "subroot_siblings")
+    return F.sha2(F.array_join(F.transform(siblings, lambda x: F.lower(F.hex(x))), ""), 256)

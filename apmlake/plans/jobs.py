@@ -19,7 +19,9 @@ from apmlake.operators import events as ev
 from apmlake.operators import inventory as inv
 from apmlake.operators import licenses as lic
 from apmlake.operators import overview
+from apmlake.operators import outages
 from apmlake.operators import report as rep
+from apmlake.operators import requests_traced as traced
 from apmlake.operators import slices as sl
 from apmlake.operators import snapshots as snap
 from apmlake.operators import violations as vio
@@ -169,6 +171,11 @@ def offline_agents(spark: SparkSession, root: str) -> DataFrame:
                              _t(spark, root, "metric_points"), AS_OF, LOOKBACK_MINUTES)
 
 
+def agent_outages(spark: SparkSession, root: str, gap: int = 2) -> DataFrame:
+    """Every stretch in which a tier, node or server reported nothing for more than ``gap`` minutes."""
+    return outages.agent_outages(_t(spark, root, "metric_points"), AS_OF, gap)
+
+
 def agent_metric_keys(spark: SparkSession, root: str, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """The availability series key and metric-data route of every tier and node."""
     from apmlake.functions.metric_keys import metric_route
@@ -364,6 +371,16 @@ def bt_experience_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return snap.bt_experience_breakdown(_t(spark, root, "snapshots"))
 
 
+def request_traces(spark: SparkSession, root: str) -> DataFrame:
+    """Each request put together from its segments: entry, tiers passed, duration, first failure."""
+    return traced.request_traces(_t(spark, root, "snapshots"), _t(spark, root, "tiers"))
+
+
+def deployment_impact(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Requests, failures and mean response time before and after each deployment."""
+    return traced.deployment_impact(_t(spark, root, "app_events"), _t(spark, root, "snapshots"), minutes)
+
+
 # ------------------------------------------------------------ selection, report
 
 def select_applications(spark: SparkSession, root: str, ids=None, names=None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apmlake.functions.epochs import lookback_bounds
+from apmlake.functions.text import percent_encode
 from apmlake.functions.metric_keys import APPLICATIONS_ROUTE, metric_route
 from apmlake.operators.availability import node_series, server_series, tier_series
 from apmlake.operators.events import (
@@ -80,20 +81,23 @@ def metric_requests(applications: DataFrame, tiers: DataFrame, nodes: DataFrame,
     return out.filter(F.col("route").isNotNull())
 
 
-def event_requests(slices: DataFrame, types, severities, tier: str | None = None) -> DataFrame:
-    """One bounded events request per slice (``app_id``, ``start_ms``,
-    ``end_ms``), asking for the given types and severities as XML."""
-    query = f"&event-types={','.join(types)}&severities={','.join(severities)}"
-    if tier is not None:
-        from urllib.parse import quote
+def event_requests(slices: DataFrame, types=None, severities=None, tier: str | None = None) -> DataFrame:
+    """One bounded events request per slice (``app_id``, ``start_ms``, ``end_ms``), as XML.
 
-        query += f"&tier={quote(tier, safe='')}"
+    The event types and severities are those given, or each slice's own ``types`` and
+    ``severities``. The request keeps all columns of its slice.
+    """
+    given = {"types": types, "severities": severities}
+    slices = slices.withColumns({name: F.array(*map(F.lit, values)).cast("array<string>")
+                                 for name, values in given.items() if values is not None})
     route = F.concat(
         F.lit(APPLICATIONS_ROUTE + "/"), F.col("app_id").cast("string"),
         F.lit("/events?time-range-type=BETWEEN_TIMES&start-time="), F.col("start_ms").cast("string"),
-        F.lit("&end-time="), F.col("end_ms").cast("string"), F.lit(query + "&output=XML"))
-    return slices.select(F.lit("events").alias("entity"), "app_id", route.alias("route"),
-                         F.col("start_ms").cast("bigint"), F.col("end_ms").cast("bigint"))
+        F.lit("&end-time="), F.col("end_ms").cast("string"), F.lit("&event-types="), F.array_join("types", ","),
+        F.lit("&severities="), F.array_join("severities", ","))
+    if tier is not None:
+        route = F.concat(route, F.lit("&tier="), percent_encode(F.lit(tier)))
+    return slices.select(F.lit("events").alias("entity"), F.concat(route, F.lit("&output=XML")).alias("route"), *slices.columns)
 
 
 def full_requests(applications: DataFrame, minutes: int = 60) -> DataFrame:

@@ -17,10 +17,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from apmlake.functions.epochs import MS_PER_DAY, epoch_ms_to_timestamp
 from apmlake.operators.dedup import earliest_per_key
+from apmlake.sources.tables import read_if_there
 
 EVENT_KEY = ["app_id", "id"]
 
@@ -28,10 +28,7 @@ EVENT_KEY = ["app_id", "id"]
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """The checkpoint: one row per stored batch (``batch``, ``read_to_us``,
     ``path``)."""
-    try:
-        return spark.read.schema("batch bigint, read_to_us bigint, path string").json(f"{root}/checkpoint")
-    except AnalysisException:
-        return None
+    return read_if_there(lambda: spark.read.schema("batch bigint, read_to_us bigint, path string").json(f"{root}/checkpoint"))
 
 
 def _stored(spark: SparkSession, paths: list[str]) -> DataFrame | None:

@@ -24,9 +24,11 @@ from apmlake.operators import report as rep
 from apmlake.operators import requests_traced as traced
 from apmlake.operators import slices as sl
 from apmlake.operators import snapshots as snap
+from apmlake.operators import sweeps
 from apmlake.operators import violations as vio
 from apmlake.operators.joins import join_node_servers, node_server_rows, tag_application, with_application_name
 from apmlake.operators.merge import merge_extract
+from apmlake.plans import response_times
 from apmlake.plans.response_report import response_tables, store_listings
 from apmlake.session import new_run_dir
 from apmlake.sources import payloads as pl
@@ -275,6 +277,11 @@ def violation_durations(spark: SparkSession, root: str) -> DataFrame:
     return vio.violation_durations(_t(spark, root, "violations"))
 
 
+def open_violation_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """When each application had the most violations open at once, and how long it had any."""
+    return sweeps.open_violation_peaks(_t(spark, root, "violations"), AS_OF)
+
+
 def event_slice_plan(spark: SparkSession, root: str) -> DataFrame:
     """Each application's one-day event look-back split into 240-minute request slices."""
     return sl.event_time_slices(_t(spark, root, "applications"), AS_OF, 1440, sl.DEFAULT_SLICE_WIDTH)
@@ -376,6 +383,13 @@ def request_traces(spark: SparkSession, root: str) -> DataFrame:
     return traced.request_traces(_t(spark, root, "snapshots"), _t(spark, root, "tiers"))
 
 
+def response_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and worst response times per transaction and day, from a store that takes further extracts."""
+    store = new_run_dir(spark, "response_times")
+    response_times.add_extract(_t(spark, root, "snapshots"), store)
+    return response_times.response_time_percentiles(spark, store)
+
+
 def deployment_impact(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
     """Requests, failures and mean response time before and after each deployment."""
     return traced.deployment_impact(_t(spark, root, "app_events"), _t(spark, root, "snapshots"), minutes)

@@ -43,23 +43,27 @@ def remove_repeated_lines(docs: DataFrame, site: str = "source", min_sites: int
 
     A line of at least ``min_words`` words that stands on ``min_sites`` or more sites,
     or one of over 50 words that stands on two or more,
-    stays only at its first place, by doc_id and then position; white space around
-    it doesn't matter. All other lines, and the text of documents without shared
-    lines, stay as they are. A null text stays null. Rows with equal doc_id and text
-    count as one place. Other columns may have any name.
+    stays only at its first place, by doc_id, a hash of the text and position; white
+    space around it doesn't matter. All other lines, and the text of documents without
+    shared lines, stay as they are. A null text stays null. Rows with equal doc_id (null
+    included) and text count as one place. Other columns may have any name.
     """
-    parts = docs.select("doc_id", F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    copy = F.xxhash64("text").alias("copy")
+    parts = docs.select("doc_id", copy, F.col(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     trimmed = F.trim(F.regexp_replace("text", r"\s+$", ""))
     n_words = F.size(F.split(trimmed, r"\s+"))
     least = F.when(n_words > LONG_WORDS, min(min_sites, LONG_MIN_SITES)).otherwise(min_sites)
     lines = stored(parts.where(n_words >= min_words)
-                   .select("doc_id", "site", "place", F.xxhash64(trimmed).alias("line"), least.alias("min_sites")), "lines")
+                   .select("doc_id", "copy", "site", "place", F.xxhash64(trimmed).alias("line"), least.alias("min_sites")), "lines")
     shared = stored(shared_lines(lines), "shared-lines")
-    found = stored(lines.join(shared, "line").select("line", F.struct("doc_id", "place").alias("at")), "shared-places")
+    found = stored(lines.join(shared, "line").select("line", F.struct("doc_id", "copy", "place").alias("at")), "shared-places")
     # Stored, so that the join below stands alone and a very common line can be split over tasks.
     first = stored(found.groupBy("line").agg(F.min("at").alias("first")), "first-places")
-    extra = found.join(first, "line").where("at <> first").groupBy("at.doc_id").agg(F.collect_set("at.place").alias("extra"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stored(extra, "extra-lines"), "doc_id", "left")
+    extra = found.join(first, "line").where("at <> first").groupBy("at.doc_id", "at.copy").agg(F.collect_set("at.place").alias("extra"))
+    extra = stored(extra, "extra-lines").select(F.col("doc_id").alias("extra_id"), F.col("copy").alias("extra_copy"), "extra")
+    # A merge join at every size, so that the work grows in step with the texts.
+    rows = docs.select("doc_id", copy, F.struct("*").alias("row")).join(
+        extra.hint("merge"), F.col("doc_id").eqNullSafe(F.col("extra_id")) & (F.col("copy") == F.col("extra_copy")), "left")
     split = F.split("row.text", "\n")
     kept = F.filter(split, lambda _, i: ~F.array_contains("extra", i))
     return rows.select(

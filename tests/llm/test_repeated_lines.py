@@ -46,3 +46,13 @@ def test_columns_stay(spark):
     assert kept.columns == docs.columns
     assert sorted((x.doc_id, x.text, x.n_chars) for x in kept.collect()) == [(0, f"{line}\nown 0", 99)] + [(i, f"own {i}", 5) for i in range(1, 6)]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_with_one_id_or_none_lose_only_their_own_shared_lines(spark):
+    shared = "a notice that every site shows"
+    rows = [(i, f"own text of {i}\n{shared}", f"s{i}") for i in range(6)]
+    rows += [(3, f"{shared}\nsomething only this copy says", "s3"), (None, f"first words\n{shared}", "s8"), (None, f"second words\n{shared}", "s9")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = [r["text"] for r in without_repeated_lines(docs).collect()]
+    assert len(texts) == 9 and sum(shared in t for t in texts) == 1
+    assert "something only this copy says" in texts and all(f"own text of {i}" in "".join(texts) for i in range(6))

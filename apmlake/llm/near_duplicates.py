@@ -135,7 +135,11 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with all columns."""
+    """The document with the smallest doc_id of each near-duplicate group, with all columns.
+
+    The documents meet the ids to drop in a merge join at every size, so that the work
+    grows in step with the texts.
+    """
     groups = near_duplicate_groups(docs, shingle_words, distance)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    extra = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "repeated-documents")
+    return docs.join(extra.hint("merge"), "doc_id", "left_anti").select(docs.columns)

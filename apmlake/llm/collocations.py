@@ -30,10 +30,12 @@ MIN_COUNT = 30
 WITHIN = 80
 TOP = 2000
 # Different suffixes that one task may hold. Parts are planned to have half as many.
-PART_SUFFIXES = 4_000_000
+PART_SUFFIXES = 3_000_000
 # Size of the filter that holds back suffixes with rare words. It is fixed: with very many
 # frequent words it lets more rare ones pass, which costs time and changes no count.
 FILTER_BITS = 26
+# Texts of about so many bytes are counted and cut into suffixes together.
+GROUP_BYTES = 8_000_000
 BREAKS = np.zeros(256, np.int64)
 BREAKS[[*b".,;:!?\n\v\f\r"]] = 1
 LETTERS = BREAKS == 0
@@ -59,11 +61,24 @@ def read_words(batch: pa.RecordBatch):
         yield data, starts, ends, words, together, rows
 
 
+def read_groups(batches):
+    """Yield (batch, slices of ``read_words``) of a bounded number of bytes."""
+    for batch in batches:
+        group, size = [], 0
+        for read in read_words(batch):
+            group.append(read)
+            size += len(read[0])
+            if size >= GROUP_BYTES:
+                yield batch, group
+                group, size = [], 0
+        if group:
+            yield batch, group
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, word, n, text) of every different word, summed over each batch of rows."""
+    """(lang, word, n, text) of every different word, summed over each group of texts."""
     def count(batches):
-        for batch in batches:
-            read = [(LOWER[:0], *[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), None, np.zeros(0, np.int64)), *read_words(batch)]
+        for batch, read in read_groups(batches):
             base = np.cumsum([0, *[len(x[0]) for x in read]])
             data = np.concatenate([x[0] for x in read])
             starts, ends = (np.concatenate([x[i] + at for x, at in zip(read, base)]) for i in (1, 2))
@@ -97,7 +112,7 @@ def _passes(bitmap: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, bytes of equal weight side by side."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", compression_level=5).compress(planes, asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
@@ -105,14 +120,27 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _sorted_suffixes(codes: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Different rows of ``codes`` (suffixes x LONGEST, each below 2^32), sorted, with their summed counts."""
-    first, second = (codes[:, i].astype(np.uint64) << np.uint64(32) | codes[:, i + 1] for i in (0, 2))
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
+def _pairs(codes: list[np.ndarray]) -> list[np.ndarray]:
+    """Suffixes as two numbers each, which sort like the codes of their words (below 2^32)."""
+    return [codes[i].astype(np.uint64) << np.uint64(32) | codes[i + 1].astype(np.uint64) for i in (0, 2)]
+
+
+def _sorted_suffixes(pairs: list[np.ndarray], counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The different suffixes, sorted, as codes (suffixes x LONGEST), with their summed counts.
+
+    Empties ``pairs``, so that the unsorted suffixes don't stay in memory.
+    """
+    order = np.lexsort((pairs[1], pairs[0]))
+    second, first = pairs.pop()[order], pairs.pop()[order]
     starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[:len(order)])
-    total = np.diff(np.append(starts, len(order))) if counts is None else np.add.reduceat(counts[order], starts) if len(order) else counts
-    return codes[order[starts]], total
+    if counts is None:
+        total = np.diff(np.append(starts, len(order)))
+    else:
+        total = np.add.reduceat(counts[order], starts) if len(order) else counts
+    codes = np.empty((len(starts), LONGEST), np.uint32)
+    for i, pair in ((0, first[starts]), (2, second[starts])):
+        codes[:, i], codes[:, i + 1] = pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)
+    return codes, total
 
 
 def _parts(dictionary: np.ndarray, codes: np.ndarray, counts: np.ndarray, depth: int, parts: int):
@@ -144,11 +172,8 @@ def suffix_parts(docs: DataFrame, bitmap: np.ndarray, parts: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def cut(batches):
-        for batch in batches:
-            read = [(x[3], x[4]) for x in read_words(batch)]
-            if not read:
-                continue
-            words, together = (np.concatenate(x) for x in zip(*read))
+        for _, read in read_groups(batches):
+            words, together = (np.concatenate([x[i] for x in read]) for i in (3, 4))
             passes = _passes(sent.value, words)
             together[:-1] &= passes[:-1] & passes[1:]
             dictionary, codes = np.unique(words[passes], return_inverse=True)
@@ -156,13 +181,13 @@ def suffix_parts(docs: DataFrame, bitmap: np.ndarray, parts: int) -> DataFrame:
             code = np.zeros(len(words) + LONGEST, np.uint32)
             code[:len(words)][passes] = codes + 1
             begins = np.flatnonzero(together)
-            suffixes = np.zeros((len(begins), LONGEST), np.uint32)
+            suffixes = np.zeros((LONGEST, len(begins)), np.uint32)
             going = np.ones(len(begins), bool)
             linked = np.append(together, np.zeros(LONGEST, bool))
             for i in range(LONGEST):
-                suffixes[going, i] = code[begins[going] + i]
+                suffixes[i, going] = code[begins[going] + i]
                 going &= linked[begins + i]
-            suffixes, counts = _sorted_suffixes(suffixes, None)
+            suffixes, counts = _sorted_suffixes(_pairs(suffixes), None)
             yield _suffix_batch(list(_parts(np.append(np.uint64(0), dictionary), suffixes, counts, 2, parts)))
 
     return stored(map_batches(docs, cut, SUFFIXES), "suffixes")
@@ -172,9 +197,14 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(dictionary, codes, counts) of all suffixes in a part's rows."""
     words = [_unpack(x.as_py(), np.uint64) for x in table["words"]]
     dictionary = np.unique(np.concatenate([np.zeros(1, np.uint64), *words]))
-    codes = [np.searchsorted(dictionary, own)[_unpack(x.as_py(), np.uint32).reshape(LONGEST, -1).T] for own, x in zip(words, table["codes"])]
-    suffixes, counts = _sorted_suffixes(np.concatenate(codes).astype(np.uint32), np.concatenate([_unpack(x.as_py(), np.int64) for x in table["counts"]]))
-    return dictionary, suffixes, counts
+    sizes = table["n_suffixes"].to_numpy()
+    ends = np.cumsum(sizes)
+    pairs = [np.empty(ends[-1], np.uint64) for _ in range(2)]
+    for own, codes, begin, end in zip(words, table["codes"], ends - sizes, ends):
+        places = np.searchsorted(dictionary, own).astype(np.uint32)
+        for pair, part in zip(pairs, _pairs(places[_unpack(codes.as_py(), np.uint32).reshape(LONGEST, -1)])):
+            pair[begin:end] = part
+    return dictionary, *_sorted_suffixes(pairs, np.concatenate([_unpack(x.as_py(), np.int64) for x in table["counts"]]))
 
 
 def extend_prefixes(suffixes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterable
 
 import numpy as np
@@ -24,10 +25,14 @@ from apmlake.llm.common import map_batches, read_table
 
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A worker process forgets its steps or its encoded words beyond these numbers.
-KEPT_STEPS, KEPT_WORDS = 600_000, 800_000
+# A worker process starts its steps anew beyond this number, and forgets encoded words
+# that were not used while so many others came.
+KEPT_STEPS, KEPT_WORDS = 240_000, 200_000
+LONGEST_KEPT = 100
+# Writers of short id lists as little-endian unsigned 32-bit numbers.
+PACKED = [struct.Struct(f"<{n}I").pack for n in range(32)]
 # Results leave a task in batches of about this many bytes; ids are decoded so many at a time.
-BATCH_BYTES, DECODED_IDS = 16_000_000, 50_000
+BATCH_BYTES, DECODED_IDS = 4_000_000, 50_000
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -44,16 +49,16 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
+        self.beginnings = {begun: begun for token in ranks for begun in (token[:end] for end in range(1, len(token)))}
         self.bytes = [bytes([x]) for x in range(256)]
         self.halves: dict[int, list[int]] = {}
-        self.pairs: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         start = (None, ((b"", ()),))
         self.states, self.numbers = [start], {start: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
 
     def merged_from(self, token: int) -> list[int]:
         """The tokens that stand in the token's place just before its own merge: two, or one for a byte."""
@@ -100,8 +105,9 @@ class Transducer:
         going, ended, byte_read = [], None, self.bytes[byte]
         for begun, tokens in open_tokens:
             begun += byte_read
-            if begun in self.beginnings:
-                going.append((begun, tokens))
+            shared = self.beginnings.get(begun)
+            if shared is not None:
+                going.append((shared, tokens))
             if ended is None:
                 rank = self.ranks.get(begun)
                 if rank is not None and self.may_follow(tokens[-1] if tokens else last, rank):
@@ -151,18 +157,24 @@ class TextEncoder:
         if self.transducer is None:
             self.transducer = Transducer(read_ranks(self.rank_file.splitlines()))
             self.split = regex.compile(SPLIT).findall
-        self.words: dict[str, bytes] = {}
+            self.words: dict[str, bytes] = {}
+        self.earlier, self.words = self.words, {}
 
     def _encode_part(self, text: str) -> bytes:
-        pieces = self.split(text)
-        if len(pieces) > 1:
-            return b"".join(map(self._ids, pieces))
-        return np.array(self.transducer.encode(text.encode()), "<u4").tobytes()
+        # Letters after one space are a single piece.
+        if not (text[:1] == " " and text[1:].isalpha()):
+            pieces = self.split(text)
+            if len(pieces) > 1:
+                return b"".join(map(self._ids, pieces))
+        ids = self.transducer.encode(text.encode())
+        return PACKED[len(ids)](*ids) if len(ids) < len(PACKED) else np.array(ids, "<u4").tobytes()
 
     def _ids(self, part: str) -> bytes:
         ids = self.words.get(part)
         if ids is None:
-            ids = self.words[part] = self._encode_part(part)
+            ids = self.earlier.get(part) or self._encode_part(part)
+            if len(part) <= LONGEST_KEPT:
+                self.words[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

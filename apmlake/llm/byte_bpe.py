@@ -27,7 +27,7 @@ from apmlake.llm.common import map_batches, read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker process starts its steps anew beyond this number, and forgets encoded words
 # that were not used while so many others came.
-KEPT_STEPS, KEPT_WORDS = 240_000, 200_000
+KEPT_STEPS, KEPT_WORDS = 280_000, 230_000
 LONGEST_KEPT = 100
 # Writers of short id lists as little-endian unsigned 32-bit numbers.
 PACKED = [struct.Struct(f"<{n}I").pack for n in range(32)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apmlake.functions.epochs import MS_PER_MINUTE, epoch_ms_to_timestamp, lookback_bounds
+from apmlake.functions.epochs import MS_PER_MINUTE, epoch_ms_to_timestamp, epoch_ms_to_utc_date, lookback_bounds
 from apmlake.functions.metric_keys import (
     NOT_FOUND_METRIC, SERVER_METRIC_APP, node_metric_path, server_metric_path, tier_metric_path,
 )
@@ -126,6 +126,14 @@ def offline_agents(nodes: DataFrame, applications: DataFrame, points: DataFrame,
                     .cast("bigint").alias("minutes_silent")))
 
 
+def nodes_by_day(nodes: DataFrame, applications: DataFrame, points: DataFrame, as_of: str | int) -> DataFrame:
+    """Every node once for each UTC ``day`` before ``as_of`` on which its series reported."""
+    _, end = lookback_bounds(as_of, 0)
+    t = F.col("startTimeInMillis")
+    days = counting_points(points, None, 0).filter(t < F.lit(end)).select(*SERIES_KEY, epoch_ms_to_utc_date(t).alias("day")).distinct()
+    return node_series(nodes, applications).join(days, SERIES_KEY)
+
+
 def last_seen_text(df: DataFrame, column: str) -> DataFrame:
     """A last-seen timestamp column rendered as 12-hour report text."""
     from apmlake.functions.epochs import REPORT_TIME_FORMAT, format_timestamp

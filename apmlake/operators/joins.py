@@ -58,12 +58,13 @@ def attach_servers(nodes: DataFrame, servers: DataFrame) -> DataFrame:
     return left_join_suffixed(left, servers, MACHINE_NAME_CLEANED, "name", "_servers")
 
 
-def node_server_rows(nodes: DataFrame, servers: DataFrame) -> DataFrame:
-    """The narrow node-to-server join that license counts need.
+def node_server_rows(nodes: DataFrame, servers: DataFrame, *more: str) -> DataFrame:
+    """The narrow node-to-server join that license counts need, with ``more`` columns of the nodes.
 
     Only the columns used downstream are read, so the scans prune the rest.
     """
     left = nodes.select(
+        *more,
         F.col("id").alias("node_id"), F.col("name").alias("node_name"), "app_id", "agentType",
         "appAgentVersion", clean_machine_name(F.col("machineName")).alias("machineName_cleaned"),
     )

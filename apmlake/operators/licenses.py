@@ -65,8 +65,8 @@ def _case(column, mapping: dict, default=None):
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
 
-def license_units(joined: DataFrame) -> DataFrame:
-    """Long-form units per rule: ``agentType, server_type, nodes, units``.
+def license_units(joined: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Long-form units per rule: ``agentType, server_type, nodes, units``, for each value of the columns ``by``.
 
     ``joined`` holds node-to-server rows with ``agentType``, ``appAgentVersion``,
     ``node_name``, ``hostId`` and ``type_servers``. For the ten typed rules
@@ -88,15 +88,15 @@ def license_units(joined: DataFrame) -> DataFrame:
 
     typed = agent.isin(list(_RULE_BY_TYPE)) & F.col("type_servers").isin(list(SERVER_TYPES))
     rows = (joined.filter(typed | is_native)
-            .select(rule.alias("agentType"), server_type.alias("server_type"),
+            .select(*by, rule.alias("agentType"), server_type.alias("server_type"),
                     bucket.alias("bucket"), key.alias("key")))
-    tuples = rows.groupBy("agentType", "server_type", "bucket", "key").agg(F.count("*").alias("rows"))
-    per_bucket = (tuples.groupBy("agentType", "server_type", "bucket")
+    tuples = rows.groupBy(*by, "agentType", "server_type", "bucket", "key").agg(F.count("*").alias("rows"))
+    per_bucket = (tuples.groupBy(*by, "agentType", "server_type", "bucket")
                   .agg(F.sum("rows").alias("rows"), F.count("key").alias("keys")))
     divisor = _case(F.col("agentType"), divisor_map, default=1)
     bucket_units = F.when(F.col("bucket").isNull(), F.lit(0)) \
         .otherwise(F.ceil(F.col("keys") / divisor))
-    return (per_bucket.groupBy("agentType", "server_type")
+    return (per_bucket.groupBy(*by, "agentType", "server_type")
             .agg(F.sum("rows").alias("nodes"), F.sum(bucket_units).cast("bigint").alias("units")))
 
 
@@ -170,32 +170,55 @@ def license_usage(joined: DataFrame) -> DataFrame:
     The units are computed in one pass and pivoted by one aggregate to at most
     twelve rows (one per rule), which are broadcast to the twelve report rows.
     """
-    spark = joined.sparkSession
+    order = joined.sparkSession.createDataFrame(_report_rules(), REPORT_RULE)
+    return order.join(F.broadcast(_units_by_rule(joined)), "agentType", "left").select("ord", *_usage_columns())
 
+
+def license_demand(joined: DataFrame, by: str) -> DataFrame:
+    """The license report for each value of the column ``by``, such as the day on which nodes reported.
+
+    Every value has all twelve rows.
+    """
+    rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in _report_rules()]).cast(f"array<struct<{REPORT_RULE.replace(' ', ':').replace(',:', ',')}>>")
+    order = joined.select(by).distinct().select(by, F.inline(rules))
+    return order.join(_units_by_rule(joined, (by,)), [by, "agentType"], "left").select(by, *_usage_columns())
+
+
+REPORT_RULE = "ord int, agentType string, agent_type string, typed boolean"
+
+
+def _report_rules() -> list[tuple]:
+    """The report's rows: their place, the agent type they count, their label, and whether nodes are counted."""
+    rules = [(i + 1, agent, label, True) for i, (agent, label, _, _) in enumerate(LICENSE_RULES)]
+    return rules + [(len(LICENSE_RULES) + i + 1, label, label, False) for i, (label, _) in enumerate(NATIVE_SDK_RULES)]
+
+
+def _units_by_rule(joined: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Nodes and units of each rule, containers and physical servers side by side."""
     def pick(server_type: str, value: str):
         return F.sum(F.when(F.col("server_type") == F.lit(server_type), F.col(value)))
 
-    wide = license_units(joined).groupBy("agentType").agg(
+    return license_units(joined, by).groupBy(*by, "agentType").agg(
         pick(CONTAINER, "nodes").alias("c_nodes"), pick(PHYSICAL, "nodes").alias("p_nodes"),
         pick(CONTAINER, "units").alias("c_units"), pick(PHYSICAL, "units").alias("p_units"),
         pick(ANY_SERVER, "units").alias("any_units"))
-    rules = [(i + 1, agent, label, True) for i, (agent, label, _, _) in enumerate(LICENSE_RULES)]
-    rules += [(len(LICENSE_RULES) + i + 1, label, label, False) for i, (label, _) in enumerate(NATIVE_SDK_RULES)]
-    order = spark.createDataFrame(rules, "ord int, agentType string, agent_type string, typed boolean")
+
+
+def _usage_columns() -> list:
     typed = F.col("typed")
 
     def typed_value(expr):
         return F.when(typed, F.coalesce(expr, F.lit(0))).cast("bigint")
 
-    return (order.join(F.broadcast(wide), "agentType", "left").select(
-        "ord", "agent_type",
+    return [
+        F.col("agent_type"),
         typed_value(F.col("c_nodes")).alias("container_nodes"),
         typed_value(F.col("p_nodes")).alias("physical_nodes"),
         typed_value(F.col("p_units")).alias("physical_licenses_mixed"),
         typed_value(F.ceil(F.col("c_units") / F.lit(MICROSERVICES_DIVISOR))).alias("microservices_licenses_mixed"),
         typed_value(F.col("p_units")).alias("standard_licenses"),
         F.when(~typed, F.coalesce(F.col("any_units"), F.lit(0))).cast("bigint").alias("licenses_required"),
-    ))
+    ]
 
 
 def approx_license_hosts(joined: DataFrame, relative_sd: float = 0.01) -> DataFrame:

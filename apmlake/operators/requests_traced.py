@@ -83,3 +83,26 @@ def deployment_impact(events: DataFrame, snapshots: DataFrame, minutes: int = 60
     mean = lambda side: F.when(F.col(f"timed_{side}") > 0, F.col(f"total_ms_{side}") / F.col(f"timed_{side}")).alias(f"mean_ms_{side}")
     return changes.join(totals, ["app_id", "event_id"]).select(
         "app_id", "event_id", "deployed_ms", "requests_before", "requests_after", "failed_before", "failed_after", mean("before"), mean("after"))
+
+
+def service_map(snapshots: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Which tiers the requests entering at each tier go on to reach, with calls, failures and mean time.
+
+    A request enters at its first segment marked as first in its chain; a request without
+    one is left out. All its other segments are calls, also those on the entry tier. Calls are
+    summed per request before requests are counted, so no pair of tiers is collected.
+    """
+    segments = snapshots.select(
+        "requestGUID", "id", "serverStartTime", "firstInChain", "timeTakenInMilliSecs",
+        F.col("applicationComponentId").alias("tier_id"), failed(F.col("userExperience")).alias("failed")).dropDuplicates(["requestGUID", "id"])
+    entries = segments.filter("firstInChain").groupBy("requestGUID").agg(F.min(F.struct("serverStartTime", "id", "tier_id")).alias("entry"))
+    calls = segments.join(entries, "requestGUID").filter(F.col("id") != F.col("entry.id"))
+    time = F.col("timeTakenInMilliSecs")
+    per_request = calls.groupBy("requestGUID", F.col("entry.tier_id").alias("entry_tier_id"), F.col("tier_id").alias("reached_tier_id")).agg(
+        F.count("*").alias("calls"), F.count_if("failed").alias("failed_calls"), F.count(time).alias("timed"), F.sum(time).alias("total_ms"))
+    pairs = per_request.groupBy("entry_tier_id", "reached_tier_id").agg(
+        F.count("*").alias("requests"), *[F.sum(c).alias(c) for c in ("calls", "failed_calls", "timed", "total_ms")])
+    names = lambda side: tiers.select(F.col("id").alias(f"{side}_tier_id"), F.col("name").alias(f"{side}_tier"))
+    return pairs.join(names("entry"), "entry_tier_id", "left").join(names("reached"), "reached_tier_id", "left").select(
+        "entry_tier_id", "reached_tier_id", "entry_tier", "reached_tier", "requests", "calls", "failed_calls",
+        F.when(F.col("timed") > 0, F.col("total_ms") / F.col("timed")).alias("mean_ms"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from apmlake.operators import availability as av
 from apmlake.operators import events as ev
+from apmlake.operators import incidents
 from apmlake.operators import inventory as inv
 from apmlake.operators import licenses as lic
 from apmlake.operators import overview
@@ -395,6 +396,22 @@ def deployment_impact(spark: SparkSession, root: str, minutes: int = 60) -> Data
     return traced.deployment_impact(_t(spark, root, "app_events"), _t(spark, root, "snapshots"), minutes)
 
 
+def service_map(spark: SparkSession, root: str) -> DataFrame:
+    """Which tiers requests go on to reach from the tier they enter at."""
+    return traced.service_map(_t(spark, root, "snapshots"), _t(spark, root, "tiers"))
+
+
+def incident_report(spark: SparkSession, root: str, as_of: str = AS_OF, gap: int = 15, lead: int = 60) -> DataFrame:
+    """Violations grouped into incidents, with failed requests and the last change before each."""
+    return incidents.incident_report(_t(spark, root, "violations"), _t(spark, root, "snapshots"), _t(spark, root, "app_events"), as_of, gap, lead)
+
+
+def license_demand_by_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The license report of each day, counting only the nodes that reported on it."""
+    reporting = av.nodes_by_day(_t(spark, root, "nodes"), _t(spark, root, "applications"), _t(spark, root, "metric_points"), as_of)
+    return lic.license_demand(node_server_rows(reporting, _t(spark, root, "servers"), "day"), "day")
+
+
 # ------------------------------------------------------------ selection, report
 
 def select_applications(spark: SparkSession, root: str, ids=None, names=None) -> DataFrame:
@@ -587,6 +604,18 @@ def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     return sj.deduplicated_events(spark, f"{base}/events")
 
 
+def streaming_silence_alarms(spark: SparkSession, root: str, as_of: str = AS_OF, minutes: int = 5) -> DataFrame:
+    """Stream the stored points and return the alarms of all series that fell silent."""
+    from apmlake.streaming import jobs as sj
+    from apmlake.streaming import silence
+    from apmlake.streaming.sources import stream_table
+
+    base = new_run_dir(spark, "streaming_silence_alarms")
+    times = outages.reported_times(stream_table(spark, root, "metric_points"), as_of)
+    sj.run_to_end(silence.report_stream(times, f"{base}/reports", f"{base}/checkpoint", minutes))
+    return silence.silence_alarms(spark, f"{base}/reports", as_of, minutes)
+
+
 def resume_event_extract(spark: SparkSession, root: str) -> DataFrame:
     """Run the incremental extract, stop it part-way, resume it from its
     checkpoint and return the stored table."""

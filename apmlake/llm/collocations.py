@@ -1,9 +1,10 @@
 """Phrases whose words stand together far more often than apart.
 
 A phrase's count is the number of leaves below it in a suffix tree of the texts, which is
-built in parts. The suffixes, cut after ``LONGEST`` words, are partitioned by their first
-two words, so that a part fits in a task's memory; where one is too large, its suffixes
-are parted by one more word. Each part then makes its subtrees alone: sorted suffixes,
+built in parts. Pairs of words are counted first: a suffix is of use only as far as each of
+its pairs is frequent. The suffixes, cut there or after ``LONGEST`` words, are partitioned by
+their first two words, so that a part fits in a task's memory; where one is too large, its
+suffixes are parted by one more word. Each part then makes its subtrees alone: sorted suffixes,
 whose shared beginnings are the tree's nodes.
 
 A word stands for its 64-bit hash together with its language until its text is needed.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apmlake.llm import common
-from apmlake.llm.common import LOWER, _mix, find_words, hash_words, map_batches, read_table, stored, text_slices
+from apmlake.llm.common import BASE, LOWER, _mix, find_words, hash_words, map_batches, read_table, stored, text_slices
 from apmlake.session import ship_by_value
 
 LONGEST = 4
@@ -31,9 +32,12 @@ WITHIN = 80
 TOP = 2000
 # Different suffixes that one task may hold. Parts are planned to have half as many.
 PART_SUFFIXES = 3_000_000
-# Size of the filter that holds back suffixes with rare words. It is fixed: with very many
-# frequent words it lets more rare ones pass, which costs time and changes no count.
+# Size of the filters that hold back rare words and pairs. It is fixed: with very many
+# frequent ones a filter lets more rare ones pass, which costs time and changes no count.
 FILTER_BITS = 26
+# Pairs are counted by so many bits of their hash. Two pairs with the same bits are counted
+# together, so a rare one may pass, but no frequent one is held back.
+PAIR_BITS = 40
 # Texts of about so many bytes are counted and cut into suffixes together.
 GROUP_BYTES = 8_000_000
 BREAKS = np.zeros(256, np.int64)
@@ -109,6 +113,46 @@ def _passes(bitmap: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _pair_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of every two successive words, of which the first ``PAIR_BITS`` bits are kept."""
+    return _mix(words[:-1] * BASE + words[1:]) >> np.uint64(64 - PAIR_BITS) << np.uint64(64 - PAIR_BITS)
+
+
+def count_pairs(docs: DataFrame, bitmap: np.ndarray, parts: int, min_count: int) -> DataFrame:
+    """(word, n): the hashes of the pairs that occur ``min_count`` times, among words that pass the filter.
+
+    Each task counts a range of the hashes; there are at least ``parts`` ranges.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+    bits = np.uint64(64 - max(1, (parts - 1).bit_length()))
+
+    def cut(batches):
+        for _, read in read_groups(batches):
+            words, together = (np.concatenate([x[i] for x in read]) for i in (3, 4))
+            passes = _passes(sent.value, words)
+            pairs, counts = np.unique(_pair_hashes(words)[together[:-1] & passes[:-1] & passes[1:]], return_counts=True)
+            if not len(pairs):
+                continue
+            present, starts = np.unique(pairs >> bits, return_index=True)
+            steps = [np.diff(x >> np.uint64(64 - PAIR_BITS), prepend=np.uint64(0)) for x in np.split(pairs, starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(present.view(np.int64)), pa.array([_pack(x) for x in steps], pa.binary()),
+                                              pa.array([_pack(x) for x in np.split(counts, starts[1:])], pa.binary())], ["part", "pairs", "counts"])
+
+    def total(table):
+        pairs = np.concatenate([np.cumsum(_unpack(x.as_py(), np.uint64)) for x in table["pairs"]])
+        counts = np.concatenate([_unpack(x.as_py(), np.int64) for x in table["counts"]])
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        counts = np.add.reduceat(counts[order], starts)
+        frequent = counts >= min_count
+        hashes = pairs[starts[frequent]] << np.uint64(64 - PAIR_BITS)
+        return pa.table([pa.array(hashes.view(np.int64)), pa.array(counts[frequent])], ["word", "n"])
+
+    cuts = map_batches(docs, cut, "part long, pairs binary, counts binary")
+    return stored(cuts.groupBy("part").applyInArrow(total, "word long, n long"), "frequent-pairs")
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, bytes of equal weight side by side."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -168,18 +212,18 @@ def _suffix_batch(rows: list[tuple], part: str = "", depth: int = 2) -> pa.Recor
 
 
 def suffix_parts(docs: DataFrame, bitmap: np.ndarray, parts: int) -> DataFrame:
-    """The texts' suffixes of two to ``LONGEST`` words that pass the filter, partitioned by their first two words."""
+    """The texts' suffixes of two to ``LONGEST`` words whose pairs pass the filter, partitioned by their first two words."""
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def cut(batches):
         for _, read in read_groups(batches):
             words, together = (np.concatenate([x[i] for x in read]) for i in (3, 4))
-            passes = _passes(sent.value, words)
-            together[:-1] &= passes[:-1] & passes[1:]
-            dictionary, codes = np.unique(words[passes], return_inverse=True)
+            together[:-1] &= _passes(sent.value, _pair_hashes(words))
+            used = together | np.append(False, together)[:len(words)]
+            dictionary, codes = np.unique(words[used], return_inverse=True)
             # Code 0 is "no word".
             code = np.zeros(len(words) + LONGEST, np.uint32)
-            code[:len(words)][passes] = codes + 1
+            code[:len(words)][used] = codes + 1
             begins = np.flatnonzero(together)
             suffixes = np.zeros((LONGEST, len(begins)), np.uint32)
             going = np.ones(len(begins), bool)
@@ -285,7 +329,9 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     read = stored(count_words(docs), "words")
     words = stored(read.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "frequent-words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    suffixes = extend_prefixes(suffix_parts(docs, frequent_filter(words), ceil(2 * (total + 1) / PART_SUFFIXES)))
+    pairs = count_pairs(docs, frequent_filter(words), ceil((total + 1) / PART_SUFFIXES), min_count)
+    n_suffixes = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    suffixes = extend_prefixes(suffix_parts(docs, frequent_filter(pairs), ceil(2 * (n_suffixes + 1) / PART_SUFFIXES)))
     phrases = stored(count_phrases(suffixes, min_count), "phrases")
     scored = score_phrases(phrases.unionAll(words.select(F.array("word").alias("words"), "n")))
     scored = scored.withColumn("word", F.col("words")[0]).join(words.select("word", "lang"), "word")

@@ -71,7 +71,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     ``ledger`` is the folder of the ledger table in shared storage; it is created on
     first use, and each run appends what it scanned. A rule with a new version is run
     again over all contents; findings of its older versions are ignored. A null text
-    counts as empty. Rows with the same text share one scan, whatever their paths. A
+    counts as empty, and rows with a null path are scanned like any other. Rows with the same text share one scan, whatever their paths. A
     path should name one version: of several texts under one path, each is scanned.
     """
     spark = versions.sparkSession
@@ -93,8 +93,10 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
                 pa.array(spans, pa.list_(pa.struct([("rule", pa.string()), ("first", pa.int64()), ("last", pa.int64())]))),
             ], ["blob", "rules", "spans"])
 
-    texts = versions.select("path", content.alias("text")).join(unseen, "path").where(F.sha2("text", 256) == F.col("blob"))
-    map_batches(texts.select("blob", "rules", "text"), scan, LEDGER).write.mode("append").parquet(ledger)
+    texts = versions.select("path", content.alias("text"), F.sha2(content, 256).alias("blob")).alias("own")
+    same = (F.col("own.blob") == F.col("unseen.blob")) & F.col("own.path").eqNullSafe(F.col("unseen.path"))
+    texts = texts.join(unseen.alias("unseen"), same).select("own.blob", "rules", "text")
+    map_batches(texts, scan, LEDGER).write.mode("append").parquet(ledger)
     # Only findings of the wanted versions count; a content scanned twice has equal findings.
     found = _read_ledger(spark, ledger).where(F.arrays_overlap("rules", wanted))
     names = F.transform(F.array_intersect("rules", wanted), lambda x: F.substring_index(x, "@", 1))

@@ -7,7 +7,8 @@ own, so the model grows with the corpus. The counts are cut into spans of the co
 hashes; a task holds one span and answers for what each block of texts asks of it. The
 predictions are mixed in the logistic domain by weights that the bit's place in its byte
 selects. The weights are adapted while a text is read, from what has been read, so the
-bits' probabilities multiply to the probability of the text.
+bits' probabilities multiply to the probability of the text. Word counts come from the
+same contexts: a word occurs as often as a space follows it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apmlake.llm import common
-from apmlake.llm.common import (BASE, BYTE_CODES, LOWER, NOT_SPACE, _mix, find_words, hash_words, map_batches,
-                                read_table, stored, table_bytes, text_slices)
+from apmlake.llm.common import (BASE, BYTE_CODES, LOWER, NOT_SPACE, _mix, find_words, map_batches, read_table, stored,
+                                table_bytes, text_slices)
 from apmlake.session import ship_by_value
 
 CONTEXTS = 3
@@ -32,23 +33,22 @@ BLOCK = 32
 FIRST_WEIGHT, RATE = 0.4, 0.01
 # Added to every count, so nothing is impossible.
 PRIOR = 0.3
-# The counts of so many of the most frequent words are sent to every task; the rest are joined.
-FREQUENT_WORDS = 1 << 19
-MERGE_WORDS = 3_000_000
-END = np.uint64(0)
-# Texts of about so many bytes are counted and scored side by side.
-GROUP_BYTES = 4_000_000
-# There is one span of contexts for about so many bytes of text.
-SPAN_BYTES = 4_000_000
-
-COUNTED = ("row_id long, doc_id long, held_out boolean, text string, block long, word long, n long, "
-           "span long, keys binary, counts binary")
-SCORED = ("row_id long, doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, "
-          "n_frequent long, log_frequent double, rare array<long>")
-
-
-def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, row borders, word hashes, first words): rows as the model reads them."""
+# The low nine bits of a key where a word or a text ends: the word context's mark and the byte.
+WORD = 256
+TOKEN_ENDS = np.array([WORD | 32, WORD | 10], np.uint64)
+# Texts of about so many bytes are read and scored side by side.
+GROUP_BYTES = 2_000_000
+# A block of texts asks for each of its contexts once; there is one span of contexts for
+# about so many bytes of text.
+BLOCK_BYTES, SPAN_BYTES = 32_000_000, 16_000_000
+
+COUNTED = "doc_id long, held_out boolean, text string, block long, span long, keys binary, counts binary"
+SCORED = ("doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, n_known long, log_count double, "
+          "train_tokens long, train_words long")
+
+
+def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, row borders): rows as the model reads them."""
     data = LOWER[data]
     starts, ends, first_words = find_words(data, offsets, NOT_SPACE)
     # An end mark is a word without bytes of its own.
@@ -61,13 +61,13 @@ def word_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     stream[own] = data[NOT_SPACE[data]]
     stream[after] = 32
     stream[after[marks]] = 10
-    return stream, np.append(0, after[marks] + 1), hash_words(data, starts, ends), first_words
+    return stream, np.append(0, after[marks] + 1)
 
 
 def context_keys(stream: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Every byte in each of its contexts: (contexts, bytes).
 
-    A key is 56 bits of the context's hash, then the byte itself.
+    A key is 55 bits of the context's hash, a mark for words, then the byte itself.
     """
     last = np.zeros((4, len(stream)), np.uint64)
     for back in range(1, 5):
@@ -86,8 +86,8 @@ def context_keys(stream: np.ndarray, borders: np.ndarray) -> np.ndarray:
     before = np.cumsum(codes) - codes
     word = before - np.repeat(before[starts], lengths)
     keys = np.empty((CONTEXTS, len(stream)), np.uint64)
-    for own, value, code in zip(keys, (two, four, word), BYTE_CODES):
-        own[:] = _mix(value + code) & np.uint64(2 ** 64 - 256) | stream
+    for own, value, code, mark in zip(keys, (two, four, word), BYTE_CODES, (0, 0, WORD)):
+        own[:] = _mix(value + code) & np.uint64(2 ** 64 - 512) | np.uint64(mark) | stream
     return keys
 
 
@@ -143,7 +143,7 @@ def bit_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, the bytes of equal weight side by side."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
@@ -153,82 +153,101 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
+def ends_token(keys: np.ndarray) -> np.ndarray:
+    """Which keys stand for the end of a word or text, so that their count is the token's."""
+    low = keys & np.uint64(511)
+    return (low == TOKEN_ENDS[0]) | (low == TOKEN_ENDS[1])
+
+
+def count_keys(keys: list[np.ndarray], held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and how often each occurs outside the ``held`` ones."""
+    joined = np.concatenate(keys, axis=None)
+    joined.sort()
+    every, total = count_sorted(joined)
+    some, n = count_sorted(np.sort(np.concatenate(held, axis=None)))
+    total[np.searchsorted(every, some)] -= n
+    return every, total
+
+
+def sum_counts(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several sets of sorted keys with counts as one."""
+    every = count_sorted(np.sort(np.concatenate([keys for keys, _ in groups])))[0]
+    total = np.zeros(len(every), np.int64)
+    for keys, n in groups:
+        total[np.searchsorted(every, keys)] += n
+    return every, total
+
+
 def count_corpus(rows: DataFrame, span_bits: int) -> DataFrame:
-    """Three kinds of rows, with null in each other's columns.
+    """Two kinds of rows, with null in each other's columns.
 
-    Texts with the block they belong to; (word, n) of the training texts' words and end
-    marks, summed per task; and for each block and span the keys that the block's texts
-    have in their contexts, with the counts of those in training texts.
+    Texts with the block they belong to; and for each block and span the keys that the
+    block's texts have in their contexts, with the counts of those in training texts.
     """
     names = [x.split()[0] for x in COUNTED.split(", ")]
-    types = dict(zip(names, [pa.int64(), pa.int64(), pa.bool_(), pa.string(), *[pa.int64()] * 4, pa.binary(), pa.binary()]))
+    types = dict(zip(names, [pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]))
 
     def filled(**columns):
         size = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([columns[x].cast(types[x]) if x in columns else pa.nulls(size, types[x]) for x in names], names)
 
-    def count(batches):
-        words, numbers, ends = [], [], 0
-
-        def merge():
-            every, which = np.unique(np.concatenate(words), return_inverse=True)
-            return [every], [np.bincount(which, np.concatenate(numbers), len(every)).astype(np.int64)]
-
-        def spans(block, keys, held):
-            every, total = count_sorted(np.sort(np.concatenate(keys)))
-            some, n = count_sorted(np.sort(np.concatenate(held)))
-            total[np.searchsorted(every, some)] -= n
-            own = every >> np.uint64(64 - span_bits) if span_bits else np.zeros(len(every), np.uint64)
-            present, sizes = count_sorted(own)
-            cuts = np.append(0, np.cumsum(sizes))
-            packed = [(pack(np.diff(every[a:b], prepend=np.uint64(0))), pack(total[a:b].astype(np.uint32))) for a, b in zip(cuts[:-1], cuts[1:])]
-            return filled(block=pa.array(np.full(len(present), block)), span=pa.array(present.astype(np.int64)),
-                          keys=pa.array([x[0] for x in packed], pa.binary()), counts=pa.array([x[1] for x in packed], pa.binary()))
+    def spans(block, groups):
+        every, total = sum_counts(groups)
+        own = every >> np.uint64(64 - span_bits) if span_bits else np.zeros(len(every), np.uint64)
+        present, sizes = count_sorted(own)
+        cuts = np.append(0, np.cumsum(sizes))
+        packed = [(pack(np.diff(every[a:b], prepend=np.uint64(0))), pack(total[a:b].astype(np.uint32))) for a, b in zip(cuts[:-1], cuts[1:])]
+        return filled(block=pa.array(np.full(len(present), block)), span=pa.array(present.astype(np.int64)),
+                      keys=pa.array([x[0] for x in packed], pa.binary()), counts=pa.array([x[1] for x in packed], pa.binary()))
 
+    def count(batches):
+        block, size, groups = None, 0, []
         for batch in batches:
             keys, held, waiting, first = [], [], 0, 0
             unused = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             for row, end, data, offsets in text_slices(batch.column("text")):
-                stream, borders, hashes, first_words = word_stream(data, offsets)
-                apart = unused[row:end]
-                some, n = np.unique(hashes[~np.repeat(apart, np.diff(first_words))], return_counts=True)
-                words.append(some)
-                numbers.append(n)
-                ends += int((~apart).sum())
-                if sum(map(len, words)) > MERGE_WORDS:
-                    words, numbers = merge()
-                own = context_keys(stream, borders)
-                keys.append(own.ravel())
-                held.append(own[:, np.repeat(apart, np.diff(borders))].ravel())
+                stream, borders = word_stream(data, offsets)
+                keys.append(context_keys(stream, borders))
+                held.append(keys[-1][:, np.repeat(unused[row:end], np.diff(borders))])
                 waiting += len(stream)
                 if waiting >= GROUP_BYTES or end == batch.num_rows:
-                    block = batch.column("row_id")[first].as_py()
-                    texts = {x: batch.column(x).slice(first, end - first) for x in ("row_id", "doc_id", "held_out", "text")}
+                    if block is None:
+                        block = batch.column("row_id")[first].as_py()
+                    texts = {x: batch.column(x).slice(first, end - first) for x in ("doc_id", "held_out", "text")}
                     yield filled(**texts, block=pa.array(np.full(end - first, block)))
-                    yield spans(block, keys, held)
+                    groups.append(count_keys(keys, held))
+                    size += waiting
                     keys, held, waiting, first = [], [], 0, end
-        if ends:
-            words, numbers = merge()
-            every, total = np.append(words[0], END), np.append(numbers[0], ends)
-            for at in range(0, len(every), 100_000):
-                yield filled(word=pa.array(every[at:at + 100_000].view(np.int64)), n=pa.array(total[at:at + 100_000]))
+                    if size >= BLOCK_BYTES:
+                        yield spans(block, groups)
+                        block, size, groups = None, 0, []
+        if groups:
+            yield spans(block, groups)
 
     return stored(map_batches(rows, count, COUNTED), "corpus-counts")
 
 
 def context_odds(counted: DataFrame) -> DataFrame:
-    """(block, span, odds): the log-odds of each block's keys in each span, in the keys' order."""
+    """Each block's keys in each span, with their log-odds and the counts of those that end a token.
+
+    One row of every span also has the span's numbers of training tokens and of different ones.
+    """
     def rate(table):
-        keys = [np.cumsum(unpack(x.as_py(), np.uint64)) for x in table["keys"]]
-        counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in table["counts"]])
-        every = count_sorted(np.sort(np.concatenate(keys)))[0]
-        places = [np.searchsorted(every, x) for x in keys]
-        odds = bit_odds(every, np.bincount(np.concatenate(places), counts, len(every)))
-        return pa.table([table["block"], table["span"], pa.array([pack(odds[x]) for x in places], pa.binary())], ["block", "span", "odds"])
+        groups = [(np.cumsum(unpack(keys.as_py(), np.uint64)), unpack(n.as_py(), np.uint32)) for keys, n in zip(table["keys"], table["counts"])]
+        every, total = sum_counts(groups)
+        odds, tokens = bit_odds(every, total), np.where(ends_token(every), total, 0)
+        answers = []
+        for keys, _ in groups:
+            places = np.searchsorted(every, keys)
+            answers.append((pack(odds[places]), pack(total[places[ends_token(keys)]])))
+        sums = [[int(x)] + [0] * (len(groups) - 1) for x in (tokens.sum(), np.count_nonzero(tokens))]
+        return pa.table([table["block"], table["span"], table["keys"], *(pa.array(x, pa.binary()) for x in zip(*answers)), *map(pa.array, sums)],
+                        ["block", "span", "keys", "odds", "tokens", "train_tokens", "train_words"])
 
     ship_by_value(common, sys.modules[__name__])
     asked = counted.where("span is not null").select("block", "span", "keys", "counts")
-    return asked.groupBy("span").applyInArrow(rate, "block long, span long, odds binary")
+    return asked.groupBy("span").applyInArrow(
+        rate, "block long, span long, keys binary, odds binary, tokens binary, train_tokens long, train_words long")
 
 
 def mixed_scores(places: np.ndarray, sizes: np.ndarray, odds: np.ndarray) -> np.ndarray:
@@ -279,68 +298,45 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     counted = count_corpus(rows, (table_bytes(docs, "text") // SPAN_BYTES).bit_length())
-    counts = stored(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    size = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    frequent, least = _frequent_words(counts)
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score(texts, answers):
-        known, logs = sent.value
-        texts = texts.combine_chunks()
-        keys, sizes, rows = [], [], []
-        for _, _, data, offsets in text_slices(texts["text"].combine_chunks()):
-            stream, borders, hashes, first_words = word_stream(data, offsets)
+        texts, answers = texts.combine_chunks(), answers.sort_by("span")
+        asked = np.concatenate([np.cumsum(unpack(x.as_py(), np.uint64)) for x in answers["keys"]])
+        odds = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["odds"]])
+        counts = np.full(len(asked), -1)
+        counts[ends_token(asked)] = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["tokens"]])
+        found, keys, lengths, waiting = [], [], [], 0
+        for _, end, data, offsets in text_slices(texts["text"].combine_chunks()):
+            stream, borders = word_stream(data, offsets)
             keys.append(context_keys(stream, borders))
-            sizes.append(np.diff(borders))
-            rows.append(_word_counts(hashes, first_words, known, logs))
-        keys, sizes = np.concatenate(keys, axis=1), np.concatenate(sizes)
-        odds = np.concatenate([unpack(x.as_py(), np.int64) for x in answers.sort_by("span")["odds"]])
-        every = count_sorted(np.sort(keys.ravel()))[0]
-        places = find_places(every, keys.ravel()).reshape(keys.shape)
-        return pa.table([
-            *(texts[x] for x in ("row_id", "doc_id", "held_out")), pa.array(sizes), pa.array(mixed_scores(places, sizes, odds)),
-            *(pa.concat_arrays(x) for x in zip(*rows)),
-        ], ["row_id", "doc_id", "held_out", "n_bytes", "score", "n_tokens", "n_frequent", "log_frequent", "rare"])
-
-    texts = counted.where("row_id is not null").select("block", "row_id", "doc_id", "held_out", "text")
+            lengths.append(np.diff(borders))
+            waiting += len(stream)
+            if waiting >= GROUP_BYTES or end == len(texts):
+                own, sizes = np.concatenate(keys, axis=1), np.concatenate(lengths)
+                places = find_places(asked, own.ravel()).reshape(own.shape)
+                found.append((sizes, mixed_scores(places, sizes, odds), *count_tokens(counts[places[-1]], sizes)))
+                keys, lengths, waiting = [], [], 0
+        # The sums that came with this block's answers stand in its first row.
+        sums = [np.append(sum(answers[x].to_pylist()), np.zeros(len(texts) - 1, np.int64)) for x in ("train_tokens", "train_words")]
+        return pa.table([texts["doc_id"], texts["held_out"], *(pa.array(np.concatenate(x)) for x in zip(*found)), *map(pa.array, sums)],
+                        [x.split()[0] for x in SCORED.split(", ")])
+
+    texts = counted.where("span is null").select("block", "doc_id", "held_out", "text")
     scored = stored(texts.groupBy("block").cogroup(context_odds(counted).groupBy("block")).applyInArrow(score, SCORED), "scored-texts")
-    rare = scored.select("row_id", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
-    rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-    ends = counts.where(F.col("word") == int(END)).select("n").first()
-    n_ends = ends["n"] if ends else 0
-    log_count = F.col("log_frequent") + F.coalesce("log_rare", F.lit(0.0)) + F.log10(F.lit(n_ends + 1.0))
-    n_known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + (1 if n_ends else 0)
-    return scored.drop("rare").join(rare, "row_id", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (log_count - F.col("n_tokens") * F.log10(F.lit(float(size["n"] + size["v"] + 1)))).alias("base_score"), "score", "n_bytes")
-
-
-def _word_counts(hashes: np.ndarray, first_words: np.ndarray, known: np.ndarray, logs: np.ndarray) -> list[pa.Array]:
-    """Per row: tokens, frequent words, the sum of their logs, and the hashes of all other words."""
-    n = len(first_words) - 1
-    own = np.repeat(np.arange(n), np.diff(first_words))
-    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    seen = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-    rare = np.searchsorted(own[~seen], np.arange(n + 1))
-    return [pa.array(np.diff(first_words) + 1), pa.array(np.bincount(own[seen], minlength=n)),
-            pa.array(np.bincount(own[seen], logs[place[seen]], n).astype(float)),
-            pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~seen].view(np.int64)))]
-
-
-def _frequent_words(counts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
-    """The most frequent words' hashes and log10(count + 1), and the least count among them."""
-    step = F.floor(F.log2("n") * 8)
-    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect()
-    total, least = 0, np.iinfo(np.int64).max
-    for x in sizes:
-        total += x["words"]
-        if total > FREQUENT_WORDS:
-            break
-        least = x["least"]
-    table = counts.where(F.col("n") >= int(least)).toArrow()
-    words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(words)
-    return (words[order], np.log10(n[order] + 1.0)), int(least)
+    n, v = scored.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("train_tokens", "train_words"))).first()
+    base_score = F.col("log_count") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+                         base_score.alias("base_score"), "score", "n_bytes")
+
+
+def count_tokens(counts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Per row: tokens, tokens seen in training, and the sum of log10(count + 1).
+
+    ``counts`` has every byte's number in training where it ends a token, else -1.
+    """
+    starts = np.cumsum(sizes) - sizes
+    values = (counts >= 0).astype(np.int64), (counts > 0).astype(np.int64), np.log10(np.maximum(counts, 0) + 1.0)
+    return [np.add.reduceat(x, starts) for x in values]
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:

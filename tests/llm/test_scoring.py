@@ -20,9 +20,10 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-@pytest.mark.parametrize("frequent", [0, 20, 1 << 19])
-def test_base_scores_and_held_out_gain(spark, monkeypatch, frequent):
-    monkeypatch.setattr(scoring, "FREQUENT_WORDS", frequent)
+@pytest.mark.parametrize("size", [1, 5000, 1 << 25])
+def test_base_scores_and_held_out_gain(spark, monkeypatch, size):
+    for name in ("GROUP_BYTES", "BLOCK_BYTES", "SPAN_BYTES"):
+        monkeypatch.setattr(scoring, name, max(size, 100) if name == "SPAN_BYTES" else size)
     draw = random.Random(12)
     syllables = "ba be bi lo la mu ne".split()
     word = lambda: "".join(draw.choice(syllables) for _ in range(draw.randint(1, 4)))
@@ -83,6 +84,7 @@ def test_spans_and_blocks_do_not_change_scores(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(scoring, "SPAN_BYTES", 5000)
     monkeypatch.setattr(scoring, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(scoring, "text_slices", partial(text_slices, size=1000))
     cut = scores()
     assert len(whole) == len(docs) and all(math.isclose(whole[x], cut[x], rel_tol=1e-5) for x in whole)

@@ -42,7 +42,7 @@ GROUP_BYTES = 2_000_000
 # about so many bytes of text.
 BLOCK_BYTES, SPAN_BYTES = 32_000_000, 16_000_000
 
-COUNTED = "doc_id long, held_out boolean, text string, block long, span long, keys binary, counts binary"
+COUNTED = "block long, texts binary, span long, keys binary, counts binary"
 SCORED = ("doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, n_known long, log_count double, "
           "train_tokens long, train_words long")
 
@@ -153,6 +153,14 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
+def pack_texts(texts: pa.RecordBatch) -> bytes:
+    """A group of rows, compressed together."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
+        writer.write_batch(texts)
+    return sink.getvalue().to_pybytes()
+
+
 def ends_token(keys: np.ndarray) -> np.ndarray:
     """Which keys stand for the end of a word or text, so that their count is the token's."""
     low = keys & np.uint64(511)
@@ -181,11 +189,11 @@ def sum_counts(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 def count_corpus(rows: DataFrame, span_bits: int) -> DataFrame:
     """Two kinds of rows, with null in each other's columns.
 
-    Texts with the block they belong to; and for each block and span the keys that the
-    block's texts have in their contexts, with the counts of those in training texts.
+    Groups of texts with the block they belong to; and for each block and span the keys
+    that the block's texts have in their contexts, with the counts of those in training texts.
     """
     names = [x.split()[0] for x in COUNTED.split(", ")]
-    types = dict(zip(names, [pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]))
+    types = dict(zip(names, [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]))
 
     def filled(**columns):
         size = len(next(iter(columns.values())))
@@ -213,8 +221,8 @@ def count_corpus(rows: DataFrame, span_bits: int) -> DataFrame:
                 if waiting >= GROUP_BYTES or end == batch.num_rows:
                     if block is None:
                         block = batch.column("row_id")[first].as_py()
-                    texts = {x: batch.column(x).slice(first, end - first) for x in ("doc_id", "held_out", "text")}
-                    yield filled(**texts, block=pa.array(np.full(end - first, block)))
+                    texts = batch.select(["doc_id", "held_out", "text"]).slice(first, end - first)
+                    yield filled(block=pa.array([block]), texts=pa.array([pack_texts(texts)], pa.binary()))
                     groups.append(count_keys(keys, held))
                     size += waiting
                     keys, held, waiting, first = [], [], 0, end
@@ -300,28 +308,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = count_corpus(rows, (table_bytes(docs, "text") // SPAN_BYTES).bit_length())
 
     def score(texts, answers):
-        texts, answers = texts.combine_chunks(), answers.sort_by("span")
+        answers = answers.sort_by("span")
         asked = np.concatenate([np.cumsum(unpack(x.as_py(), np.uint64)) for x in answers["keys"]])
         odds = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["odds"]])
         counts = np.full(len(asked), -1)
         counts[ends_token(asked)] = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["tokens"]])
-        found, keys, lengths, waiting = [], [], [], 0
-        for _, end, data, offsets in text_slices(texts["text"].combine_chunks()):
-            stream, borders = word_stream(data, offsets)
-            keys.append(context_keys(stream, borders))
-            lengths.append(np.diff(borders))
-            waiting += len(stream)
-            if waiting >= GROUP_BYTES or end == len(texts):
-                own, sizes = np.concatenate(keys, axis=1), np.concatenate(lengths)
-                places = find_places(asked, own.ravel()).reshape(own.shape)
-                found.append((sizes, mixed_scores(places, sizes, odds), *count_tokens(counts[places[-1]], sizes)))
-                keys, lengths, waiting = [], [], 0
         # The sums that came with this block's answers stand in its first row.
-        sums = [np.append(sum(answers[x].to_pylist()), np.zeros(len(texts) - 1, np.int64)) for x in ("train_tokens", "train_words")]
-        return pa.table([texts["doc_id"], texts["held_out"], *(pa.array(np.concatenate(x)) for x in zip(*found)), *map(pa.array, sums)],
-                        [x.split()[0] for x in SCORED.split(", ")])
-
-    texts = counted.where("span is null").select("block", "doc_id", "held_out", "text")
+        sums = [sum(answers[x].to_pylist()) for x in ("train_tokens", "train_words")]
+        found = []
+        for packed in texts["texts"]:
+            group = pa.ipc.open_stream(packed.as_py()).read_next_batch()
+            slices = [word_stream(data, offsets) for _, _, data, offsets in text_slices(group.column("text"))]
+            own = np.concatenate([context_keys(*x) for x in slices], axis=1)
+            sizes = np.concatenate([np.diff(borders) for _, borders in slices])
+            places = find_places(asked, own.ravel()).reshape(own.shape)
+            columns = [sizes, mixed_scores(places, sizes, odds), *count_tokens(counts[places[-1]], sizes)]
+            columns += [np.append(x, np.zeros(len(sizes) - 1, np.int64)) for x in sums]
+            found.append(pa.RecordBatch.from_arrays([group.column("doc_id"), group.column("held_out"), *map(pa.array, columns)],
+                                                    [x.split()[0] for x in SCORED.split(", ")]))
+            sums = [0, 0]
+        return pa.Table.from_batches(found)
+
+    texts = counted.where("span is null").select("block", "texts")
     scored = stored(texts.groupBy("block").cogroup(context_odds(counted).groupBy("block")).applyInArrow(score, SCORED), "scored-texts")
     n, v = scored.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("train_tokens", "train_words"))).first()
     base_score = F.col("log_count") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))

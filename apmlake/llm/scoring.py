@@ -37,7 +37,7 @@ PRIOR = 0.3
 WORD = 256
 TOKEN_ENDS = np.array([WORD | 32, WORD | 10], np.uint64)
 # Texts of about so many bytes are read and scored side by side.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 # A block of texts asks for each of its contexts once; there is one span of contexts for
 # about so many bytes of text.
 BLOCK_BYTES, SPAN_BYTES = 32_000_000, 16_000_000

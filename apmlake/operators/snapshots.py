@@ -17,12 +17,15 @@ from pyspark.sql import types as T
 
 from apmlake.functions.colors import user_experience_color
 from apmlake.functions.epochs import format_epoch_ms, lookback_bounds
+from apmlake.session import checkpoint_root
 
 # The snapshot listing returns at most this much look-back.
 MAX_SNAPSHOT_MINUTES = 20_159
 # Caps on snapshots per application: the library default and the older one.
 DEFAULT_SNAPSHOT_CAP = 1_000_000
 LEGACY_SNAPSHOT_CAP = 65_000
+# Start times are counted by the hour, the minute and the millisecond to find where a cap is reached.
+CUT_WIDTHS_MS = (3_600_000, 60_000, 1)
 HALF_HOUR_MS = 1_800_000
 
 SNAPSHOT_COLUMNS = (
@@ -56,19 +59,31 @@ def filter_snapshots(snapshots: DataFrame, as_of: str | int, minutes: int = 60,
     return out.drop(*drops)
 
 
-def _with_position(counts: DataFrame, keys: list[str], order_col: str, offset: str | None) -> DataFrame:
-    """Rows already taken by newer buckets of the same application (``before``)."""
-    w = (Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.coalesce(F.sum("n").over(w), F.lit(0))
-    if offset is not None:
-        before = before + F.col(offset)
-    return counts.withColumn("before", before)
+def _narrow_cuts(buckets: DataFrame) -> DataFrame:
+    """Per application, the bucket of start times in which its cap is reached.
 
-
-def _decide(n: int) -> F.Column:
-    return (F.when(F.col("before") + F.col("n") <= F.lit(n), F.lit("keep"))
-            .when(F.col("before") >= F.lit(n), F.lit("drop")).otherwise(F.lit("boundary")))
+    ``buckets`` have the application, the start of their time, their rows ``_n`` and
+    the rows ``_left`` that the application may still have. Applications that
+    stay within their cap drop out.
+    """
+    newer = (Window.partitionBy("_app").orderBy(F.col("_time").desc_nulls_last())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.col("_left") - F.coalesce(F.sum("_n").over(newer), F.lit(0))
+    return (buckets.withColumn("_left", left).filter((F.col("_left") >= 0) & (F.col("_left") < F.col("_n")))
+            .select("_app", "_time", "_left"))
+
+
+def _cap_cuts(snapshots: DataFrame, n: int) -> DataFrame:
+    """One row per application with more than ``n`` snapshots: the millisecond in which
+    the cap is reached, and how many rows of that millisecond are still within it."""
+    rows = snapshots.select(F.col("app_id").alias("_app"), F.col("serverStartTime").alias("_ms"))
+    inside = rows.withColumn("_left", F.lit(n).cast("bigint"))
+    for width in CUT_WIDTHS_MS:
+        start = F.col("_ms") - F.pmod(F.col("_ms"), F.lit(width))
+        cuts = _narrow_cuts(inside.groupBy("_app", start.alias("_time"), "_left").agg(F.count("*").alias("_n")))
+        found = cuts.withColumnRenamed("_app", "_cut_app")
+        inside = rows.join(F.broadcast(found), F.col("_app").eqNullSafe(F.col("_cut_app")) & start.eqNullSafe(F.col("_time")))
+    return cuts
 
 
 def _rank_within(rows: DataFrame, group: list[str], order: list) -> DataFrame:
@@ -84,8 +99,6 @@ def _rank_within(rows: DataFrame, group: list[str], order: list) -> DataFrame:
     plus the position inside the partition. Rows equal in every sort key are
     copies, so their relative order does not matter.
     """
-    from apmlake.session import checkpoint_root
-
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     placed = (rows.orderBy(*[F.col(c) for c in group], *order)
@@ -97,9 +110,15 @@ def _rank_within(rows: DataFrame, group: list[str], order: list) -> DataFrame:
     counts = placed.groupBy(*group, "_part").agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (placed.join(offsets, [*group, "_part"])
+    offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in group], F.col("_part").alias("_of_part"),
+                             "_first", "_earlier")
+    own = F.col("_part") == F.col("_of_part")
+    for c in group:
+        own = own & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    # The rows are sorted, so there are hardly more offsets than groups and partitions.
+    return (placed.join(F.broadcast(offsets), own)
             .withColumn("_rank", F.col("_earlier") + F.col("_local") - F.col("_first") + F.lit(1))
-            .drop("_part", "_local", "_n", "_first", "_earlier"))
+            .drop("_part", "_local", "_first", "_earlier", "_of_part", *[f"_of_{c}" for c in group]))
 
 
 def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFrame:
@@ -107,46 +126,25 @@ def cap_snapshots(snapshots: DataFrame, n: int = DEFAULT_SNAPSHOT_CAP) -> DataFr
 
     Ties are broken by request GUID, node id and segment id. A plain window
     over each application would sort a busy application's rows in one task, so
-    the cut is found by counting instead: applications with at most ``n`` rows
-    keep everything; for the others a per-minute histogram (bounded by the
-    covered minutes, not by rows) locates the minute holding the ``n``-th
-    newest row, a per-millisecond histogram of that minute locates the
-    millisecond, and only the rows of that one millisecond are ranked exactly,
-    by a distributed sort (a crowded millisecond still spans many tasks). When
-    no application has more than ``n`` rows (one narrow count tells), the
-    snapshots are returned as they are.
+    the cut is found by counting instead: start times are counted by the hour,
+    then by the minute and the millisecond of the bucket in which an
+    application reaches its cap. The snapshots are then filtered by their
+    application's cut where they are read, and never moved. Only the rows of
+    the one millisecond at the cut are ranked, by a distributed sort (a crowded
+    millisecond still spans many tasks).
     """
-    n = int(n)
-    app = ["app_id"]
+    checkpoint_root(snapshots.sparkSession)
+    # One short row per application over its cap, read twice below.
+    cuts = F.broadcast(_cap_cuts(snapshots, max(int(n), 0)).checkpoint(eager=True))
+    own_cut = F.col("app_id").eqNullSafe(F.col("_app"))
     t = F.col("serverStartTime")
-    counts = snapshots.groupBy("app_id").agg(F.count("*").alias("rows"))
-    over = counts.filter(F.col("rows") > F.lit(n)).select("app_id")
-    if over.isEmpty():
-        return snapshots
-    under_cap = snapshots.join(over, app, "left_anti")
-    rows = snapshots.join(over, app, "left_semi").withColumn("_minute", F.floor(t / F.lit(60_000)))
-
-    by_minute = _with_position(rows.groupBy("app_id", "_minute").agg(F.count("*").alias("n")),
-                               app, "_minute", None)
-    minutes = by_minute.select("app_id", "_minute", "before", _decide(n).alias("_state"))
-    placed = rows.join(minutes, ["app_id", "_minute"])
-    newer = placed.filter(F.col("_state") == "keep")
-    edge = placed.filter(F.col("_state") == "boundary").drop("_state")
-
-    by_ms = _with_position(edge.groupBy("app_id", "serverStartTime", "before").agg(F.count("*").alias("n")),
-                           app, "serverStartTime", "before")
-    ms = by_ms.select("app_id", "serverStartTime", F.col("before").alias("_before_ms"),
-                      _decide(n).alias("_state_ms"))
-    edge_placed = edge.drop("before").join(ms, ["app_id", "serverStartTime"])
-    newer_ms = edge_placed.filter(F.col("_state_ms") == "keep")
-    tied = edge_placed.filter(F.col("_state_ms") == "boundary")
+    newer = (snapshots.join(cuts, own_cut, "left")
+             .filter(F.col("_left").isNull() | F.coalesce(t > F.col("_time"), t.isNotNull())))
+    tied = snapshots.join(cuts, own_cut & t.eqNullSafe(F.col("_time"))).filter(F.col("_left") > 0)
     order = [F.col("requestGUID").asc_nulls_last(), F.col("applicationComponentNodeId").asc_nulls_last(),
              F.col("id").asc_nulls_last()]
-    ranked = (_rank_within(tied, ["app_id", "serverStartTime"], order)
-              .filter(F.col("_rank") <= F.lit(n) - F.col("_before_ms")))
-    cols = snapshots.columns
-    return (under_cap.select(*cols).unionByName(newer.select(*cols))
-            .unionByName(newer_ms.select(*cols)).unionByName(ranked.select(*cols)))
+    ranked = _rank_within(tied, ["app_id"], order).filter(F.col("_rank") <= F.col("_left"))
+    return newer.select(*snapshots.columns).unionByName(ranked.select(*snapshots.columns))
 
 
 def snapshot_link(base_url: str) -> F.Column:

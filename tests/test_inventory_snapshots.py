@@ -115,6 +115,29 @@ def test_cap_ranks_a_crowded_millisecond_across_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_cap_never_moves_whole_snapshots(spark, capsys):
+    rows = [(i, i % 3, "g", 1, 5_000_000 + i // 6, True, [], []) for i in range(300)]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        capped = snap.cap_snapshots(spark.createDataFrame(rows, SNAPS), 40)
+        capped.explain()
+        assert capped.count() == 120
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_cap_takes_snapshots_without_a_time_as_the_oldest(spark):
+    rows = [(i, 1, "g", 1, 5_000_000 + i if i < 5 else None, True, [], []) for i in range(10)]
+    table = spark.createDataFrame(rows, SNAPS)
+    for n in (0, 3, 5, 7, 10):
+        want = [4, 3, 2, 1, 0, 5, 6, 7, 8, 9][:n]
+        assert sorted(r["id"] for r in snap.cap_snapshots(table, n).collect()) == sorted(want), n
+
+
 def test_snapshot_report_routes_agree(spark, data_dir):
     for folder in ("sf0.01", "odd"):
         root = str(data_dir / folder)

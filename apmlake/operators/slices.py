@@ -6,10 +6,11 @@ split into a newer half (never narrower than the floor width) and the older
 remainder, until no slice is full or a full slice is already at the floor; such
 a slice is flagged ``truncated``.
 
-All slice boundaries are whole minutes back from ``as_of``. Events are therefore
-reduced once to a cumulative count per application and minute offset, and the
-count of any slice is the difference of two cumulative counts: two equi-joins,
-with no range join and no pairing of events with slices.
+All slice boundaries are whole minutes back from ``as_of``, and a slice is always
+split at the same minute. So each event lies in a few known slices, one per width,
+and one aggregate counts every slice that holds events. A part of a slice never has
+more events than the whole, so the slices to pull are those whose own count stops the
+splitting and whose wider slice was full: no rounds, no range join and no grid of minutes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apmlake.functions.epochs import MS_PER_MINUTE, lookback_bounds
-from apmlake.session import checkpoint_root
 
 DEFAULT_SLICE_WIDTH = 240
 EVENTS_PER_RESPONSE = 600
@@ -47,69 +47,73 @@ def event_time_slices(applications: DataFrame, as_of: str | int, minutes: int =
                     width_min.cast("int").alias("width_min")))
 
 
-def cumulative_minute_counts(applications: DataFrame, events: DataFrame, as_of: str | int,
-                             minutes: int) -> DataFrame:
-    """``cum`` = distinct events of an application whose minute offset back
-    from ``as_of`` is below ``m``, for every ``m`` in ``0..minutes``.
+def _split(piece: F.Column, floor: int) -> tuple[F.Column, F.Column]:
+    """The newer and the older part of a slice, each ``off`` (minutes back) and ``width_min``."""
+    newer = F.greatest(F.lit(floor), F.floor(piece["width_min"] / 2).cast("int"))
+    return (F.struct(piece["off"].alias("off"), newer.alias("width_min")),
+            F.struct((piece["off"] + newer).alias("off"), (piece["width_min"] - newer).alias("width_min")))
 
-    The dense grid has ``minutes + 1`` rows per application, independent of
-    event volume; events are reduced map-side to per-minute distinct counts
-    before anything is joined.
+
+def _slices_around(minute: F.Column, minutes: int, width: int, floor: int) -> F.Column:
+    """All slices that may hold a minute (counted back from the end), from the planned one to the narrowest."""
+    off = minute - minute % F.lit(width)
+    planned = F.struct(off.alias("off"), F.least(F.lit(width), F.lit(minutes) - off).alias("width_min"))
+
+    def narrower(found: F.Column, _: F.Column) -> F.Column:
+        last = F.element_at(found, -1)
+        newer, older = _split(last, floor)
+        part = F.when(minute < older["off"], newer).otherwise(older)
+        return F.when(last["width_min"] > F.lit(floor), F.concat(found, F.array(part))).otherwise(found)
+
+    # A part is at most half as wide, rounded up, or as wide as the floor.
+    return F.aggregate(F.sequence(F.lit(0), F.lit(width.bit_length())), F.array(planned), narrower)
+
+
+def slice_counts(events: DataFrame, as_of: str | int, minutes: int, width: int, floor: int) -> DataFrame:
+    """Distinct events per application and slice, for every slice that splitting may reach and that holds any.
+
+    Events are first counted by the minutes their copies lie in, so each
+    application has few rows when its slices are looked up.
     """
     start, end = lookback_bounds(as_of, minutes)
     t = F.col("eventTime")
-    offsets = (events.filter((t >= F.lit(start)) & (t < F.lit(end)))
-               .select("app_id", "id",
-                       F.floor((F.lit(end) - 1 - t) / F.lit(MS_PER_MINUTE)).cast("int").alias("m")))
-    per_minute = offsets.groupBy("app_id", "m").agg(F.count_distinct("id").alias("n"))
-    grid = (applications.select(F.col("id").alias("app_id")).distinct()
-            .select("app_id", F.explode(F.sequence(F.lit(0), F.lit(int(minutes)))).alias("m")))
-    w = Window.partitionBy("app_id").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
-    return (grid.join(per_minute, ["app_id", "m"], "left")
-            .withColumn("cum", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint"))
-            .select("app_id", "m", "cum"))
-
-
-def _count(slices: DataFrame, cum: DataFrame) -> DataFrame:
-    """Attach each slice's event count: ``cum[off + width] - cum[off]``."""
-    lo = cum.select("app_id", F.col("m").alias("off"), F.col("cum").alias("_lo"))
-    hi = cum.select("app_id", F.col("m").alias("_hi_m"), F.col("cum").alias("_hi"))
-    with_end = slices.withColumn("_hi_m", F.col("off") + F.col("width_min"))
-    return (with_end.join(lo, ["app_id", "off"], "left").join(hi, ["app_id", "_hi_m"], "left")
-            .withColumn("events", (F.col("_hi") - F.col("_lo")).cast("bigint"))
-            .drop("_lo", "_hi", "_hi_m"))
+    minute = F.floor((F.lit(end) - 1 - t) / F.lit(MS_PER_MINUTE)).cast("int")
+    by_minutes = (events.filter((t >= F.lit(start)) & (t < F.lit(end)) & F.col("id").isNotNull())
+                  .groupBy("app_id", "id").agg(F.sort_array(F.collect_set(minute)).alias("at"))
+                  .groupBy("app_id", "at").agg(F.count("*").alias("n")))
+    around = F.flatten(F.transform("at", lambda m: _slices_around(m, minutes, width, floor)))
+    return (by_minutes.select("app_id", "n", F.inline(F.array_distinct(around)))
+            .groupBy("app_id", "off", "width_min").agg(F.sum("n").alias("events")))
 
 
 def split_saturated_slices(applications: DataFrame, events: DataFrame, as_of: str | int,
                            minutes: int = 1440, width: int = DEFAULT_SLICE_WIDTH,
                            cap: int = EVENTS_PER_RESPONSE, floor: int = FLOOR_WIDTH) -> DataFrame:
-    """Split full slices until stable. Each round is a join with the small
-    cumulative table; rounds are bounded because every split narrows a slice,
-    and each round's slices are checkpointed so lineage stays short."""
-    checkpoint_root(applications.sparkSession)
+    """Every application's slices, full ones split until none is full above the floor width."""
+    minutes, width, floor = int(minutes), int(width), max(int(floor), 1)
     _, end = lookback_bounds(as_of, 0)
-    cum = cumulative_minute_counts(applications, events, as_of, minutes).checkpoint()
+    full = F.col("events") >= F.lit(int(cap))
     plan = event_time_slices(applications, as_of, minutes, width)
-    slices = plan.select("app_id", ((F.lit(end) - F.col("end_ms")) / F.lit(MS_PER_MINUTE)).cast("int").alias("off"),
-                         "width_min")
-    slices = _count(slices, cum).checkpoint()
-    full = (F.col("events") >= F.lit(int(cap)))
-    for _ in range(int(width)):
-        splittable = full & (F.col("width_min") > F.lit(int(floor)))
-        if slices.filter(splittable).isEmpty():
-            break
-        newer = F.greatest(F.lit(int(floor)), F.floor(F.col("width_min") / 2).cast("int"))
-        parts = F.when(splittable, F.array(
-            F.struct(F.col("off").alias("off"), newer.alias("width_min")),
-            F.struct((F.col("off") + newer).alias("off"), (F.col("width_min") - newer).alias("width_min")),
-        )).otherwise(F.array(F.struct(F.col("off").alias("off"), F.col("width_min").alias("width_min"))))
-        exploded = slices.select("app_id", F.inline(parts))
-        slices = _count(exploded, cum).checkpoint()
+    planned = plan.select("app_id", ((F.lit(end) - F.col("end_ms")) / F.lit(MS_PER_MINUTE)).cast("int").alias("off"),
+                          "width_min", F.lit(0).cast("bigint").alias("events"), F.lit(True).alias("reached"))
+    counts = slice_counts(events, as_of, minutes, width, floor).join(
+        applications.select(F.col("id").alias("app_id")), "app_id", "left_semi")
+    # A counted slice gives its count, and a full one also reaches its two parts.
+    row = lambda piece, n, reached: F.struct(piece["off"].alias("off"), piece["width_min"].alias("width_min"),
+                                             n.cast("bigint").alias("events"), F.lit(reached).alias("reached"))
+    own = F.struct("off", "width_min")
+    counted = row(own, F.col("events"), False)
+    parts = [row(part, F.lit(0), True) for part in _split(own, floor)]
+    splits = full & (F.col("width_min") > F.lit(floor))
+    known = counts.select("app_id", F.inline(F.when(splits, F.array(counted, *parts)).otherwise(F.array(counted))))
+    slices = (planned.unionByName(known).groupBy("app_id", "off", "width_min")
+              .agg(F.sum("events").alias("events"), F.bool_or("reached").alias("reached"))
+              .filter(F.col("reached") & ~splits))
     return slices.select(
         "app_id",
         (F.lit(end) - (F.col("off") + F.col("width_min")) * F.lit(MS_PER_MINUTE)).cast("bigint").alias("start_ms"),
         (F.lit(end) - F.col("off") * F.lit(MS_PER_MINUTE)).cast("bigint").alias("end_ms"),
         F.col("width_min").cast("int").alias("width_min"),
         "events",
-        (full & (F.col("width_min") <= F.lit(int(floor)))).alias("truncated"),
+        (full & (F.col("width_min") <= F.lit(floor))).alias("truncated"),
     )

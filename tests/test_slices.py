@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from apmlake.operators.slices import event_time_slices, split_saturated_slices
+from apmlake.operators.slices import event_time_slices, slice_counts, split_saturated_slices
 
 AS_OF = 1_000_000_000_000  # a whole minute
 
@@ -62,6 +62,21 @@ def test_repeats_count_once_and_slices_tile(spark):
     assert any(r["truncated"] for r in out)
 
 
+def test_event_that_moved_within_a_slice_counts_once(spark):
+    ev = spark.createDataFrame([(1, 7, AS_OF - back * 60_000 - 1) for back in (10, 100, 200)],
+                               "app_id bigint, id bigint, eventTime bigint")
+    assert split(spark, ev, 240, 240, 2) == [(240, 1, False)]
+    assert split(spark, ev, 240, 120, 2) == [(120, 1, False), (120, 1, False)]
+
+
+def test_only_slices_with_events_are_counted(spark):
+    """One event lies in one slice of each width, however long the look-back is."""
+    for minutes in (240, 100_000):
+        found = slice_counts(events_at(spark, [(100, 1)]), AS_OF, minutes, 240, 5).collect()
+        assert sorted((r["off"], r["width_min"], r["events"]) for r in found) == [
+            (0, 120, 1), (0, 240, 1), (60, 60, 1), (90, 15, 1), (90, 30, 1), (97, 5, 1), (97, 8, 1)]
+
+
 def simulate(offsets_by_app, apps_ids, minutes, width, cap, floor):
     """Plain-Python splitting of every application's plan."""
     out = []

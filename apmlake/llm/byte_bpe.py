@@ -3,9 +3,10 @@
 A sequence of tokens is the right encoding of its bytes exactly when each two
 neighbours are the right encoding of theirs. So the merges compile into a transducer
 that reads one byte at a time. Its state holds every place where a token may still have
-begun, with the tokens since the last place that all of them share; those before are
-certain and leave at once. A token has a greatest length, which bounds this lookahead.
-States and their steps are made when a text first needs them.
+begun, with the token before that place. Each step gives the last token of all that was
+read so far; followed back from the end, these are the sequence. A token has a greatest
+length, which bounds the open places. States and their steps are made when a text first
+needs them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import base64
 import codecs
 import os
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,9 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = (None, ((b"", ()),))
+        start = (b"", None)
         self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[int, int]] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
 
     def merged_from(self, token: int) -> list[int]:
@@ -99,35 +100,27 @@ class Transducer:
             self.pairs[pair] = found
         return found
 
-    def _step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Make the step from a state by a byte: the next state, and the tokens now certain."""
-        last, open_tokens = self.states[number]
+    def _step(self, number: int, byte: int) -> tuple[int, int]:
+        """Make the step from a state by a byte: the next state, and the last token up to there.
+
+        A state is a flat tuple: what was read since an open place, the token before it, and so on.
+        """
+        places = iter(self.states[number])
         going, ended, byte_read = [], None, self.bytes[byte]
-        for begun, tokens in open_tokens:
+        for begun, before in zip(places, places):
             begun += byte_read
             shared = self.beginnings.get(begun)
             if shared is not None:
-                going.append((shared, tokens))
+                going += (shared, before)
             if ended is None:
                 rank = self.ranks.get(begun)
-                if rank is not None and self.may_follow(tokens[-1] if tokens else last, rank):
-                    ended = (*tokens, rank)
-        going.append((b"", ended))
-        n = 0
-        for same in zip(*[tokens for _, tokens in going]):
-            if len(set(same)) > 1:
-                break
-            n += 1
-        certain = ended[:n]
-        if n:
-            last = certain[-1]
-            going = [(begun, tokens[n:]) for begun, tokens in going]
-        # The last certain token matters only where another may come right after it.
-        state = (last if not all([tokens for _, tokens in going]) else None, tuple(going))
+                if rank is not None and self.may_follow(before, rank):
+                    ended = rank
+        state = (*going, b"", ended)
         following = self.numbers.setdefault(state, len(self.states))
         if following == len(self.states):
             self.states.append(state)
-        step = self.steps[number << 8 | byte] = following, certain
+        step = self.steps[number << 8 | byte] = following, ended
         return step
 
     def encode(self, data: bytes) -> list[int]:
@@ -136,12 +129,27 @@ class Transducer:
             return [whole]
         if len(self.steps) > KEPT_STEPS:
             self._forget()
-        at, out, steps = 0, [], self.steps
+        at, last_tokens, steps = 0, [], self.steps
         for byte in data:
-            at, certain = steps.get(at << 8 | byte) or self._step(at, byte)
-            if certain:
-                out += certain
-        return out + list(self.states[at][1][-1][1])
+            at, token = steps.get(at << 8 | byte) or self._step(at, byte)
+            last_tokens.append(token)
+        out, end = [], len(data)
+        while end:
+            token = last_tokens[end - 1]
+            out.append(token)
+            end -= len(self.tokens[token])
+        return out[::-1]
+
+
+class MadeWhenMissing(dict):
+    """A dictionary that asks a function for the values of keys it lacks."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        return self.make(key)
 
 
 class TextEncoder:
@@ -158,23 +166,21 @@ class TextEncoder:
             self.transducer = Transducer(read_ranks(self.rank_file.splitlines()))
             self.split = regex.compile(SPLIT).findall
             self.words: dict[str, bytes] = {}
-        self.earlier, self.words = self.words, {}
+        self.earlier, self.words = self.words, MadeWhenMissing(self._new_ids)
 
     def _encode_part(self, text: str) -> bytes:
-        # Letters after one space are a single piece.
-        if not (text[:1] == " " and text[1:].isalpha()):
+        # Letters, also after one space, are a single piece.
+        if not text[text[:1] == " ":].isalpha():
             pieces = self.split(text)
             if len(pieces) > 1:
-                return b"".join(map(self._ids, pieces))
+                return b"".join(map(self.words.__getitem__, pieces))
         ids = self.transducer.encode(text.encode())
         return PACKED[len(ids)](*ids) if len(ids) < len(PACKED) else np.array(ids, "<u4").tobytes()
 
-    def _ids(self, part: str) -> bytes:
-        ids = self.words.get(part)
-        if ids is None:
-            ids = self.earlier.get(part) or self._encode_part(part)
-            if len(part) <= LONGEST_KEPT:
-                self.words[part] = ids
+    def _new_ids(self, part: str) -> bytes:
+        ids = self.earlier.get(part) or self._encode_part(part)
+        if len(part) <= LONGEST_KEPT:
+            self.words[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -185,7 +191,7 @@ class TextEncoder:
             return self._encode_part(text)
         # A single space always begins a piece, so the parts between spaces are encoded once each.
         first, *others = text.split(" ")
-        return b"".join([self._ids(first), *[self._ids(" " + word) for word in others]])
+        return b"".join(map(self.words.__getitem__, [first, *[" " + word for word in others]]))
 
 
 class TextStream:

@@ -52,6 +52,14 @@ def test_forgotten_states_change_nothing(rank_file, monkeypatch):
         assert encoder.encode(text) == np.array(other.encode_ordinary(text), "<u4").tobytes()
 
 
+def test_words_of_letters_need_no_split(rank_file):
+    encoder, other = bpe.TextEncoder(rank_file), reference(bpe.read_ranks(rank_file.splitlines()))
+    encoder.encode("")
+    encoder.split = None
+    for text in ("Several unusualish words", "été", " Überwörtlich"):
+        assert encoder.encode(text) == np.array(other.encode_ordinary(text), "<u4").tobytes()
+
+
 def test_characters_leave_the_stream_when_complete():
     stream = bpe.TextStream({0: b"a\xf0\x9f", 1: b"\x99", 2: b"\x82b", 3: b"\xc3"})
     assert [stream.feed([i]) for i in (0, 1, 2, 3)] == ["a", "", "\U0001f642b", ""]

@@ -14,9 +14,11 @@ same contexts: a word occurs as often as a space follows it.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ PRIOR = 0.3
 # The low nine bits of a key where a word or a text ends: the word context's mark and the byte.
 WORD = 256
 TOKEN_ENDS = np.array([WORD | 32, WORD | 10], np.uint64)
-# Texts of about so many bytes are read and scored side by side.
-GROUP_BYTES = 1_000_000
+# Texts of about so many bytes are read and scored together, so many of them side by side.
+GROUP_BYTES, MIXED_ROWS = 1_000_000, 256
 # A block of texts asks for each of its contexts once; there is one span of contexts for
 # about so many bytes of text.
 BLOCK_BYTES, SPAN_BYTES = 32_000_000, 16_000_000
@@ -69,18 +71,16 @@ def context_keys(stream: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
     A key is 55 bits of the context's hash, a mark for words, then the byte itself.
     """
-    last = np.zeros((4, len(stream)), np.uint64)
-    for back in range(1, 5):
-        last[back - 1, back:] = stream[:-back]
-        for early in range(back):
-            at = borders[:-1] + early
-            last[back - 1, at[at < borders[1:]]] = 0
-    two = last[0] | last[1] << np.uint64(8)
-    four = two | last[2] << np.uint64(16) | last[3] << np.uint64(24)
+    # The four bytes before each one, read as a number whose high bytes are the latest.
+    padded = np.append(np.zeros(4, np.uint8), stream)
+    four = np.ndarray(len(stream), "<u4", padded, strides=1).astype(np.uint64)
+    for early in range(4):
+        at = borders[:-1] + early
+        four[at[at < borders[1:]]] &= np.uint64(2 ** 32 - 2 ** (32 - 8 * early))
+    two = four >> np.uint64(16)
     # The word so far: a running sum of its bytes' codes, from the last space on.
-    ends = np.union1d(np.flatnonzero((stream == 32) | (stream == 10)) + 1, [len(stream)])
-    starts = np.concatenate([[0], ends[:-1]])
-    lengths = ends - starts
+    starts = np.append(0, np.flatnonzero((stream[:-1] == 32) | (stream[:-1] == 10)) + 1)
+    lengths = np.diff(starts, append=len(stream))
     place = np.arange(len(stream)) - np.repeat(starts, lengths)
     codes = BYTE_CODES[stream] * np.cumprod(np.full(int(lengths.max(initial=1)), BASE))[place]
     before = np.cumsum(codes) - codes
@@ -97,28 +97,35 @@ def count_sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def find_places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place in ``known`` of every value of ``wanted``; ``known`` has each of them once."""
-    found = np.zeros(len(wanted), np.int32)
-    open_known, open_wanted = np.arange(len(known), dtype=np.int32), None
-    shift = np.uint64(64 - (2 * len(known)).bit_length())
+def place_finder(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places in ``known`` of values that it has; it has each once."""
+    tables, left = [], np.arange(len(known), dtype=np.int32)
+
+    def slots(values, code, shift):
+        return (values * code >> shift).view(np.int64)
+
     # A value whose slot another one took is placed in the next table.
-    for code in BYTE_CODES:
-        slots = lambda values: (values * (code | np.uint64(1))) >> shift
-        table = np.zeros(1 << (64 - int(shift)), np.int32)
-        own = slots(known[open_known])
-        table[own] = open_known
-        open_known = open_known[table[own] != open_known]
-        if open_wanted is None:
-            found = table[slots(wanted)]
-            open_wanted = np.flatnonzero(known[found] != wanted)
-        else:
-            found[open_wanted] = table[slots(wanted[open_wanted])]
-            open_wanted = open_wanted[known[found[open_wanted]] != wanted[open_wanted]]
-        if not len(open_wanted):
-            return found
-    found[open_wanted] = np.searchsorted(known, wanted[open_wanted])
-    return found
+    for code in BYTE_CODES | np.uint64(1):
+        if not len(left):
+            break
+        bits = (2 * len(left)).bit_length()
+        table, own = np.zeros(1 << bits, np.int32), slots(known[left], code, np.uint64(64 - bits))
+        table[own] = left
+        left = left[table[own] != left]
+        tables.append((table, code, np.uint64(64 - bits)))
+
+    def find(wanted):
+        found = tables[0][0].take(slots(wanted, *tables[0][1:]))
+        missed = np.flatnonzero(known.take(found) != wanted)
+        for table, *hashed in tables[1:]:
+            if not len(missed):
+                break
+            values = wanted[missed]
+            found[missed] = places = table.take(slots(values, *hashed))
+            missed = missed[known.take(places) != values]
+        return found
+
+    return find
 
 
 def bit_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -167,14 +174,11 @@ def ends_token(keys: np.ndarray) -> np.ndarray:
     return (low == TOKEN_ENDS[0]) | (low == TOKEN_ENDS[1])
 
 
-def count_keys(keys: list[np.ndarray], held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys, and how often each occurs outside the ``held`` ones."""
+def count_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and how often each occurs."""
     joined = np.concatenate(keys, axis=None)
     joined.sort()
-    every, total = count_sorted(joined)
-    some, n = count_sorted(np.sort(np.concatenate(held, axis=None)))
-    total[np.searchsorted(every, some)] -= n
-    return every, total
+    return count_sorted(joined)
 
 
 def sum_counts(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +186,8 @@ def sum_counts(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     every = count_sorted(np.sort(np.concatenate([keys for keys, _ in groups])))[0]
     total = np.zeros(len(every), np.int64)
     for keys, n in groups:
-        total[np.searchsorted(every, keys)] += n
+        if n.any():
+            total[np.searchsorted(every, keys)] += n
     return every, total
 
 
@@ -211,19 +216,24 @@ def count_corpus(rows: DataFrame, span_bits: int) -> DataFrame:
     def count(batches):
         block, size, groups = None, 0, []
         for batch in batches:
-            keys, held, waiting, first = [], [], 0, 0
+            # Texts of like length are read side by side with the fewest steps.
             unused = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+            order = np.lexsort([pc.fill_null(pc.binary_length(batch.column("text")), 0), unused])
+            batch, unused = batch.take(pa.array(order)), unused[order]
+            keys, held, waiting, first = [], [], 0, 0
             for row, end, data, offsets in text_slices(batch.column("text")):
                 stream, borders = word_stream(data, offsets)
-                keys.append(context_keys(stream, borders))
-                held.append(keys[-1][:, np.repeat(unused[row:end], np.diff(borders))])
+                own, trained = context_keys(stream, borders), borders[np.searchsorted(unused[row:end], True)]
+                keys.append(own[:, :trained])
+                held.append(own[:, trained:])
                 waiting += len(stream)
                 if waiting >= GROUP_BYTES or end == batch.num_rows:
                     if block is None:
                         block = batch.column("row_id")[first].as_py()
                     texts = batch.select(["doc_id", "held_out", "text"]).slice(first, end - first)
                     yield filled(block=pa.array([block]), texts=pa.array([pack_texts(texts)], pa.binary()))
-                    groups.append(count_keys(keys, held))
+                    unseen = count_keys(held)[0]
+                    groups += [count_keys(keys), (unseen, np.zeros(len(unseen), np.int64))]
                     size += waiting
                     keys, held, waiting, first = [], [], 0, end
                     if size >= BLOCK_BYTES:
@@ -259,39 +269,46 @@ def context_odds(counted: DataFrame) -> DataFrame:
 
 
 def mixed_scores(places: np.ndarray, sizes: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Log10 probability of every row, all rows side by side, one block of bytes after another.
+    """Log10 probability of every row.
 
     ``places`` tell where in ``odds`` each byte stands for each of its contexts, one row
-    after the other, and ``sizes`` are the rows' bytes.
+    after the other, and ``sizes`` are the rows' bytes. Rows of like length are mixed side by side.
     """
-    order = np.argsort(-sizes, kind="stable")
-    begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    weights = np.full((CONTEXTS, len(order), 8), FIRST_WEIGHT / STEPS_PER_UNIT, np.float32)
-    total, block = np.zeros(len(order)), np.arange(BLOCK)[:, None]
+    order, begins, out = np.argsort(-sizes, kind="stable"), np.cumsum(sizes) - sizes, np.empty(len(sizes))
+    for first in range(0, len(order), MIXED_ROWS):
+        own = order[first:first + MIXED_ROWS]
+        out[own] = mix_rows(places, begins[own], sizes[own], odds)
+    return out / np.log(10)
+
+
+def mix_rows(places: np.ndarray, begins: np.ndarray, sizes: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Natural log probability of rows, longest first, one block of bytes after another."""
+    # The weights are negative, so the mix is the log-odds against a bit.
+    weights = np.full((CONTEXTS, len(sizes) * 8), -FIRST_WEIGHT / STEPS_PER_UNIT, np.float32)
+    most = np.full(len(sizes) * 8, 60, np.float32)
+    total, block = np.zeros(len(sizes)), np.arange(BLOCK)[:, None]
     for done in range(0, int(sizes.max(initial=0)), BLOCK):
         rows = int(np.searchsorted(-sizes, -done, "left"))
         at = begins[:rows] + done + block
         full = int(np.searchsorted(-sizes, -(done + BLOCK), "right"))
         ended = done + block >= sizes[full:rows]
         at[:, full:][ended] = 0
-        steps = [odds[place[at]].view(np.int8).astype(np.float32) for place in places]
-        weight = weights[:, :rows].reshape(CONTEXTS, -1)
+        steps = [odds.take(place.take(at)).view(np.int8).astype(np.float32) for place in places]
+        weight = weights[:, :rows * 8]
         wrong = steps[0] * weight[0]
         for step, own in zip(steps[1:], weight[1:]):
             wrong += step * own
         # A bit that came has probability 1 / (1 + wrong).
-        np.maximum(wrong, -60, out=wrong)
-        np.exp(np.negative(wrong, out=wrong), out=wrong)
+        np.minimum(wrong, most[:rows * 8], out=wrong)
+        np.exp(wrong, out=wrong)
         wrong.reshape(BLOCK, rows, 8)[:, full:][ended] = 0
-        sure = wrong + 1
+        sure = wrong + np.float32(1)
         wrong /= sure
         total[:rows] -= np.log(sure, out=sure).sum(axis=0).reshape(rows, 8).sum(axis=1)
-        for step, own in zip(steps, weights):
+        for step, own in zip(steps, weight):
             step *= wrong
-            own[:rows] += np.float32(RATE / STEPS_PER_UNIT ** 2) * step.sum(axis=0).reshape(rows, 8)
-    out = np.empty(len(order))
-    out[order] = total / np.log(10)
-    return out
+            own -= np.float32(RATE / STEPS_PER_UNIT ** 2) * step.sum(axis=0)
+    return total
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -312,6 +329,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         asked = np.concatenate([np.cumsum(unpack(x.as_py(), np.uint64)) for x in answers["keys"]])
         odds = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["odds"]])
         counts = np.full(len(asked), -1)
+        find = place_finder(asked)
         counts[ends_token(asked)] = np.concatenate([unpack(x.as_py(), np.int64) for x in answers["tokens"]])
         # The sums that came with this block's answers stand in its first row.
         sums = [sum(answers[x].to_pylist()) for x in ("train_tokens", "train_words")]
@@ -319,9 +337,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for packed in texts["texts"]:
             group = pa.ipc.open_stream(packed.as_py()).read_next_batch()
             slices = [word_stream(data, offsets) for _, _, data, offsets in text_slices(group.column("text"))]
-            own = np.concatenate([context_keys(*x) for x in slices], axis=1)
             sizes = np.concatenate([np.diff(borders) for _, borders in slices])
-            places = find_places(asked, own.ravel()).reshape(own.shape)
+            places = np.concatenate([[find(keys) for keys in context_keys(*x)] for x in slices], axis=1)
             columns = [sizes, mixed_scores(places, sizes, odds), *count_tokens(counts[places[-1]], sizes)]
             columns += [np.append(x, np.zeros(len(sizes) - 1, np.int64)) for x in sums]
             found.append(pa.RecordBatch.from_arrays([group.column("doc_id"), group.column("held_out"), *map(pa.array, columns)],

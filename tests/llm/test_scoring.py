@@ -8,6 +8,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,26 @@ def test_without_rows(spark):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
     row = score_texts(docs, F.lit(True)).first()
     assert row.n_known == 0 and row.train_tokens == 0 and row.base_score == 0 and row.score < 0
+
+
+def test_texts_of_like_length_are_read_together(spark, monkeypatch):
+    """A group's texts are mixed side by side, so one long text must not hold up many short ones."""
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(scoring, "text_slices", partial(text_slices, size=1000))
+    docs = spark.range(200, numPartitions=1).selectExpr(
+        "id as row_id", "id as doc_id", "id % 7 = 2 as held_out", "if(id % 50 = 9, null, repeat('ab ', int(id * 37 % 200))) as text")
+    groups = scoring.count_corpus(docs, 2).where("texts is not null").select("texts").collect()
+    groups = [pa.ipc.open_stream(x.texts).read_next_batch().to_pylist() for x in groups]
+    assert sorted(x["doc_id"] for group in groups for x in group) == list(range(200))
+    spread = [[len(x["text"] or "") for x in group if x["held_out"] == held] for group in groups for held in (False, True)]
+    assert len(groups) > 5 and all(x == sorted(x) for x in spread)
+    assert sum(max(x) * len(x) for x in spread if x) < 1.5 * sum(map(sum, spread))
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 1000, 100_000])
+def test_places_of_keys(n):
+    draw = np.random.default_rng(n)
+    known = np.unique(draw.integers(0, 2 ** 64 - 1, n, np.uint64, endpoint=True) & np.uint64(2 ** 64 - 2 ** 40) | np.arange(n, dtype=np.uint64))
+    places = draw.integers(0, len(known), 3 * n)
+    find = scoring.place_finder(known)
+    assert (find(known[places]) == places).all() and len(find(known[:0])) == 0
